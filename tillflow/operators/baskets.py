@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
+from tillflow.operators.cleaning import STAGED_ROWS_SQL
 
 
 def basket_sets(clean: DataFrame) -> DataFrame:
@@ -90,3 +91,22 @@ def product_association_rules(
         F.col("confidence").cast("double"),
         F.col("lift").cast("double"),
     )
+
+
+# The reports in SQL (DuckDB dialect) over ``txn_staging``, used in tests.
+BASKET_PRODUCT_PAIRS_SQL = STAGED_ROWS_SQL + """
+, items AS (SELECT DISTINCT customerid, TransactionDateonly, productid FROM clean)
+SELECT a.productid AS product_a, b.productid AS product_b, CAST(count(*) AS BIGINT) AS baskets
+FROM items a JOIN items b
+  ON a.customerid = b.customerid AND a.TransactionDateonly = b.TransactionDateonly AND a.productid < b.productid
+GROUP BY 1, 2
+"""
+BASKET_SIZE_DISTRIBUTION_SQL = STAGED_ROWS_SQL + """
+, baskets AS (
+    SELECT customerid, TransactionDateonly, count(*) AS lines, sum(quantity) AS units, sum(totalamount) AS revenue
+    FROM clean GROUP BY 1, 2
+)
+SELECT CAST(lines AS BIGINT) AS lines, CAST(count(*) AS BIGINT) AS baskets, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue
+FROM baskets GROUP BY lines
+"""

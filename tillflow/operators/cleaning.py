@@ -188,3 +188,129 @@ def _stack(one_row: DataFrame, names: list[str]) -> DataFrame:
     """Turn a one-row frame of counts into (stage, row_count) rows."""
     pairs = ", ".join(f"'{n}', {n}" for n in names)
     return one_row.selectExpr(f"stack({len(names)}, {pairs}) as (stage, row_count)")
+
+
+# The same rules in plain SQL (DuckDB dialect) over a ``txn_staging`` table:
+# a common-table-expression prefix that later queries select from. It states
+# what the Spark plan above computes and is used to test it.
+STAGED_ROWS_SQL = r"""
+WITH flattened AS (
+    SELECT customerid, productid, quantity, price, transactiondate AS time_text, paymentmethod,
+           replace(storelocation, chr(10), ' ') AS storelocation, productcategory, discountapplied, totalamount
+    FROM txn_staging
+),
+positive AS (
+    SELECT * FROM flattened WHERE quantity > 0 AND price > 0
+),
+time_parts AS (
+    SELECT *, regexp_extract(time_text,
+        '^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(?:[^0-9]|$)',
+        ['mo', 'd', 'y', 'h', 'mi']) AS p
+    FROM positive
+),
+parsed AS (
+    SELECT customerid, productid, quantity, price, time_text,
+           CASE WHEN TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59
+                THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00', TRY_CAST(p.y AS INTEGER),
+                     TRY_CAST(p.mo AS INTEGER), TRY_CAST(p.d AS INTEGER), TRY_CAST(p.h AS INTEGER),
+                     TRY_CAST(p.mi AS INTEGER)) AS TIMESTAMP) END AS transactiondate,
+           paymentmethod, storelocation, productcategory, discountapplied, totalamount
+    FROM time_parts
+),
+complete AS (
+    SELECT customerid, productid, quantity, price, transactiondate, paymentmethod, storelocation,
+           productcategory, discountapplied, totalamount
+    FROM parsed
+    WHERE customerid IS NOT NULL AND productid IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+      AND transactiondate IS NOT NULL AND paymentmethod IS NOT NULL AND storelocation IS NOT NULL
+      AND productcategory IS NOT NULL AND discountapplied IS NOT NULL AND totalamount IS NOT NULL
+),
+deduplicated AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY customerid, productid, transactiondate
+            ORDER BY quantity, price, paymentmethod, storelocation, productcategory, discountapplied,
+                     totalamount) AS rn
+        FROM complete) WHERE rn = 1
+),
+clean AS (
+    SELECT customerid, productid, quantity, price, paymentmethod, storelocation, productcategory,
+           discountapplied, totalamount,
+           CAST(year(transactiondate) AS INTEGER) AS TransactionYear,
+           CAST(month(transactiondate) AS INTEGER) AS TransactionMonth,
+           CAST(day(transactiondate) AS INTEGER) AS TransactionDay,
+           CAST(transactiondate AS DATE) AS TransactionDateonly
+    FROM deduplicated
+)
+"""
+
+CLEAN_TRANSACTIONS_SQL = STAGED_ROWS_SQL + "SELECT * FROM clean"
+FLATTEN_STORE_NEWLINES_SQL = """
+SELECT customerid, productid, quantity, price, transactiondate, paymentmethod,
+       replace(storelocation, chr(10), ' ') AS storelocation, productcategory, discountapplied, totalamount
+FROM txn_staging
+"""
+KEEP_POSITIVE_SQL = "SELECT * FROM txn_staging WHERE quantity > 0 AND price > 0"
+PARSE_TRANSACTION_TIME_SQL = r"""
+WITH texts AS (SELECT DISTINCT transactiondate FROM txn_staging),
+p AS (
+    SELECT transactiondate, regexp_extract(transactiondate,
+        '^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(?:[^0-9]|$)',
+        ['mo', 'd', 'y', 'h', 'mi']) AS p
+    FROM texts
+)
+SELECT transactiondate,
+       CASE WHEN TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59
+            THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00', TRY_CAST(p.y AS INTEGER),
+                 TRY_CAST(p.mo AS INTEGER), TRY_CAST(p.d AS INTEGER), TRY_CAST(p.h AS INTEGER),
+                 TRY_CAST(p.mi AS INTEGER)) AS TIMESTAMP) END AS parsed_time
+FROM p
+"""
+DROP_INCOMPLETE_SQL = STAGED_ROWS_SQL + "SELECT * FROM complete"
+DEDUPLICATE_TRANSACTIONS_SQL = STAGED_ROWS_SQL + "SELECT * FROM deduplicated"
+STAGE_COUNTS_SQL = STAGED_ROWS_SQL + """
+SELECT 'loaded' AS stage, CAST(count(*) AS BIGINT) AS row_count FROM txn_staging
+UNION ALL SELECT 'positive', count(*) FROM positive
+UNION ALL SELECT 'complete', count(*) FROM complete
+UNION ALL SELECT 'deduplicated', count(*) FROM clean
+UNION ALL SELECT 'dates', count(DISTINCT TransactionDateonly) FROM clean
+"""
+REJECTED_ROWS_WITH_REASON_SQL = r"""
+WITH flattened AS (
+    SELECT customerid, productid, quantity, price, transactiondate, paymentmethod,
+           replace(storelocation, chr(10), ' ') AS storelocation, productcategory, discountapplied, totalamount,
+           regexp_extract(transactiondate,
+               '^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(?:[^0-9]|$)',
+               ['mo', 'd', 'y', 'h', 'mi']) AS p
+    FROM txn_staging
+),
+parsed AS (
+    SELECT * EXCLUDE (p),
+           CASE WHEN TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59
+                THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00', TRY_CAST(p.y AS INTEGER),
+                     TRY_CAST(p.mo AS INTEGER), TRY_CAST(p.d AS INTEGER), TRY_CAST(p.h AS INTEGER),
+                     TRY_CAST(p.mi AS INTEGER)) AS TIMESTAMP) END AS parsed_time
+    FROM flattened
+),
+labelled AS (
+    SELECT *, CASE
+        WHEN NOT coalesce(quantity > 0 AND price > 0, false) THEN 'non_positive'
+        WHEN parsed_time IS NULL THEN 'bad_time'
+        WHEN customerid IS NULL OR productid IS NULL OR paymentmethod IS NULL OR storelocation IS NULL
+          OR productcategory IS NULL OR discountapplied IS NULL OR totalamount IS NULL THEN 'incomplete'
+        END AS reason
+    FROM parsed
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY customerid, productid, parsed_time
+        ORDER BY quantity, price, paymentmethod, storelocation, productcategory, discountapplied,
+                 totalamount, transactiondate) AS rn
+    FROM labelled WHERE reason IS NULL
+)
+SELECT customerid, productid, quantity, price, transactiondate, paymentmethod, storelocation,
+       productcategory, discountapplied, totalamount, reason
+FROM labelled WHERE reason IS NOT NULL
+UNION ALL
+SELECT customerid, productid, quantity, price, transactiondate, paymentmethod, storelocation,
+       productcategory, discountapplied, totalamount, 'duplicate'
+FROM ranked WHERE rn > 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
+from tillflow.operators.cleaning import STAGED_ROWS_SQL
 from tillflow.operators.rankings import tile_scores
 from tillflow.plans.workspace import materialize
 
@@ -126,3 +127,74 @@ def product_category_conflicts(clean: DataFrame) -> DataFrame:
     pairs = clean.groupBy(S.PRODUCT, S.CATEGORY).agg(F.count(F.lit(1)).alias("transactions"))
     categories = F.count(F.lit(1)).over(Window.partitionBy(S.PRODUCT))
     return pairs.withColumn("categories", categories).filter(F.col("categories") >= 2)
+
+
+# The reports in SQL (DuckDB dialect) over ``txn_staging``, used in tests.
+CUSTOMER_PURCHASE_SPAN_SQL = STAGED_ROWS_SQL + """
+SELECT customerid, min(TransactionDateonly) AS first_date, max(TransactionDateonly) AS last_date,
+       CAST(count(DISTINCT TransactionDateonly) AS BIGINT) AS active_days, CAST(count(*) AS BIGINT) AS transactions
+FROM clean GROUP BY customerid
+"""
+REPEAT_PURCHASE_GAPS_SQL = STAGED_ROWS_SQL + """
+, days AS (SELECT DISTINCT customerid, TransactionDateonly AS d FROM clean),
+gaps AS (
+    SELECT customerid, d, d - lag(d) OVER (PARTITION BY customerid ORDER BY d) AS gap FROM days
+)
+SELECT customerid, CAST(count(*) AS BIGINT) AS active_days, CAST(avg(gap) AS DOUBLE) AS mean_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM gaps GROUP BY customerid HAVING count(*) >= 2
+"""
+CUSTOMER_RFM_SCORES_SQL = STAGED_ROWS_SQL + """
+, per_customer AS (
+    SELECT customerid, max(TransactionDateonly) AS last_date, CAST(count(*) AS BIGINT) AS frequency,
+           CAST(sum(totalamount) AS DECIMAL(20,2)) AS monetary
+    FROM clean GROUP BY customerid
+), measured AS (
+    SELECT *, CAST((SELECT max(last_date) FROM per_customer) + 1 - last_date AS INTEGER) AS recency_days,
+           count(*) OVER () AS n
+    FROM per_customer
+)
+SELECT customerid, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / n) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / n) AS INTEGER) AS m_score
+FROM measured
+"""
+COHORT_RETENTION_MONTHLY_SQL = STAGED_ROWS_SQL + """
+, active AS (SELECT DISTINCT customerid, date_trunc('month', TransactionDateonly) AS month FROM clean),
+cohorts AS (SELECT customerid, min(month) AS cohort_month FROM active GROUP BY customerid),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+activity AS (
+    SELECT c.cohort_month,
+           CAST((year(a.month) - year(c.cohort_month)) * 12 + month(a.month) - month(c.cohort_month) AS INTEGER)
+               AS months_since,
+           count(*) AS active_customers
+    FROM active a JOIN cohorts c USING (customerid) GROUP BY 1, 2
+)
+SELECT CAST(a.cohort_month AS DATE) AS cohort_month, a.months_since, CAST(s.cohort_size AS BIGINT) AS cohort_size,
+       CAST(a.active_customers AS BIGINT) AS active_customers,
+       CAST(a.active_customers AS DOUBLE) / s.cohort_size AS retention
+FROM activity a JOIN sizes s USING (cohort_month)
+"""
+CUSTOMER_STORE_COUNT_SQL = STAGED_ROWS_SQL + """
+SELECT customerid, CAST(count(DISTINCT storelocation) AS BIGINT) AS stores,
+       CAST(count(DISTINCT paymentmethod) AS BIGINT) AS payment_methods, CAST(count(*) AS BIGINT) AS transactions
+FROM clean GROUP BY customerid
+"""
+CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = STAGED_ROWS_SQL + """
+, pairs AS (
+    SELECT customerid, paymentmethod, storelocation, CAST(count(*) AS BIGINT) AS transactions
+    FROM clean GROUP BY 1, 2, 3
+), counted AS (
+    SELECT *, CAST(count(*) OVER (PARTITION BY customerid) AS BIGINT) AS combinations FROM pairs
+)
+SELECT * FROM counted WHERE combinations >= 2
+"""
+PRODUCT_CATEGORY_CONFLICTS_SQL = STAGED_ROWS_SQL + """
+, pairs AS (
+    SELECT productid, productcategory, CAST(count(*) AS BIGINT) AS transactions FROM clean GROUP BY 1, 2
+), counted AS (
+    SELECT *, CAST(count(*) OVER (PARTITION BY productid) AS BIGINT) AS categories FROM pairs
+)
+SELECT * FROM counted WHERE categories >= 2
+"""

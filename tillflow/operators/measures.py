@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
+from tillflow.operators.cleaning import STAGED_ROWS_SQL
 
 
 def measures() -> list[Column]:
@@ -55,3 +56,33 @@ def sales_rollup_calendar(clean: DataFrame) -> DataFrame:
 def sales_cube_category_payment(clean: DataFrame) -> DataFrame:
     """Measures per (category, payment method), per each alone, and in total."""
     return clean.cube(S.CATEGORY, S.PAYMENT).agg(*measures())
+
+
+# The reports in SQL (DuckDB dialect) over ``txn_staging``, used in tests.
+MEASURES_SQL = """
+    CAST(count(*) AS BIGINT) AS transactions,
+    CAST(count(DISTINCT customerid) AS BIGINT) AS customers,
+    CAST(sum(quantity) AS BIGINT) AS units,
+    CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue
+"""
+SALES_TOTALS_SQL = STAGED_ROWS_SQL + """
+SELECT CAST(count(*) AS BIGINT) AS transactions, CAST(count(DISTINCT customerid) AS BIGINT) AS customers,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue
+FROM clean
+"""
+SALES_BY_YEAR_SQL = STAGED_ROWS_SQL + f"SELECT TransactionYear, {MEASURES_SQL} FROM clean GROUP BY 1"
+SALES_BY_MONTH_SQL = STAGED_ROWS_SQL + f"SELECT TransactionYear, TransactionMonth, {MEASURES_SQL} FROM clean GROUP BY 1, 2"
+SALES_BY_DAY_SQL = STAGED_ROWS_SQL + f"SELECT TransactionDateonly, {MEASURES_SQL} FROM clean GROUP BY 1"
+SALES_BY_PRODUCT_SQL = STAGED_ROWS_SQL + f"SELECT productid, {MEASURES_SQL} FROM clean GROUP BY 1"
+SALES_BY_CATEGORY_SQL = STAGED_ROWS_SQL + f"SELECT productcategory, {MEASURES_SQL} FROM clean GROUP BY 1"
+SALES_BY_CUSTOMER_SQL = STAGED_ROWS_SQL + f"SELECT customerid, {MEASURES_SQL} FROM clean GROUP BY 1"
+SALES_BY_PAYMENT_METHOD_SQL = STAGED_ROWS_SQL + f"SELECT paymentmethod, {MEASURES_SQL} FROM clean GROUP BY 1"
+SALES_BY_STORE_SQL = STAGED_ROWS_SQL + f"SELECT storelocation, {MEASURES_SQL} FROM clean GROUP BY 1"
+SALES_ROLLUP_CALENDAR_SQL = STAGED_ROWS_SQL + f"""
+SELECT TransactionYear, TransactionMonth, TransactionDay, {MEASURES_SQL}
+FROM clean GROUP BY ROLLUP (TransactionYear, TransactionMonth, TransactionDay)
+"""
+SALES_CUBE_CATEGORY_PAYMENT_SQL = STAGED_ROWS_SQL + f"""
+SELECT productcategory, paymentmethod, {MEASURES_SQL}
+FROM clean GROUP BY CUBE (productcategory, paymentmethod)
+"""

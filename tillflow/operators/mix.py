@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow import schema as S
+from tillflow.operators.cleaning import STAGED_ROWS_SQL
 
 
 def discount_by_category(clean: DataFrame) -> DataFrame:
@@ -72,3 +73,42 @@ def category_share_by_month(clean: DataFrame) -> DataFrame:
     month_total = F.sum("revenue").over(Window.partitionBy(S.YEAR, S.MONTH)).cast("double")
     share = F.when(month_total != 0, F.col("revenue").cast("double") / month_total)
     return cells.withColumn("share", share)
+
+
+# The reports in SQL (DuckDB dialect) over ``txn_staging``, used in tests.
+DISCOUNT_BY_CATEGORY_SQL = STAGED_ROWS_SQL + """
+SELECT productcategory, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count(*) FILTER (WHERE discountapplied > 0) AS DOUBLE) / count(*) AS discounted_share,
+       avg(CAST(discountapplied AS DOUBLE)) AS avg_discount,
+       CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue
+FROM clean GROUP BY productcategory
+"""
+PRICE_BAND_HISTOGRAM_SQL = STAGED_ROWS_SQL + """
+, bands(band_lower, band_upper) AS (
+    VALUES (0, 10), (10, 25), (25, 50), (50, 100), (100, 250), (250, 500), (500, NULL)
+)
+SELECT CAST(b.band_lower AS DECIMAL(10,2)) AS band_lower, CAST(b.band_upper AS DECIMAL(10,2)) AS band_upper,
+       CAST(count(c.price) AS BIGINT) AS transactions, CAST(coalesce(sum(c.quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(c.totalamount), 0) AS DECIMAL(20,2)) AS revenue
+FROM bands b LEFT JOIN clean c
+  ON c.price >= b.band_lower AND (b.band_upper IS NULL OR c.price < b.band_upper)
+GROUP BY 1, 2
+"""
+PAYMENT_MIX_BY_STORE_SQL = STAGED_ROWS_SQL + """
+, pairs AS (
+    SELECT storelocation, paymentmethod, CAST(count(*) AS BIGINT) AS transactions FROM clean GROUP BY 1, 2
+)
+SELECT *, CAST(transactions AS DOUBLE) / sum(transactions) OVER (PARTITION BY storelocation) AS share FROM pairs
+"""
+CATEGORY_SHARE_BY_MONTH_SQL = STAGED_ROWS_SQL + """
+, cells AS (
+    SELECT TransactionYear, TransactionMonth, productcategory, CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue
+    FROM clean GROUP BY 1, 2, 3
+), totals AS (
+    SELECT *, CAST(sum(revenue) OVER (PARTITION BY TransactionYear, TransactionMonth) AS DOUBLE) AS month_total
+    FROM cells
+)
+SELECT TransactionYear, TransactionMonth, productcategory, revenue,
+       CASE WHEN month_total <> 0 THEN CAST(revenue AS DOUBLE) / month_total END AS share
+FROM totals
+"""

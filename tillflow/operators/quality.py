@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
+from tillflow.operators.cleaning import STAGED_ROWS_SQL
 from tillflow.functions.text import normalize_spelling
 
 
@@ -59,3 +60,34 @@ def text_variant_report(clean: DataFrame, columns: tuple[str, ...] = (S.CATEGORY
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+# The reports in SQL (DuckDB dialect) over ``txn_staging``, used in tests.
+DUPLICATE_KEY_GROUPS_SQL = STAGED_ROWS_SQL + """
+SELECT customerid, productid, transactiondate, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT (quantity, price, paymentmethod, storelocation, productcategory, discountapplied,
+                            totalamount)) AS BIGINT) AS distinct_rows
+FROM complete GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+TOTAL_AMOUNT_MISMATCHES_SQL = STAGED_ROWS_SQL + """
+, checked AS (
+    SELECT *, CAST(round(price * quantity * (100 - discountapplied) * 0.01, 2) AS DECIMAL(20,2)) AS expected_total
+    FROM clean
+)
+SELECT customerid, productid, TransactionDateonly, quantity, price, discountapplied, totalamount, expected_total,
+       CAST(totalamount - expected_total AS DECIMAL(21,2)) AS difference
+FROM checked WHERE totalamount <> expected_total
+"""
+TEXT_VARIANT_REPORT_SQL = STAGED_ROWS_SQL + r"""
+, variants AS (
+    SELECT 'productcategory' AS column_name, productcategory AS variant, CAST(count(*) AS BIGINT) AS transactions
+    FROM clean GROUP BY 2
+    UNION ALL
+    SELECT 'paymentmethod', paymentmethod, CAST(count(*) AS BIGINT) FROM clean GROUP BY 2
+), normalized AS (
+    SELECT *, lower(trim(regexp_replace(variant, '\s+', ' ', 'g'))) AS normalized FROM variants
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY column_name, normalized) AS spellings FROM normalized
+)
+SELECT column_name, normalized, variant, transactions FROM counted WHERE spellings >= 2
+"""

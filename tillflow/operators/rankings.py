@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
+from tillflow.operators.cleaning import STAGED_ROWS_SQL
 
 
 def _revenue() -> Column:
@@ -104,3 +105,35 @@ def tile_scores(df: DataFrame, value: str, output: str, tiles: int = 5, buckets:
         if row["__score"] > 1:
             score = F.greatest(score, F.when(F.col(value) >= F.lit(row["__from"]), F.lit(row["__score"])).otherwise(1))
     return df.withColumn(output, score.cast("int"))
+
+
+# The reports in SQL (DuckDB dialect) over ``txn_staging``, used in tests.
+TOP_CUSTOMERS_BY_REVENUE_SQL = STAGED_ROWS_SQL + """
+, per_customer AS (
+    SELECT customerid, CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue, CAST(count(*) AS BIGINT) AS transactions
+    FROM clean GROUP BY customerid
+)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customerid) AS INTEGER) AS rank, customerid, revenue, transactions
+FROM per_customer ORDER BY revenue DESC, customerid LIMIT 100
+"""
+TOP_CATEGORIES_PER_MONTH_SQL = STAGED_ROWS_SQL + """
+, cells AS (
+    SELECT TransactionYear, TransactionMonth, productcategory, CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue
+    FROM clean GROUP BY 1, 2, 3
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY TransactionYear, TransactionMonth
+                                      ORDER BY revenue DESC, productcategory) AS INTEGER) AS rank
+    FROM cells
+)
+SELECT TransactionYear, TransactionMonth, rank, productcategory, revenue FROM ranked WHERE rank <= 3
+"""
+TOP_STORES_PER_YEAR_SQL = STAGED_ROWS_SQL + """
+, cells AS (
+    SELECT TransactionYear, storelocation, CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue
+    FROM clean GROUP BY 1, 2
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY TransactionYear ORDER BY revenue DESC, storelocation) AS INTEGER) AS rank
+    FROM cells
+)
+SELECT TransactionYear, rank, storelocation, revenue FROM ranked WHERE rank <= 10
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
+from tillflow.operators.cleaning import STAGED_ROWS_SQL
 
 
 def fact_retail(clean: DataFrame) -> DataFrame:
@@ -84,3 +85,15 @@ def join_keyed_star(fact: DataFrame, customers: DataFrame, products: DataFrame)
     Both joins are many-to-one on unique keys, so each fact row appears once."""
     f = fact.drop(S.PAYMENT, S.STORE, S.CATEGORY)
     return f.join(customers.drop(S.CUSTOMER), CUSTOMER_KEY).join(products.drop(S.PRODUCT), PRODUCT_KEY)
+
+
+# The same tables in SQL (DuckDB dialect) over ``txn_staging``, used in tests.
+
+FACT_RETAIL_SQL = STAGED_ROWS_SQL + """
+SELECT customerid, productid, quantity, price, discountapplied, totalamount, TransactionDateonly FROM clean
+"""
+DIM_CUSTOMER_SQL = STAGED_ROWS_SQL + "SELECT customerid, paymentmethod, storelocation FROM clean"
+DIM_PRODUCT_SQL = STAGED_ROWS_SQL + "SELECT productid, productcategory FROM clean"
+DIM_DATE_SQL = STAGED_ROWS_SQL + """
+SELECT DISTINCT TransactionDateonly, TransactionYear, TransactionMonth, TransactionDay FROM clean
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
+from tillflow.operators.cleaning import STAGED_ROWS_SQL
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
@@ -74,3 +75,49 @@ def sales_by_weekday_hour(deduplicated: DataFrame) -> DataFrame:
     return deduplicated.groupBy((F.weekday(ts) + 1).alias("weekday"), F.hour(ts).alias("hour")).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum(S.TOTAL).alias("revenue")
     )
+
+
+# The reports in SQL (DuckDB dialect) over ``txn_staging``, used in tests.
+MONTHLY_REVENUE_GROWTH_SQL = STAGED_ROWS_SQL + """
+, monthly AS (
+    SELECT TransactionYear, TransactionMonth, CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue,
+           TransactionYear * 12 + TransactionMonth - 1 AS idx
+    FROM clean GROUP BY 1, 2
+)
+SELECT c.TransactionYear, c.TransactionMonth, c.revenue, p.revenue AS prev_revenue,
+       CAST(c.revenue - p.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) AS growth
+FROM monthly c LEFT JOIN monthly p ON p.idx + 1 = c.idx
+"""
+RUNNING_REVENUE_BY_DAY_SQL = STAGED_ROWS_SQL + """
+, daily AS (
+    SELECT TransactionDateonly, CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue FROM clean GROUP BY 1
+)
+SELECT TransactionDateonly, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY year(TransactionDateonly) ORDER BY TransactionDateonly
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(20,2)) AS ytd_revenue
+FROM daily
+"""
+MOVING_AVG_REVENUE_7D_SQL = STAGED_ROWS_SQL + """
+, daily AS (
+    SELECT TransactionDateonly, sum(totalamount) AS revenue FROM clean GROUP BY 1
+)
+SELECT d.TransactionDateonly, CAST(sum(w.revenue) AS DOUBLE) / 7 AS avg_7d
+FROM daily d JOIN daily w
+  ON w.TransactionDateonly BETWEEN d.TransactionDateonly - INTERVAL 6 DAY AND d.TransactionDateonly
+GROUP BY d.TransactionDateonly
+"""
+SALES_CALENDAR_GAPS_SQL = STAGED_ROWS_SQL + """
+, days AS (SELECT DISTINCT TransactionDateonly AS d FROM clean),
+calendar AS (
+    SELECT CAST(unnest(generate_series(CAST((SELECT min(d) FROM days) AS TIMESTAMP),
+                                       CAST((SELECT max(d) FROM days) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+           AS gap_date
+)
+SELECT gap_date, CAST(isodow(gap_date) AS INTEGER) AS weekday
+FROM calendar WHERE gap_date NOT IN (SELECT d FROM days)
+"""
+SALES_BY_WEEKDAY_HOUR_SQL = STAGED_ROWS_SQL + """
+SELECT CAST(isodow(transactiondate) AS INTEGER) AS weekday, CAST(hour(transactiondate) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS transactions, CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue
+FROM deduplicated GROUP BY 1, 2
+"""
