@@ -4,6 +4,8 @@ import pytest
 
 from tests.compare import assert_same_bag, duckdb_rows
 from tillflow import jobs
+from tillflow.operators import checks
+from tillflow.plans import exports, warehouse
 from tillflow.operators import baskets, cleaning, customers, measures, mix, quality, rankings, star, timeseries
 
 CASES = {
@@ -54,6 +56,13 @@ CASES = {
     "duplicate_key_groups": quality.DUPLICATE_KEY_GROUPS_SQL,
     "total_amount_mismatches": quality.TOTAL_AMOUNT_MISMATCHES_SQL,
     "text_variant_report": quality.TEXT_VARIANT_REPORT_SQL,
+    "import_staging_raw": cleaning.FLATTEN_STORE_NEWLINES_SQL,
+    "read_jdbc_partitioned": checks.STAGING_ROWS_SQL,
+    "row_counts": checks.ROW_COUNTS_SQL,
+    "preview_rows": checks.PREVIEW_ROWS_SQL,
+    "clean_landed_raw": cleaning.CLEAN_LANDED_RAW_SQL,
+    "build_warehouse": warehouse.BUILD_WAREHOUSE_COUNTS_SQL,
+    "partitioned_fact_export": exports.FACT_BY_MONTH_SQL,
 }
 
 

@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
+from tillflow.operators import ingest
 from tillflow.operators import baskets, cleaning, customers, measures, mix, quality, rankings, star, timeseries
 from tillflow.functions.timeparse import parse_minute
-from tillflow.sources.tables import read_staging
+from tillflow.plans import catalog, exports, incremental, warehouse, workspace
+from tillflow.sources import csv_records, staging_load
+from tillflow.sources.tables import read_csv_drops, read_landed_raw, read_staging, read_staging_in_ranges, undo_import_spelling
+from tillflow.operators import checks
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +57,14 @@ def deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows (transactions_done)."""
-    return _clean(spark, data_dir)
+    """The clean rows, written as transactions_done and read back."""
+    return workspace.publish(_clean(spark, data_dir), "transactions_done")
 
 
 def rejected_rows_with_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staging row cleaning drops, with the first rule it fails."""
-    return cleaning.rejected_rows(read_staging(spark, data_dir))
+    """Every staging row cleaning drops, with the first rule it fails,
+    written as a quarantine table and read back."""
+    return workspace.publish(cleaning.rejected_rows(read_staging(spark, data_dir)), "quarantine")
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,19 +81,19 @@ def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_retail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.fact_retail(_clean(spark, data_dir))
+    return workspace.publish(star.fact_retail(_clean(spark, data_dir)), "fact_retail")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_customer(_clean(spark, data_dir))
+    return workspace.publish(star.dim_customer(_clean(spark, data_dir)), "dim_customer")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_product(_clean(spark, data_dir))
+    return workspace.publish(star.dim_product(_clean(spark, data_dir)), "dim_product")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_date(_clean(spark, data_dir))
+    return workspace.publish(star.dim_date(_clean(spark, data_dir)), "dim_date")
 
 
 # Sales measures
@@ -241,3 +246,109 @@ def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.text_variant_report(_clean(spark, data_dir))
+
+
+# Landed CSV files
+
+
+def _drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_csv_drops(spark, data_dir)
+
+
+def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the landed files as ten unconverted text fields."""
+    return csv_records.read_csv_records(_drops(spark, data_dir))
+
+
+def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without ten fields or ending inside an unclosed quote."""
+    return csv_records.malformed_records(_drops(spark, data_dir))
+
+
+def ingest_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_audit_by_file(_drops(spark, data_dir))
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.late_arrivals_report(_drops(spark, data_dir))
+
+
+def duplicate_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.duplicate_file_deliveries(_drops(spark, data_dir))
+
+
+def load_csv_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the landed files' records and append them to a staging table."""
+    database = workspace.fresh_database(spark, "staging")
+    return staging_load.load_csv_staging(_drops(spark, data_dir), database)
+
+
+# Publishing: jobs that write tables and return them read back
+
+
+def clean_landed_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw warehouse table as the import landed it into the clean table."""
+    raw = undo_import_spelling(read_landed_raw(spark, data_dir))
+    return workspace.publish(cleaning.clean_transactions(raw), "transactions_done")
+
+
+def import_staging_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the staging table, read in parallel ranges, into a raw table."""
+    staging = read_staging_in_ranges(spark, data_dir)
+    database = workspace.fresh_database(spark, "raw")
+    return warehouse.import_raw(staging, database)
+
+
+def read_jdbc_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table read as several ranges of quantity plus its nulls."""
+    return read_staging_in_ranges(spark, data_dir)
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the staging table and of the raw table copied from it."""
+    staging = read_staging(spark, data_dir)
+    raw = import_staging_raw(spark, data_dir)
+    return catalog.row_count_frame(spark, [("transactions", staging.count()), ("transactions_raw", raw.count())])
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five staging rows, the first when ordered by every column."""
+    return checks.preview(read_staging(spark, data_dir))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six warehouse tables in a new database; their row counts."""
+    database = workspace.fresh_database(spark, "warehouse")
+    return warehouse.build_warehouse(read_staging(spark, data_dir), database)
+
+
+def keyed_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish keyed dimensions and the keyed fact; the fact read back."""
+    database = workspace.fresh_database(spark, "keyed")
+    return warehouse.publish_keyed_star(_clean(spark, data_dir), database)
+
+
+def partitioned_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows written to year/month folders, read back."""
+    path = workspace.fresh_path(spark, "fact-by-month")
+    return exports.export_fact_by_month(star.fact_retail(_clean(spark, data_dir)), path)
+
+
+def incremental_merge_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files merged day by day into a keyed clean table."""
+    root = workspace.fresh_path(spark, "merge")
+    return incremental.merge_new_transactions(_drops(spark, data_dir), f"{root}/table", f"{root}/log")
+
+
+def reprocess_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A date-partitioned fact table built from the files landed before the
+    middle landing time, then brought current by rebuilding only the dates
+    the later files touch."""
+    drops = _drops(spark, data_dir)
+    cutoff = drops.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+    path = workspace.fresh_path(spark, "fact-by-date")
+    early = drops.filter(F.col("landed_at") < F.lit(cutoff))
+    late = drops.filter(F.col("landed_at") >= F.lit(cutoff))
+    incremental.build_fact_by_date(csv_records.staging_rows(early), path)
+    incremental.rebuild_touched_dates(csv_records.staging_rows(drops), csv_records.staging_rows(late), path)
+    return incremental.read_fact_by_date(spark, path)

@@ -314,3 +314,14 @@ SELECT customerid, productid, quantity, price, transactiondate, paymentmethod, s
        productcategory, discountapplied, totalamount, 'duplicate'
 FROM ranked WHERE rn > 1
 """
+CLEAN_LANDED_RAW_SQL = STAGED_ROWS_SQL.replace(
+    "FROM txn_staging",
+    """FROM (
+        SELECT nullif(customerid, 'null') AS customerid, nullif(productid, 'null') AS productid, quantity,
+               TRY_CAST(price AS DECIMAL(10,2)) AS price, nullif(transactiondate, 'null') AS transactiondate,
+               nullif(paymentmethod, 'null') AS paymentmethod, nullif(storelocation, 'null') AS storelocation,
+               nullif(productcategory, 'null') AS productcategory,
+               TRY_CAST(discountapplied AS DECIMAL(5,2)) AS discountapplied,
+               TRY_CAST(totalamount AS DECIMAL(10,2)) AS totalamount
+        FROM warehouse_txn)""",
+) + "SELECT * FROM clean"

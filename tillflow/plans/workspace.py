@@ -40,3 +40,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = fresh_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def fresh_database(spark: SparkSession, label: str) -> str:
+    """Create a new database named after ``label`` with its folder under
+    :func:`work_root`, and return its name."""
+    name = f"tillflow_{label}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE `{name}` LOCATION '{work_root(spark)}/databases/{name}.db'")
+    return name
+
+
+def publish(df: DataFrame, table: str, label: str | None = None) -> DataFrame:
+    """Write ``df`` as managed table ``table`` in a fresh database and return
+    the table read back."""
+    spark = df.sparkSession
+    database = fresh_database(spark, label or table)
+    name = f"{database}.{table}"
+    df.write.format("parquet").saveAsTable(name)
+    return spark.table(name)

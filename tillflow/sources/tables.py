@@ -34,3 +34,37 @@ def read_landed_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV files, one row per file: file_id, file_name, landed_at, body."""
     return read_table(spark, data_dir, "csv_drops")
+
+
+def undo_import_spelling(landed: DataFrame) -> DataFrame:
+    """Restore the staging types of a raw table as a whole-table import
+    landed it: the whole text value ``null`` means null in every text column
+    (values merely containing it stay), and money held as binary doubles
+    rounds half up to cents (``discountapplied`` to decimal(5,2)); a value too
+    large for its type gives null."""
+    from pyspark.sql import functions as F
+
+    from tillflow.functions.numbers import double_to_decimal
+    from tillflow.functions.text import null_word_to_null
+
+    exprs = []
+    for field in S.STAGING_SCHEMA.fields:
+        c = F.col(field.name)
+        if field.name in S.TEXT_COLUMNS:
+            c = null_word_to_null(c)
+        elif field.name in (S.PRICE, S.TOTAL):
+            c = double_to_decimal(c, 10, 2)
+        elif field.name == S.DISCOUNT:
+            c = double_to_decimal(c, 5, 2)
+        exprs.append(c.cast(field.dataType).alias(field.name))
+    return landed.select(*exprs)
+
+
+def read_staging_in_ranges(spark: SparkSession, data_dir: str, ranges: int = 8) -> DataFrame:
+    """The staging table read as ``ranges`` ranges of ``quantity`` plus one
+    read of its nulls, each a separate pushed-down scan: every row exactly
+    once, whatever the split. The same predicates drive a parallel JDBC read
+    of a database copy (:func:`tillflow.sources.jdbc.read_jdbc`)."""
+    from tillflow.sources.jdbc import range_predicates, read_by_predicates
+
+    return read_by_predicates(lambda: read_staging(spark, data_dir), range_predicates(S.QUANTITY, 1, 11, ranges))
