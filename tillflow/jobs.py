@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
-from tillflow.operators import ingest
+from tillflow.operators import approx, ingest, models
 from tillflow.operators import baskets, cleaning, customers, measures, mix, quality, rankings, star, timeseries
 from tillflow.functions.timeparse import parse_minute
 from tillflow.plans import catalog, exports, incremental, warehouse, workspace
@@ -352,3 +352,41 @@ def reprocess_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.build_fact_by_date(csv_records.staging_rows(early), path)
     incremental.rebuild_touched_dates(csv_records.staging_rows(drops), csv_records.staging_rows(late), path)
     return incremental.read_fact_by_date(spark, path)
+
+
+# Approximate and sampled reports
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(_clean(spark, data_dir))
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles_by_category(_clean(spark, data_dir))
+
+
+def heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_customers(_clean(spark, data_dir))
+
+
+def stratified_sample_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.stratified_sample_by_category(_clean(spark, data_dir))
+
+
+# Models
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments_kmeans(_clean(spark, data_dir))
+
+
+def customer_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_churn_scoring(_clean(spark, data_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_revenue_forecast(_clean(spark, data_dir))
+
+
+def transaction_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.transaction_anomaly_flags(_clean(spark, data_dir))
