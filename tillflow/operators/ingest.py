@@ -24,7 +24,7 @@ def header_ok(body) -> F.Column:
     return (first_line == F.lit(S.CSV_HEADER)) & (F.length(body) > 0)
 
 
-def _epoch_seconds_utc(minute) -> F.Column:
+def epoch_seconds_utc(minute) -> F.Column:
     """Seconds since the epoch of a ``timestamp_ntz`` read as UTC, by calendar
     arithmetic, independent of the session time zone."""
     return (
@@ -43,7 +43,7 @@ def record_times(drops: DataFrame) -> DataFrame:
 
 def lateness_days(landed_at, sale_time) -> F.Column:
     """Whole days (floor) from a sale minute, read as UTC, to its file's landing."""
-    seconds = F.unix_seconds(landed_at) - _epoch_seconds_utc(sale_time)
+    seconds = F.unix_seconds(landed_at) - epoch_seconds_utc(sale_time)
     return F.floor(seconds / F.lit(86400)).cast("int")
 
 

@@ -58,17 +58,16 @@ def strip_byte_order_mark(body: Column) -> Column:
 def split_records(drops: DataFrame) -> DataFrame:
     """One row per record of every file, header included.
 
-    Columns: file_id, file_name, landed_at, record_no (0 for the header,
-    then 1, 2, ...) and record (its raw text, quotes kept, line end removed).
+    Columns: those of ``drops`` but the text (file_id, file_name,
+    landed_at), record_no (0 for the header, then 1, 2, ...) and record (its raw text, quotes kept, line end removed).
     An empty file gives no rows."""
     # regexp_extract_all also reports the empty match at the end of the text;
     # it is not a record and is dropped.
     matches = F.regexp_extract_all(strip_byte_order_mark(F.col("body")), F.lit(RECORD_PATTERN), 1)
     records = F.slice(matches, 1, F.greatest(F.size(matches) - 1, F.lit(0)))
+    carried = [c for c in drops.columns if c != "body"]
     return drops.select(
-        "file_id",
-        "file_name",
-        "landed_at",
+        *carried,
         F.posexplode(records).alias("record_no", "record"),
     ).withColumn("record_no", F.col("record_no").cast("int"))
 
