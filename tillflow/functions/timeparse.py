@@ -20,17 +20,24 @@ from pyspark.sql import functions as F
 
 # Month, day, four-digit year, hour and minute of the accepted form.
 TIME_PATTERN = r"^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(?:[^0-9]|$)"
+# The same form matched up to the minute, for a single extraction.
+_TIME_PREFIX = r"^ *[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}(?=[^0-9]|$)"
 
 
 def parse_minute(text: Column | str) -> Column:
-    """Return the ``timestamp_ntz`` minute a sale-time text denotes, or null."""
+    """Return the ``timestamp_ntz`` minute a sale-time text denotes, or null.
+
+    One regular expression finds the accepted prefix; plain substring
+    functions cut it into numbers. Catalyst copies this expression into any
+    filter on its result, where common subexpressions are not shared, so it
+    is kept cheap to evaluate more than once. ``try_make_timestamp_ntz``
+    returns null for impossible dates, hour > 23 and minute > 59."""
     col = F.col(text) if isinstance(text, str) else text
-    part = [F.regexp_extract(col, TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
-    month, day, year, hour, minute = part
-    valid = (hour <= 23) & (minute <= 59)
-    return F.when(
-        valid,
-        F.try_make_timestamp_ntz(
-            years=year, months=month, days=day, hours=hour, mins=minute, secs=F.lit(0)
-        ),
-    )
+    prefix = F.ltrim(F.regexp_extract(col, _TIME_PREFIX, 0))
+    date, clock = F.substring_index(prefix, " ", 1), F.substring_index(prefix, " ", -1)
+    month = F.substring_index(date, "/", 1)
+    day = F.substring_index(F.substring_index(date, "/", 2), "/", -1)
+    year = F.substring_index(date, "/", -1)
+    hour, minute = F.substring_index(clock, ":", 1), F.substring_index(clock, ":", -1)
+    year, month, day, hour, minute = [p.try_cast("int") for p in (year, month, day, hour, minute)]
+    return F.try_make_timestamp_ntz(years=year, months=month, days=day, hours=hour, mins=minute, secs=F.lit(0))
