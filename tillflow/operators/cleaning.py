@@ -63,7 +63,7 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.filter(complete_condition(df.columns))
 
 
-def survivor_rank(keys: list[str], order: list[str]) -> Column:
+def survivor_rank(keys: list, order: list[str]) -> Column:
     """Row number of a row within its key, smallest by ``order`` first.
 
     Nulls sort last; text compares by code point (Spark compares UTF-8 bytes,
@@ -125,63 +125,63 @@ def clean_transactions(staging: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rows(staging: DataFrame) -> DataFrame:
-    """Every staging row that cleaning drops, with the first rule it fails.
-
-    ``reason`` is ``non_positive``, ``bad_time`` (time null or not
-    parseable), ``incomplete`` (another column null) or ``duplicate``
-    (complete, but not the survivor of its key; extra copies of a surviving
-    identical row count as duplicates). The time column keeps its original
-    text. Rejected rows plus clean rows give back the input rows.
+def labelled_rows(staging: DataFrame) -> DataFrame:
+    """Every staging row (line feeds flattened, time text kept) with
+    ``__parsed_time`` and ``reason``: the first cleaning rule it fails, or
+    null for the rows that clean to the output.
 
-    Rows that fail rules 2 to 4 are labelled in a single pass; only complete
-    rows enter the shuffle that finds duplicates."""
+    One scan and one shuffle: rows are ranked within (customer, product,
+    parsed minute, complete or not), so complete rows compete only with each
+    other, and a row is a ``duplicate`` when it is complete but not first.
+    The raw text breaks ties between rows equal in everything but how the
+    minute was written, so the reported duplicate is determined."""
     parsed = "__parsed_time"
-    rank = "__survivor_rank"
     rows = (
         staging.select(*S.STAGING_COLUMNS)
         .transform(flatten_store_newlines)
         .withColumn(parsed, parse_minute(F.col(S.TIME)))
     )
     others = [c for c in S.STAGING_COLUMNS if c != S.TIME]
-    reason = (
+    early = (
         F.when(~positive_condition(), F.lit("non_positive"))
         .when(F.col(parsed).isNull(), F.lit("bad_time"))
         .when(~complete_condition(others), F.lit("incomplete"))
     )
-    labelled = rows.withColumn("reason", reason)
-    failed = labelled.filter(F.col("reason").isNotNull()).select(*S.STAGING_COLUMNS, "reason")
-    # The raw text breaks ties between rows equal in everything but how the
-    # minute was written, so the reported duplicate is determined.
-    duplicates = (
-        labelled.filter(F.col("reason").isNull())
-        .withColumn(rank, survivor_rank([S.CUSTOMER, S.PRODUCT, parsed], S.SURVIVOR_ORDER + [S.TIME]))
-        .filter(F.col(rank) > 1)
-        .select(*S.STAGING_COLUMNS, F.lit("duplicate").alias("reason"))
+    rows = rows.withColumn("__early", early)
+    rank = survivor_rank(
+        [S.CUSTOMER, S.PRODUCT, parsed, F.col("__early").isNull()], S.SURVIVOR_ORDER + [S.TIME]
     )
-    return failed.unionByName(duplicates)
+    reason = F.coalesce(F.col("__early"), F.when(rank > 1, F.lit("duplicate")))
+    return rows.withColumn("reason", reason).drop("__early")
+
+
+def rejected_rows(staging: DataFrame) -> DataFrame:
+    """Every staging row that cleaning drops, with the first rule it fails.
+
+    ``reason`` is ``non_positive``, ``bad_time`` (time null or not
+    parseable), ``incomplete`` (another column null) or ``duplicate``
+    (complete, but not the survivor of its key; extra copies of a surviving
+    identical row count as duplicates). The time column keeps its original
+    text. Rejected rows plus clean rows give back the input rows."""
+    return labelled_rows(staging).filter(F.col("reason").isNotNull()).select(*S.STAGING_COLUMNS, "reason")
 
 
 def stage_counts(staging: DataFrame) -> DataFrame:
     """Row counts after each cleaning stage: loaded, positive, complete,
     deduplicated and dates (rows of the date dimension).
 
-    The first three come from one aggregation over the scan; the last two
-    from one aggregation over the clean rows."""
-    rows = staging.select(*S.STAGING_COLUMNS).transform(flatten_store_newlines)
-    parsed = rows.withColumn(S.TIME, parse_minute(F.col(S.TIME)))
-    early = parsed.agg(
+    All five come from one pass: the labelled rows of :func:`labelled_rows`
+    aggregated once."""
+    rows = labelled_rows(staging)
+    reason = F.col("reason")
+    counts = rows.agg(
         F.count(F.lit(1)).alias("loaded"),
-        F.count_if(positive_condition()).alias("positive"),
-        F.count_if(positive_condition() & complete_condition(S.STAGING_COLUMNS)).alias("complete"),
-    )
-    late = clean_transactions(staging).agg(
-        F.count(F.lit(1)).alias("deduplicated"),
-        F.count_distinct(F.col(S.DATE)).alias("dates"),
-    )
-    return _stack(early, ["loaded", "positive", "complete"]).unionByName(
-        _stack(late, ["deduplicated", "dates"])
+        F.count_if(reason.isNull() | (reason != "non_positive")).alias("positive"),
+        F.count_if(reason.isNull() | (reason == "duplicate")).alias("complete"),
+        F.count_if(reason.isNull()).alias("deduplicated"),
+        F.count_distinct(F.when(reason.isNull(), F.to_date("__parsed_time"))).alias("dates"),
     )
+    return _stack(counts, ["loaded", "positive", "complete", "deduplicated", "dates"])
 
 
 def _stack(one_row: DataFrame, names: list[str]) -> DataFrame:

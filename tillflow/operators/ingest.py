@@ -57,28 +57,27 @@ def late_arrivals_report(drops: DataFrame) -> DataFrame:
 
 def ingest_audit_by_file(drops: DataFrame) -> DataFrame:
     """Per file: header check, record count, malformed records and records
-    whose time does not parse."""
+    whose time does not parse.
+
+    Records are split once; each record's checks are computed side by side
+    and counted in one aggregation keyed by file."""
     files = drops.select("file_id", "file_name", "landed_at", header_ok(F.col("body")).alias("header_ok"))
-    per_file = record_times(drops).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("sale_time").isNull()).alias("bad_time")
-    )
-    malformed = (
-        C.malformed_records(drops.select("file_id", "file_name", "landed_at", "body"))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("malformed"))
+    records = C.data_records(drops.select("file_id", "landed_at", "body"))
+    time_text = F.get(F.col("fields"), 4)
+    typed_time = F.when(time_text.isin(*C.NULL_MARKERS), F.lit(None).cast("string")).otherwise(time_text)
+    per_file = records.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(C.malformed_problem(F.col("raw_fields")).isNotNull()).alias("malformed"),
+        F.count_if(parse_minute(typed_time).isNull()).alias("bad_time"),
     )
     zero = F.lit(0).cast("bigint")
-    return (
-        files.join(per_file, "file_id", "left")
-        .join(malformed, "file_name", "left")
-        .select(
-            "file_name",
-            "landed_at",
-            "header_ok",
-            F.coalesce("records", zero).alias("records"),
-            F.coalesce("malformed", zero).alias("malformed"),
-            F.coalesce("bad_time", zero).alias("bad_time"),
-        )
+    return files.join(per_file, "file_id", "left").select(
+        "file_name",
+        "landed_at",
+        "header_ok",
+        F.coalesce("records", zero).alias("records"),
+        F.coalesce("malformed", zero).alias("malformed"),
+        F.coalesce("bad_time", zero).alias("bad_time"),
     )
 
 

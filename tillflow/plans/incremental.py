@@ -14,6 +14,8 @@ play (Spark prunes the others, statically or dynamically).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,15 @@ def landing_day(landed_at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(landed_at) / F.lit(86400)).cast("int"))
 
 
+def landed_on(landed_at: Column, day: datetime.date) -> Column:
+    """``landed_at`` falls on UTC date ``day``, as a range on the raw column
+    that reaches the file scan (landing folders or row groups outside the
+    day are skipped)."""
+    start = datetime.datetime(day.year, day.month, day.day, tzinfo=datetime.timezone.utc)
+    end = start + datetime.timedelta(days=1)
+    return (landed_at >= F.lit(start)) & (landed_at < F.lit(end))
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -66,7 +77,7 @@ def merge_new_transactions(drops: DataFrame, table_path: str, log_path: str) ->
     for day in days:
         if day in done:
             continue
-        batch = drops.filter(landing_day(F.col("landed_at")) == F.lit(day))
+        batch = drops.filter(landed_on(F.col("landed_at"), day))
         rows = keyed_clean_rows(csv_records.staging_rows(batch))
         existing = _read_or_none(spark, table_path)
         if existing is not None:

@@ -137,20 +137,52 @@ def staging_rows(drops: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed.withColumn(S.STORE, flatten_newlines(F.col(S.STORE))).select(*keep, *S.STAGING_COLUMNS)
 
 
+def malformed_problem(raw_fields: Column) -> Column:
+    """``unclosed_quote`` when the record's last field is an unclosed quoted
+    field, else ``too_few_fields`` or ``too_many_fields`` when it does not
+    have ten fields, else null."""
+    count = F.size(raw_fields)
+    return (
+        F.when(F.element_at(raw_fields, -1).rlike(UNCLOSED_PATTERN), F.lit("unclosed_quote"))
+        .when(count < 10, F.lit("too_few_fields"))
+        .when(count > 10, F.lit("too_many_fields"))
+    )
+
+
 def malformed_records(drops: DataFrame) -> DataFrame:
     """Records that end inside an unclosed quote or do not have ten fields.
 
     Columns: file_name, record_no, field_count, problem (``unclosed_quote``,
     ``too_few_fields`` or ``too_many_fields``)."""
-    records = data_records(drops).withColumn("field_count", F.size("raw_fields"))
-    last_raw = F.element_at(F.col("raw_fields"), -1)
-    problem = (
-        F.when(last_raw.rlike(UNCLOSED_PATTERN), F.lit("unclosed_quote"))
-        .when(F.col("field_count") < 10, F.lit("too_few_fields"))
-        .when(F.col("field_count") > 10, F.lit("too_many_fields"))
+    records = data_records(drops).withColumn("problem", malformed_problem(F.col("raw_fields")))
+    return records.filter(F.col("problem").isNotNull()).select(
+        "file_name", "record_no", F.size("raw_fields").cast("int").alias("field_count"), "problem"
     )
-    return (
-        records.withColumn("problem", problem)
-        .filter(F.col("problem").isNotNull())
-        .select("file_name", "record_no", F.col("field_count").cast("int"), "problem")
+
+
+def read_landed_files(spark, folder: str) -> DataFrame:
+    """Files under ``folder`` (any depth) as landed-file rows: file_id (a
+    stable hash of the path), file_name (path below the folder), landed_at
+    (modification time) and body (full text), ready for the functions above.
+
+    Each file is read whole by one task, so a record that spans lines is
+    never cut; parallelism comes from the number of files."""
+    root = folder.rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    relative = F.regexp_replace(path, r"^.*?" + _quote(root), "")
+    files = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+    )
+    return files.select(
+        F.xxhash64(path).alias("file_id"),
+        relative.alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
     )
+
+
+def _quote(text: str) -> str:
+    return "".join("\\" + c if not c.isalnum() and c not in "/_" else c for c in text)
