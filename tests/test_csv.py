@@ -94,8 +94,8 @@ def test_typed_values(drops):
     assert rows[""].productid == "G"
 
 
-# FIXTURES F4: made-up records pinning down the cleaning rules.
-F4 = '''CustomerID,ProductID,Quantity,Price,TransactionDate,PaymentMethod,StoreLocation,ProductCategory,DiscountApplied(%),TotalAmount
+# Made-up records for the test, each pinning down one cleaning rule.
+EDGE_CASES = '''CustomerID,ProductID,Quantity,Price,TransactionDate,PaymentMethod,StoreLocation,ProductCategory,DiscountApplied(%),TotalAmount
 c01,A,2,80.075,12/26/2023 12:32,Cash,"1 Main St
 Town, ""ZZ""",Books,10.005,144.13
 c02,B,3,5,8/5/2023 0:00,Card,S,Toys,0,15
@@ -116,7 +116,7 @@ c11,A,1,5,2/29/2024 23:59,,S,Garden,150,-2.5
 
 def test_edge_cases_through_cleaning(spark):
     drops = spark.createDataFrame(
-        [(1, "f4.csv", datetime.datetime(2024, 3, 1), F4)], "file_id bigint, file_name string, landed_at timestamp, body string"
+        [(1, "edge.csv", datetime.datetime(2024, 3, 1), EDGE_CASES)], "file_id bigint, file_name string, landed_at timestamp, body string"
     )
     staging = csv_records.staging_rows(drops)
     assert staging.count() == 14

@@ -14,13 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
-from tillflow.operators import approx, ingest, models
-from tillflow.operators import baskets, cleaning, customers, measures, mix, quality, rankings, star, timeseries
 from tillflow.functions.timeparse import parse_minute
+from tillflow.operators import (
+    approx,
+    baskets,
+    checks,
+    cleaning,
+    customers,
+    ingest,
+    measures,
+    mix,
+    models,
+    quality,
+    rankings,
+    star,
+    timeseries,
+)
 from tillflow.plans import catalog, exports, incremental, warehouse, workspace
 from tillflow.sources import csv_records, staging_load
-from tillflow.sources.tables import read_csv_drops, read_landed_raw, read_staging, read_staging_in_ranges, undo_import_spelling
-from tillflow.operators import checks
+from tillflow.sources.tables import (
+    read_csv_drops,
+    read_landed_raw,
+    read_staging,
+    read_staging_in_ranges,
+    undo_import_spelling,
+)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
