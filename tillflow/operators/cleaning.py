@@ -63,7 +63,7 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.filter(complete_condition(df.columns))
 
 
-def survivor_rank(keys: list, order: list[str]) -> Column:
+def survivor_rank(keys: list[str], order: list[str]) -> Column:
     """Row number of a row within its key, smallest by ``order`` first.
 
     Nulls sort last; text compares by code point (Spark compares UTF-8 bytes,
@@ -125,16 +125,10 @@ def clean_transactions(staging: DataFrame) -> DataFrame:
     )
 
 
-def labelled_rows(staging: DataFrame) -> DataFrame:
-    """Every staging row (line feeds flattened, time text kept) with
-    ``__parsed_time`` and ``reason``: the first cleaning rule it fails, or
-    null for the rows that clean to the output.
-
-    One scan and one shuffle: rows are ranked within (customer, product,
-    parsed minute, complete or not), so complete rows compete only with each
-    other, and a row is a ``duplicate`` when it is complete but not first.
-    The raw text breaks ties between rows equal in everything but how the
-    minute was written, so the reported duplicate is determined."""
+def _with_early_reason(staging: DataFrame) -> DataFrame:
+    """Staging rows (line feeds flattened, time text kept) with
+    ``__parsed_time`` and ``__early``: the first of rules 2 to 4 the row
+    fails, or null for complete rows."""
     parsed = "__parsed_time"
     rows = (
         staging.select(*S.STAGING_COLUMNS)
@@ -147,12 +141,7 @@ def labelled_rows(staging: DataFrame) -> DataFrame:
         .when(F.col(parsed).isNull(), F.lit("bad_time"))
         .when(~complete_condition(others), F.lit("incomplete"))
     )
-    rows = rows.withColumn("__early", early)
-    rank = survivor_rank(
-        [S.CUSTOMER, S.PRODUCT, parsed, F.col("__early").isNull()], S.SURVIVOR_ORDER + [S.TIME]
-    )
-    reason = F.coalesce(F.col("__early"), F.when(rank > 1, F.lit("duplicate")))
-    return rows.withColumn("reason", reason).drop("__early")
+    return rows.withColumn("__early", early)
 
 
 def rejected_rows(staging: DataFrame) -> DataFrame:
@@ -162,26 +151,42 @@ def rejected_rows(staging: DataFrame) -> DataFrame:
     parseable), ``incomplete`` (another column null) or ``duplicate``
     (complete, but not the survivor of its key; extra copies of a surviving
     identical row count as duplicates). The time column keeps its original
-    text. Rejected rows plus clean rows give back the input rows."""
-    return labelled_rows(staging).filter(F.col("reason").isNotNull()).select(*S.STAGING_COLUMNS, "reason")
+    text. Rejected rows plus clean rows give back the input rows.
+
+    Rows failing rules 2 to 4 are labelled by a filter, without a shuffle.
+    Duplicates are the complete rows minus the survivors, as bags
+    (``exceptAll``): survivors come from a first-row window, whose map-side
+    limit shrinks even a key holding a large share of the rows, and the bag
+    difference aggregates on whole rows with a map-side step, so neither
+    shuffle puts one key's rows into one task. The raw text breaks ties
+    between rows equal in everything but how the minute was written, so the
+    reported duplicate is determined."""
+    rows = _with_early_reason(staging)
+    failed = rows.filter(F.col("__early").isNotNull()).select(*S.STAGING_COLUMNS, F.col("__early").alias("reason"))
+    complete = rows.filter(F.col("__early").isNull())
+    rank = survivor_rank([S.CUSTOMER, S.PRODUCT, "__parsed_time"], S.SURVIVOR_ORDER + [S.TIME])
+    survivors = complete.withColumn("__rank", rank).filter(F.col("__rank") == 1)
+    duplicates = complete.select(*S.STAGING_COLUMNS).exceptAll(survivors.select(*S.STAGING_COLUMNS))
+    return failed.unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
 
 
 def stage_counts(staging: DataFrame) -> DataFrame:
     """Row counts after each cleaning stage: loaded, positive, complete,
     deduplicated and dates (rows of the date dimension).
 
-    All five come from one pass: the labelled rows of :func:`labelled_rows`
-    aggregated once."""
-    rows = labelled_rows(staging)
-    reason = F.col("reason")
-    counts = rows.agg(
+    The first three come from one aggregation over the scan, without a
+    shuffle of rows; the last two from one aggregation over the clean rows."""
+    rows = _with_early_reason(staging)
+    early = F.col("__early")
+    first = rows.agg(
         F.count(F.lit(1)).alias("loaded"),
-        F.count_if(reason.isNull() | (reason != "non_positive")).alias("positive"),
-        F.count_if(reason.isNull() | (reason == "duplicate")).alias("complete"),
-        F.count_if(reason.isNull()).alias("deduplicated"),
-        F.count_distinct(F.when(reason.isNull(), F.to_date("__parsed_time"))).alias("dates"),
+        F.count_if(early.isNull() | (early != "non_positive")).alias("positive"),
+        F.count_if(early.isNull()).alias("complete"),
+    )
+    last = clean_transactions(staging).agg(
+        F.count(F.lit(1)).alias("deduplicated"), F.count_distinct(S.DATE).alias("dates")
     )
-    return _stack(counts, ["loaded", "positive", "complete", "deduplicated", "dates"])
+    return _stack(first, ["loaded", "positive", "complete"]).unionByName(_stack(last, ["deduplicated", "dates"]))
 
 
 def _stack(one_row: DataFrame, names: list[str]) -> DataFrame:
