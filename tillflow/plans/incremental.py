@@ -25,6 +25,7 @@ from tillflow import schema as S
 from tillflow.functions.timeparse import parse_minute
 from tillflow.operators import cleaning, star
 from tillflow.plans.exports import write_partitioned
+from tillflow.plans.workspace import materialize
 from tillflow.sources import csv_records
 
 TRANSACTION_TIME = "transaction_time"
@@ -78,9 +79,12 @@ def merge_new_transactions(drops: DataFrame, table_path: str, log_path: str) ->
         if day in done:
             continue
         batch = drops.filter(landed_on(F.col("landed_at"), day))
-        rows = keyed_clean_rows(csv_records.staging_rows(batch))
+        rows = materialize(keyed_clean_rows(csv_records.staging_rows(batch)), "merge-batch")
         existing = _read_or_none(spark, table_path)
-        if existing is not None:
+        span = rows.agg(F.min(S.DATE), F.max(S.DATE)).first()
+        if existing is not None and span[0] is not None:
+            # A key's date is part of the key: only the batch's dates are read.
+            existing = existing.filter(F.col(S.DATE).between(F.lit(span[0]), F.lit(span[1])))
             rows = rows.join(existing.select(*keys), keys, "left_anti")
         rows.write.mode("append").partitionBy(S.DATE).parquet(table_path)
         marker = spark.createDataFrame([(day,)], T.StructType([T.StructField("batch_date", T.DateType())]))

@@ -185,6 +185,11 @@ class LandedFileStream:
         if previous is not None:
             closed_now = closed_now & (end_seconds > F.lit(int(previous.timestamp())))
         clean = spark.read.parquet(self.path("clean")).filter(F.col(BATCH) <= batch_id)
+        # Only dates of windows closing in this batch are read.
+        newest = bound.date() + datetime.timedelta(days=1)
+        clean = clean.filter(F.col(S.DATE) <= F.lit(newest))
+        if previous is not None:
+            clean = clean.filter(F.col(S.DATE) >= F.lit(previous.date() - datetime.timedelta(days=1)))
         windows = (
             clean.filter(closed_now)
             .groupBy(S.STORE, hour_start.alias("window_start"))
