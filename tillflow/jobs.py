@@ -99,18 +99,22 @@ def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_retail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact row per clean transaction, written as fact_retail and read back."""
     return workspace.publish(star.fact_retail(_clean(spark, data_dir)), "fact_retail")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer, payment method and store of every clean transaction, written as dim_customer."""
     return workspace.publish(star.dim_customer(_clean(spark, data_dir)), "dim_customer")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product id and category of every clean transaction, written as dim_product."""
     return workspace.publish(star.dim_product(_clean(spark, data_dir)), "dim_product")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date with a clean sale and its calendar parts, written as dim_date."""
     return workspace.publish(star.dim_date(_clean(spark, data_dir)), "dim_date")
 
 
@@ -118,46 +122,57 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of transactions, customers, units and revenue."""
     return measures.sales_totals(_clean(spark, data_dir))
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures per year."""
     return measures.sales_by_period(_clean(spark, data_dir), "year")
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures per year and month."""
     return measures.sales_by_period(_clean(spark, data_dir), "month")
 
 
 def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures per date."""
     return measures.sales_by_period(_clean(spark, data_dir), "day")
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures per product id."""
     return measures.sales_by(_clean(spark, data_dir), S.PRODUCT)
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures per product category."""
     return measures.sales_by(_clean(spark, data_dir), S.CATEGORY)
 
 
 def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures per customer id."""
     return measures.sales_by(_clean(spark, data_dir), S.CUSTOMER)
 
 
 def sales_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures per payment method."""
     return measures.sales_by(_clean(spark, data_dir), S.PAYMENT)
 
 
 def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures per store location."""
     return measures.sales_by(_clean(spark, data_dir), S.STORE)
 
 
 def sales_rollup_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures by year, month and day with subtotals and a grand total."""
     return measures.sales_rollup_calendar(_clean(spark, data_dir))
 
 
 def sales_cube_category_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures by category and payment method, each alone, and in total."""
     return measures.sales_cube_category_payment(_clean(spark, data_dir))
 
 
@@ -165,34 +180,42 @@ def sales_cube_category_payment(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 customers with the highest revenue, ranked."""
     return rankings.top_customers_by_revenue(_clean(spark, data_dir))
 
 
 def top_categories_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three categories with the highest revenue in each month."""
     return rankings.top_categories_per_month(_clean(spark, data_dir))
 
 
 def top_stores_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stores with the highest revenue in each year."""
     return rankings.top_stores_per_year(_clean(spark, data_dir))
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month with the preceding month's and the change."""
     return timeseries.monthly_revenue_growth(_clean(spark, data_dir))
 
 
 def running_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with its running total from the start of the year."""
     return timeseries.running_revenue_by_day(_clean(spark, data_dir))
 
 
 def moving_avg_revenue_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day moving average of daily revenue over calendar days."""
     return timeseries.moving_avg_revenue_7d(_clean(spark, data_dir))
 
 
 def sales_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates between the first and last sale without a sale."""
     return timeseries.sales_calendar_gaps(_clean(spark, data_dir))
 
 
 def sales_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated transactions and revenue by weekday and hour."""
     return timeseries.sales_by_weekday_hour(cleaning.deduplicated_rows(read_staging(spark, data_dir)))
 
 
@@ -200,30 +223,37 @@ def sales_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_purchase_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last purchase date, active days and transactions per customer."""
     return customers.customer_purchase_span(_clean(spark, data_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and longest gap between purchase days per repeat customer."""
     return customers.repeat_purchase_gaps(_clean(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer, scored 1 to 5."""
     return customers.customer_rfm_scores(_clean(spark, data_dir))
 
 
 def cohort_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of cohorts by month of first purchase."""
     return customers.cohort_retention_monthly(_clean(spark, data_dir))
 
 
 def customer_store_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stores and payment methods per customer."""
     return customers.customer_store_count(_clean(spark, data_dir))
 
 
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers seen with several (payment method, store) pairs, per pair."""
     return customers.customer_attribute_conflicts(_clean(spark, data_dir))
 
 
 def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids seen with several categories, per category."""
     return customers.product_category_conflicts(_clean(spark, data_dir))
 
 
@@ -231,38 +261,47 @@ def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets holding each pair of products."""
     return baskets.basket_product_pairs(_clean(spark, data_dir))
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets, units and revenue per basket line count."""
     return baskets.basket_size_distribution(_clean(spark, data_dir))
 
 
 def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules between products of one basket."""
     return baskets.product_association_rules(_clean(spark, data_dir))
 
 
 def discount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount use and revenue per category."""
     return mix.discount_by_category(_clean(spark, data_dir))
 
 
 def price_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, units and revenue per unit-price band."""
     return mix.price_band_histogram(_clean(spark, data_dir))
 
 
 def payment_mix_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each payment method in each store's transactions."""
     return mix.payment_mix_by_store(_clean(spark, data_dir))
 
 
 def category_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of monthly revenue."""
     return mix.category_share_by_month(_clean(spark, data_dir))
 
 
 def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows whose total disagrees with price, quantity and discount."""
     return quality.total_amount_mismatches(_clean(spark, data_dir))
 
 
 def text_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category and payment spellings differing only in case or white space."""
     return quality.text_variant_report(_clean(spark, data_dir))
 
 
@@ -284,14 +323,17 @@ def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: header check, records, malformed records, bad times."""
     return ingest.ingest_audit_by_file(_drops(spark, data_dir))
 
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per whole days between sale and landing."""
     return ingest.late_arrivals_report(_drops(spark, data_dir))
 
 
 def duplicate_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files repeating an earlier file's text."""
     return ingest.duplicate_file_deliveries(_drops(spark, data_dir))
 
 
@@ -376,18 +418,22 @@ def reprocess_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per month."""
     return approx.approx_distinct_customers_by_month(_clean(spark, data_dir))
 
 
 def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of totals per category."""
     return approx.approx_amount_quantiles_by_category(_clean(spark, data_dir))
 
 
 def heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers holding at least one percent of clean transactions."""
     return approx.heavy_hitter_customers(_clean(spark, data_dir))
 
 
 def stratified_sample_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of clean rows in every category."""
     return approx.stratified_sample_by_category(_clean(spark, data_dir))
 
 
@@ -395,16 +441,20 @@ def stratified_sample_by_category(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer segments by recency, frequency and spend (k-means)."""
     return models.customer_segments_kmeans(_clean(spark, data_dir))
 
 
 def customer_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability per customer of no purchase in the next 90 days."""
     return models.customer_churn_scoring(_clean(spark, data_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue forecast per category for the next 28 days."""
     return models.daily_revenue_forecast(_clean(spark, data_dir))
 
 
 def transaction_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with amount, quantity or discount flags unusual for their group."""
     return models.transaction_anomaly_flags(_clean(spark, data_dir))
