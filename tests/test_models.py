@@ -138,3 +138,33 @@ def test_anomaly_flags_match_brute_force(clean):
                 any_flag |= ((x - x.mean()).abs() / sd > 3).to_numpy()
         want_total += int(any_flag.sum())
     assert int(got["anomaly"].sum()) == want_total
+
+
+def test_association_rules_brute_force(clean):
+    import itertools
+
+    from tillflow.operators import baskets
+
+    sets = [frozenset(r.items) for r in baskets.basket_sets(clean).collect()]
+    total = len(sets)
+    support = collections.Counter()
+    for items in sets:
+        for size in range(1, len(items) + 1):
+            for subset in itertools.combinations(sorted(items), size):
+                support[frozenset(subset)] += 1
+    want = {}
+    for itemset, count in support.items():
+        if len(itemset) < 2 or count * 1000 < total:
+            continue
+        for y in itemset:
+            x = itemset - {y}
+            if count * 5 >= support[x]:
+                confidence = count / support[x]
+                want[(tuple(sorted(x)), y)] = (count / total, confidence, confidence / (support[frozenset([y])] / total))
+    got = {
+        (tuple(r.antecedent), r.consequent): (r.support, r.confidence, r.lift)
+        for r in baskets.product_association_rules(clean).collect()
+    }
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values)

@@ -26,9 +26,11 @@ them unchanged.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import cleaning, star
+from tillflow.operators import checks, cleaning, star
 from tillflow.plans import catalog
 
 RAW = "transactions_raw"
@@ -39,6 +41,8 @@ DIM_PRODUCT = "dim_product"
 DIM_DATE = "dim_date"
 TARGETS = [RAW, CLEAN, FACT, DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE]
 
+log = logging.getLogger(__name__)
+
 
 class TargetsExistError(RuntimeError):
     """Raised before any write when targets exist and the mode does not replace them."""
@@ -58,13 +62,18 @@ def check_targets(spark: SparkSession, database: str, mode: str) -> None:
 
 def import_raw(staging: DataFrame, database: str, mode: str = "errorifexists") -> DataFrame:
     """Copy staging rows into ``database.transactions_raw`` (line feeds in
-    store locations made spaces) and return the written table."""
+    store locations made spaces), log its row count and a five-row preview,
+    and return the written table."""
     spark = staging.sparkSession
     name = f"{database}.{RAW}"
     if mode == "errorifexists" and catalog.table_exists(spark, name):
         raise TargetsExistError(f"table already exists: {name}")
     catalog.land_raw(cleaning.flatten_store_newlines(staging), name, mode)
-    return spark.table(name)
+    table = spark.table(name)
+    log.info("%s holds %d rows", name, table.count())
+    for row in checks.preview(table).collect():
+        log.info("%s", row)
+    return table
 
 
 def build_warehouse(
