@@ -30,6 +30,7 @@ CASES = {
     "sales_by_customer": measures.SALES_BY_CUSTOMER_SQL,
     "sales_by_payment_method": measures.SALES_BY_PAYMENT_METHOD_SQL,
     "sales_by_store": measures.SALES_BY_STORE_SQL,
+    "sales_by_region": measures.SALES_BY_REGION_SQL,
     "sales_rollup_calendar": measures.SALES_ROLLUP_CALENDAR_SQL,
     "sales_cube_category_payment": measures.SALES_CUBE_CATEGORY_PAYMENT_SQL,
     "top_customers_by_revenue": rankings.TOP_CUSTOMERS_BY_REVENUE_SQL,

@@ -166,6 +166,11 @@ def sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.sales_by(_clean(spark, data_dir), S.STORE)
 
 
+def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures per region code of the store address."""
+    return measures.sales_by_region(_clean(spark, data_dir))
+
+
 def sales_rollup_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales measures by year, month and day with subtotals and a grand total."""
     return measures.sales_rollup_calendar(_clean(spark, data_dir))

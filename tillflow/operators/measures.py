@@ -45,6 +45,23 @@ def sales_by_period(clean: DataFrame, grain: str) -> DataFrame:
     return sales_by(clean, *columns)
 
 
+# Region code and postal code closing a store address, as in "Town, QV 84769".
+REGION_PATTERN = r",\s*([A-Z]{2}) ([0-9]{5})\s*$"
+
+
+def store_region(store: Column) -> Column:
+    """The two-letter region code at the end of a store address, or null
+    when the address does not end with a region and a five-digit postal code."""
+    code = F.regexp_extract(store, REGION_PATTERN, 1)
+    return F.when(code != "", code)
+
+
+def sales_by_region(clean: DataFrame) -> DataFrame:
+    """The measures per region code of the store address; addresses without
+    one form the null region, so every clean row is counted once."""
+    return clean.groupBy(store_region(F.col(S.STORE)).alias("region")).agg(*measures())
+
+
 def sales_rollup_calendar(clean: DataFrame) -> DataFrame:
     """Measures per (year, month, day) plus month, year and grand subtotals.
 
@@ -78,6 +95,10 @@ SALES_BY_CATEGORY_SQL = STAGED_ROWS_SQL + f"SELECT productcategory, {MEASURES_SQ
 SALES_BY_CUSTOMER_SQL = STAGED_ROWS_SQL + f"SELECT customerid, {MEASURES_SQL} FROM clean GROUP BY 1"
 SALES_BY_PAYMENT_METHOD_SQL = STAGED_ROWS_SQL + f"SELECT paymentmethod, {MEASURES_SQL} FROM clean GROUP BY 1"
 SALES_BY_STORE_SQL = STAGED_ROWS_SQL + f"SELECT storelocation, {MEASURES_SQL} FROM clean GROUP BY 1"
+SALES_BY_REGION_SQL = STAGED_ROWS_SQL + f"""
+SELECT nullif(regexp_extract(storelocation, ',\\s*([A-Z]{{2}}) ([0-9]{{5}})\\s*$', 1), '') AS region, {MEASURES_SQL}
+FROM clean GROUP BY 1
+"""
 SALES_ROLLUP_CALENDAR_SQL = STAGED_ROWS_SQL + f"""
 SELECT TransactionYear, TransactionMonth, TransactionDay, {MEASURES_SQL}
 FROM clean GROUP BY ROLLUP (TransactionYear, TransactionMonth, TransactionDay)
