@@ -36,8 +36,15 @@ def flatten_store_newlines(df: DataFrame, column: str = S.STORE) -> DataFrame:
 
 
 def positive_condition() -> Column:
-    """``quantity > 0 AND price > 0``; null in either is false."""
-    return F.coalesce((F.col(S.QUANTITY) > 0) & (F.col(S.PRICE) > 0), F.lit(False))
+    """``quantity > 0 AND price > 0``. As a filter it drops nulls too, and it
+    reaches the Parquet scan, where row groups without a positive value are
+    skipped; use :func:`is_positive` where a null must read as false."""
+    return (F.col(S.QUANTITY) > 0) & (F.col(S.PRICE) > 0)
+
+
+def is_positive() -> Column:
+    """:func:`positive_condition` with null read as false."""
+    return F.coalesce(positive_condition(), F.lit(False))
 
 
 def keep_positive(df: DataFrame) -> DataFrame:
@@ -137,7 +144,7 @@ def _with_early_reason(staging: DataFrame) -> DataFrame:
     )
     others = [c for c in S.STAGING_COLUMNS if c != S.TIME]
     early = (
-        F.when(~positive_condition(), F.lit("non_positive"))
+        F.when(~is_positive(), F.lit("non_positive"))
         .when(F.col(parsed).isNull(), F.lit("bad_time"))
         .when(~complete_condition(others), F.lit("incomplete"))
     )
