@@ -63,8 +63,7 @@ def ingest_audit_by_file(drops: DataFrame) -> DataFrame:
     and counted in one aggregation keyed by file."""
     files = drops.select("file_id", "file_name", "landed_at", header_ok(F.col("body")).alias("header_ok"))
     records = C.data_records(drops.select("file_id", "landed_at", "body"))
-    time_text = F.get(F.col("fields"), 4)
-    typed_time = F.when(time_text.isin(*C.NULL_MARKERS), F.lit(None).cast("string")).otherwise(time_text)
+    typed_time = C.null_markers_to_null(F.get(F.col("fields"), S.STAGING_COLUMNS.index(S.TIME)))
     per_file = records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(C.malformed_problem(F.col("raw_fields")).isNotNull()).alias("malformed"),

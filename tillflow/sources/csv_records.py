@@ -90,17 +90,18 @@ def data_records(drops: DataFrame) -> DataFrame:
     return with_fields(split_records(drops).filter(F.col("record_no") >= 1))
 
 
-def text_fields(records: DataFrame) -> list[Column]:
+def text_fields() -> list[Column]:
     """The ten staging columns as raw text, bound by position."""
     return [F.get(F.col("fields"), i).alias(name) for i, name in enumerate(S.STAGING_COLUMNS)]
 
 
 def read_csv_records(drops: DataFrame) -> DataFrame:
     """Per record: file_name, record_no and the ten fields as unconverted text."""
-    return data_records(drops).select("file_name", "record_no", *text_fields(None))
+    return data_records(drops).select("file_name", "record_no", *text_fields())
 
 
-def _text_value(col: Column) -> Column:
+def null_markers_to_null(col: Column) -> Column:
+    """Text with the null markers (``\\N``, ``NULL``) read as null."""
     return F.when(col.isin(*NULL_MARKERS), F.lit(None).cast("string")).otherwise(col)
 
 
@@ -113,14 +114,14 @@ def type_fields(fields: DataFrame) -> DataFrame:
     integer and money rounds half up to cents; values too large for their
     type give null."""
     typed = {
-        S.CUSTOMER: _text_value(F.col(S.CUSTOMER)),
-        S.PRODUCT: _text_value(F.col(S.PRODUCT)),
+        S.CUSTOMER: null_markers_to_null(F.col(S.CUSTOMER)),
+        S.PRODUCT: null_markers_to_null(F.col(S.PRODUCT)),
         S.QUANTITY: text_to_int(F.col(S.QUANTITY)),
         S.PRICE: text_to_decimal(F.col(S.PRICE), 10, 2),
-        S.TIME: _text_value(F.col(S.TIME)),
-        S.PAYMENT: _text_value(F.col(S.PAYMENT)),
-        S.STORE: _text_value(F.col(S.STORE)),
-        S.CATEGORY: _text_value(F.col(S.CATEGORY)),
+        S.TIME: null_markers_to_null(F.col(S.TIME)),
+        S.PAYMENT: null_markers_to_null(F.col(S.PAYMENT)),
+        S.STORE: null_markers_to_null(F.col(S.STORE)),
+        S.CATEGORY: null_markers_to_null(F.col(S.CATEGORY)),
         S.DISCOUNT: text_to_decimal(F.col(S.DISCOUNT), 5, 2),
         S.TOTAL: text_to_decimal(F.col(S.TOTAL), 10, 2),
     }
@@ -132,7 +133,7 @@ def staging_rows(drops: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging rows of every record of every file, line feeds in store
     locations made spaces; ``keep`` names file or record columns to carry
     along (file_id, file_name, landed_at, record_no)."""
-    texts = data_records(drops).select(*keep, *text_fields(None))
+    texts = data_records(drops).select(*keep, *text_fields())
     typed = type_fields(texts)
     return typed.withColumn(S.STORE, flatten_newlines(F.col(S.STORE))).select(*keep, *S.STAGING_COLUMNS)
 
