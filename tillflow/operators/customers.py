@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schema as S
 from tillflow.operators.cleaning import STAGED_ROWS_SQL
-from tillflow.operators.rankings import tile_scores
+from tillflow.operators.rankings import score_column, tile_thresholds
 from tillflow.plans.workspace import materialize
 
 
@@ -72,10 +72,15 @@ def customer_rfm_scores(clean: DataFrame) -> DataFrame:
         reference = F.date_add(F.lit(latest), 1)
     scored = per_customer.withColumn("recency_days", F.datediff(reference, F.col("last_date")).cast("int"))
     scored = scored.withColumn("__recency_order", -F.col("recency_days"))
-    scored = tile_scores(scored, "__recency_order", "r_score")
-    scored = tile_scores(scored, "frequency", "f_score")
-    scored = tile_scores(scored, "monetary", "m_score")
-    return scored.select(S.CUSTOMER, "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+    measures = {"r_score": "__recency_order", "f_score": "frequency", "m_score": "monetary"}
+    thresholds = tile_thresholds(scored, list(measures.values()))
+    return scored.select(
+        S.CUSTOMER,
+        "recency_days",
+        "frequency",
+        "monetary",
+        *[score_column(value, thresholds[value]).alias(score) for score, value in measures.items()],
+    )
 
 
 def cohort_retention_monthly(clean: DataFrame) -> DataFrame:

@@ -56,55 +56,88 @@ def top_stores_per_year(clean: DataFrame, k: int = 10) -> DataFrame:
     return top_per_group(clean, [S.YEAR], S.STORE, k)
 
 
-def tile_scores(df: DataFrame, value: str, output: str, tiles: int = 5, buckets: int = 256) -> DataFrame:
-    """Add ``output`` = 1 + floor(tiles * (r - 1) / n), where r is the rank of
-    ``value`` ascending (tied rows share the lowest rank of their tie) and n
-    the number of rows of ``df``.
-
-    Exact and distributed. The score only changes at ``tiles - 1`` threshold
-    values, so the method finds those and compares each row with them:
-
-    1. count rows per distinct value (a map-side-combined aggregation);
-    2. cut the distinct values into ranges at approximate quantiles (at most
-       ``buckets`` cut points reach the driver);
-    3. per range, sum the counts (at most ``buckets`` rows), and turn them
-       into offsets with a window over those few rows;
+def tile_thresholds(
+    df: DataFrame, values: list[str], tiles: int = 5, buckets: int = 256
+) -> dict[str, list[tuple[int, object]]]:
+    """For each column of ``values``, the smallest value reaching each score
+    of :func:`tile_scores`: a list of (score, from value) for scores above 1.
+
+    All columns are handled in one pass over ``df``: their values are stacked
+    as (measure, value) rows, so every step below runs once for all of them.
+    Values are compared as decimal(38,6), exact for integers, counts and
+    money; finer fractions would be rounded.
+
+    1. count rows per measure and distinct value (a map-side-combined
+       aggregation);
+    2. cut each measure's distinct values into ranges at approximate
+       quantiles (at most ``buckets`` cut points per measure);
+    3. per range, sum the counts (at most ``buckets`` rows per measure), and
+       turn them into offsets with a window over those few rows;
     4. per distinct value, the number of smaller rows is its range offset plus
-       a running sum inside its range (a window per range, each holding
-       about 1/``buckets`` of the distinct values);
-    5. the smallest value reaching each score gives the thresholds (at most
-       ``tiles`` rows reach the driver), and every row is scored by comparing
-       it with those literals, without a join on the value, which could be
-       skewed.
-    """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
-    as_double = F.col(value).cast("double")
+       a running sum inside its range (a window per range, each holding about
+       1/``buckets`` of the measure's distinct values);
+    5. the smallest value reaching each score is kept (at most ``tiles`` rows
+       per measure reach the driver)."""
+    exact = "decimal(38,6)"
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("__measure"), F.col(c).cast(exact).alias("__v")) for c in values])
+        ).alias("__s")
+    ).select("__s.*")
+    counts = stacked.groupBy("__measure", "__v").agg(F.count(F.lit(1)).alias("__n"))
     probabilities = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(counts.select(as_double.alias("__v")).approxQuantile("__v", probabilities, 1.0 / (4 * buckets))))
-    cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
+    cuts = counts.groupBy("__measure").agg(
+        F.percentile_approx(F.col("__v").cast("double"), probabilities, 4 * buckets).alias("__cuts")
+    )
+    # At most ``buckets`` cut points per measure: a bounded broadcast.
     bucket = F.aggregate(
-        cut_array, F.lit(0), lambda acc, c: acc + F.when(as_double >= c, 1).otherwise(0)
+        F.col("__cuts"), F.lit(0), lambda acc, c: acc + F.when(F.col("__v").cast("double") >= c, 1).otherwise(0)
     )
-    bucketed = counts.withColumn("__bucket", bucket)
-    totals = bucketed.groupBy("__bucket").agg(F.sum("__n").alias("__bucket_n"))
-    # At most ``buckets`` rows: the running offset over them is bounded work.
+    bucketed = counts.join(F.broadcast(cuts), "__measure").withColumn("__bucket", bucket).drop("__cuts")
+    totals = bucketed.groupBy("__measure", "__bucket").agg(F.sum("__n").alias("__bucket_n"))
+    per_measure = Window.partitionBy("__measure")
     offsets = totals.select(
+        "__measure",
         "__bucket",
-        (F.sum("__bucket_n").over(Window.orderBy("__bucket")) - F.col("__bucket_n")).alias("__offset"),
-        F.sum("__bucket_n").over(Window.partitionBy()).alias("__total"),
+        (F.sum("__bucket_n").over(per_measure.orderBy("__bucket")) - F.col("__bucket_n")).alias("__offset"),
+        F.sum("__bucket_n").over(per_measure).alias("__total"),
+    )
+    inside = (
+        Window.partitionBy("__measure", "__bucket")
+        .orderBy("__v")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    inside = Window.partitionBy("__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     below = (
-        bucketed.join(F.broadcast(offsets), "__bucket")
+        bucketed.join(F.broadcast(offsets), ["__measure", "__bucket"])
         .withColumn("__below", F.col("__offset") + F.sum("__n").over(inside) - F.col("__n"))
         .withColumn("__score", 1 + F.floor(F.lit(tiles) * F.col("__below") / F.col("__total")).cast("int"))
     )
-    thresholds = below.groupBy("__score").agg(F.min(value).alias("__from")).collect()
+    firsts = below.filter(F.col("__score") > 1).groupBy("__measure", "__score").agg(F.min("__v").alias("__from"))
+    found: dict[str, list[tuple[int, object]]] = {c: [] for c in values}
+    for row in firsts.collect():
+        found[row["__measure"]].append((row["__score"], row["__from"]))
+    return {c: sorted(t) for c, t in found.items()}
+
+
+def score_column(value: str, thresholds: list[tuple[int, object]]) -> Column:
+    """1 plus the number of score thresholds that ``value`` reaches."""
     score = F.lit(1)
-    for row in thresholds:
-        if row["__score"] > 1:
-            score = F.greatest(score, F.when(F.col(value) >= F.lit(row["__from"]), F.lit(row["__score"])).otherwise(1))
-    return df.withColumn(output, score.cast("int"))
+    for tile, start in thresholds:
+        score = F.when(F.col(value).cast("decimal(38,6)") >= F.lit(start), F.lit(tile)).otherwise(score)
+    return score.cast("int")
+
+
+def tile_scores(df: DataFrame, value: str, output: str, tiles: int = 5, buckets: int = 256) -> DataFrame:
+    """Add ``output`` = 1 + floor(tiles * (r - 1) / n), where r is the rank of
+    ``value`` ascending (tied rows share the lowest rank of their tie) and n
+    the number of rows of ``df``.
+
+    Exact and distributed: the score only changes at ``tiles - 1`` threshold
+    values, found by :func:`tile_thresholds`; every row is then scored by
+    comparing it with those literals, without a join on the value (which
+    could be skewed) and without a window over all rows."""
+    thresholds = tile_thresholds(df, [value], tiles, buckets)[value]
+    return df.withColumn(output, score_column(value, thresholds))
 
 
 # The reports in SQL (DuckDB dialect) over ``txn_staging``, used in tests.
