@@ -1,5 +1,6 @@
 """Landed CSV parsing against Python's csv module, plus typing edge cases."""
 
+import collections
 import csv
 import datetime
 import io
@@ -133,3 +134,22 @@ def test_edge_cases_through_cleaning(spark):
     assert c01.storelocation == '1 Main St Town, "ZZ"'
     c11 = [r for r in rows if r.customerid == "c11"][0]
     assert c11.paymentmethod == "" and c11.discountapplied == Decimal("150.00")
+
+
+def test_round_trip_through_csv_text(spark, odd):
+    from tillflow.sources.tables import read_staging
+
+    staging = read_staging(spark, odd)
+    rows = staging.collect()
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator="\r\n")
+    writer.writerow(HEADER.split(","))
+    for row in rows:
+        writer.writerow(["\\N" if v is None else str(v) for v in row])
+    drops = spark.createDataFrame(
+        [(1, "round_trip.csv", datetime.datetime(2024, 1, 1), out.getvalue())],
+        "file_id bigint, file_name string, landed_at timestamp, body string",
+    )
+    got = collections.Counter(tuple(r) for r in csv_records.staging_rows(drops).collect())
+    want = collections.Counter(tuple(r) for r in cleaning.flatten_store_newlines(staging).collect())
+    assert got == want

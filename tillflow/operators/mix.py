@@ -18,7 +18,9 @@ def discount_by_category(clean: DataFrame) -> DataFrame:
     return clean.groupBy(S.CATEGORY).agg(
         F.count(F.lit(1)).alias("transactions"),
         (F.count_if(F.col(S.DISCOUNT) > 0) / F.count(F.lit(1))).cast("double").alias("discounted_share"),
-        F.avg(F.col(S.DISCOUNT).cast("double")).alias("avg_discount"),
+        # Exact decimal sum, one division: the same double whatever the
+        # order in which partitions are combined.
+        (F.sum(S.DISCOUNT).cast("double") / F.count(F.lit(1))).alias("avg_discount"),
         F.sum(S.TOTAL).alias("revenue"),
     )
 
@@ -79,7 +81,7 @@ def category_share_by_month(clean: DataFrame) -> DataFrame:
 DISCOUNT_BY_CATEGORY_SQL = STAGED_ROWS_SQL + """
 SELECT productcategory, CAST(count(*) AS BIGINT) AS transactions,
        CAST(count(*) FILTER (WHERE discountapplied > 0) AS DOUBLE) / count(*) AS discounted_share,
-       avg(CAST(discountapplied AS DOUBLE)) AS avg_discount,
+       CAST(sum(discountapplied) AS DOUBLE) / count(*) AS avg_discount,
        CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue
 FROM clean GROUP BY productcategory
 """
