@@ -29,7 +29,9 @@ def monthly_revenue_growth(clean: DataFrame) -> DataFrame:
     current = monthly.withColumn("__month_index", index)
     previous = monthly.select((index + 1).alias("__month_index"), F.col("revenue").alias("prev_revenue"))
     joined = current.join(previous, "__month_index", "left")
-    growth = (F.col("revenue") - F.col("prev_revenue")).cast("double") / F.col("prev_revenue").cast("double")
+    growth = F.try_divide(
+        (F.col("revenue") - F.col("prev_revenue")).cast("double"), F.col("prev_revenue").cast("double")
+    )
     return joined.select(S.YEAR, S.MONTH, "revenue", "prev_revenue", growth.alias("growth"))
 
 
