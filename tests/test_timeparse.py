@@ -19,6 +19,8 @@ CASES = [
     ("8/5/2023", None),
     ("2023-08-05 07:05", None),
     ("8/5/23 7:05", None),
+    ("1/1/0000 0:00", None),
+    ("1/1/0001 0:00", datetime.datetime(1, 1, 1, 0, 0)),
     ("8/5/2023 7:055", None),
     ("\t8/5/2023 7:05", None),
     ("unknown", None),

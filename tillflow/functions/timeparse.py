@@ -5,7 +5,7 @@ variations. The accepted form is: optional leading spaces, month, ``/``, day,
 ``/``, four-digit year, one space, hour, ``:``, minute (month, day, hour and
 minute one or two digits), then end of text or a non-digit. Seconds and
 suffixes such as ``PM`` are ignored. Impossible dates, hour > 23 and
-minute > 59 give null, as do two-digit years and ISO text.
+minute > 59 give null, as do year 0000, two-digit years and ISO text.
 
 The parse is pure column arithmetic (a regular expression plus
 ``try_make_timestamp_ntz``), so it stays inside whole-stage code generation,
@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month, day, four-digit year, hour and minute of the accepted form.
-TIME_PATTERN = r"^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})(?:[^0-9]|$)"
-# The same form matched up to the minute, for a single extraction.
-_TIME_PREFIX = r"^ *[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}(?=[^0-9]|$)"
+# The accepted form up to the minute: month, day, four-digit year, hour and
+# minute, followed by the end of the text or a non-digit. Year 0000 does not
+# exist as a sale year and gives null.
+_TIME_PREFIX = r"^ *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{1,2}(?=[^0-9]|$)"
 
 
 def parse_minute(text: Column | str) -> Column:

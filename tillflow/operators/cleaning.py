@@ -222,7 +222,7 @@ time_parts AS (
 ),
 parsed AS (
     SELECT customerid, productid, quantity, price, time_text,
-           CASE WHEN TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59
+           CASE WHEN TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59 AND TRY_CAST(p.y AS INTEGER) >= 1
                 THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00', TRY_CAST(p.y AS INTEGER),
                      TRY_CAST(p.mo AS INTEGER), TRY_CAST(p.d AS INTEGER), TRY_CAST(p.h AS INTEGER),
                      TRY_CAST(p.mi AS INTEGER)) AS TIMESTAMP) END AS transactiondate,
@@ -271,7 +271,7 @@ p AS (
     FROM texts
 )
 SELECT transactiondate,
-       CASE WHEN TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59
+       CASE WHEN TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59 AND TRY_CAST(p.y AS INTEGER) >= 1
             THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00', TRY_CAST(p.y AS INTEGER),
                  TRY_CAST(p.mo AS INTEGER), TRY_CAST(p.d AS INTEGER), TRY_CAST(p.h AS INTEGER),
                  TRY_CAST(p.mi AS INTEGER)) AS TIMESTAMP) END AS parsed_time
@@ -297,7 +297,7 @@ WITH flattened AS (
 ),
 parsed AS (
     SELECT * EXCLUDE (p),
-           CASE WHEN TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59
+           CASE WHEN TRY_CAST(p.h AS INTEGER) <= 23 AND TRY_CAST(p.mi AS INTEGER) <= 59 AND TRY_CAST(p.y AS INTEGER) >= 1
                 THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:00', TRY_CAST(p.y AS INTEGER),
                      TRY_CAST(p.mo AS INTEGER), TRY_CAST(p.d AS INTEGER), TRY_CAST(p.h AS INTEGER),
                      TRY_CAST(p.mi AS INTEGER)) AS TIMESTAMP) END AS parsed_time
