@@ -47,6 +47,7 @@ CASES = {
     "cohort_retention_monthly": customers.COHORT_RETENTION_MONTHLY_SQL,
     "customer_store_count": customers.CUSTOMER_STORE_COUNT_SQL,
     "customer_attribute_conflicts": customers.CUSTOMER_ATTRIBUTE_CONFLICTS_SQL,
+    "customer_primary_attributes": customers.CUSTOMER_PRIMARY_ATTRIBUTES_SQL,
     "product_category_conflicts": customers.PRODUCT_CATEGORY_CONFLICTS_SQL,
     "basket_product_pairs": baskets.BASKET_PRODUCT_PAIRS_SQL,
     "basket_size_distribution": baskets.BASKET_SIZE_DISTRIBUTION_SQL,

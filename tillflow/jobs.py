@@ -257,6 +257,11 @@ def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFram
     return customers.customer_attribute_conflicts(_clean(spark, data_dir))
 
 
+def customer_primary_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: the payment method and store used most, for joins without fan-out."""
+    return customers.customer_primary_attributes(_clean(spark, data_dir))
+
+
 def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ids seen with several categories, per category."""
     return customers.product_category_conflicts(_clean(spark, data_dir))

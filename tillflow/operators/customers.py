@@ -126,6 +126,39 @@ def customer_attribute_conflicts(clean: DataFrame) -> DataFrame:
     return pairs.withColumn("combinations", combos).filter(F.col("combinations") >= 2)
 
 
+def _most_used(clean: DataFrame, column: str, label: str) -> DataFrame:
+    """Per customer, the value of ``column`` on most clean rows (ties by
+    code point) and that row count."""
+    uses = clean.groupBy(S.CUSTOMER, column).agg(F.count(F.lit(1)).alias("__uses"))
+    first = Window.partitionBy(S.CUSTOMER).orderBy(F.col("__uses").desc(), F.col(column).asc())
+    return (
+        uses.withColumn("__rank", F.row_number().over(first))
+        .filter(F.col("__rank") == 1)
+        .select(S.CUSTOMER, F.col(column).alias(label), F.col("__uses").alias(f"{label}_transactions"))
+    )
+
+
+def customer_primary_attributes(clean: DataFrame) -> DataFrame:
+    """One row per customer with the payment method and the store it used on
+    most clean transactions (ties by code point), their transaction counts,
+    and the customer's total: a customer dimension keyed by customer id that
+    joins to the fact without multiplying rows.
+
+    Each side is reduced to one row per customer before the join, so a
+    customer with many rows joins as one row."""
+    totals = clean.groupBy(S.CUSTOMER).agg(F.count(F.lit(1)).alias("transactions"))
+    payment = _most_used(clean, S.PAYMENT, "primary_payment")
+    store = _most_used(clean, S.STORE, "primary_store")
+    return totals.join(payment, S.CUSTOMER).join(store, S.CUSTOMER).select(
+        S.CUSTOMER,
+        "primary_payment",
+        "primary_payment_transactions",
+        "primary_store",
+        "primary_store_transactions",
+        "transactions",
+    )
+
+
 def product_category_conflicts(clean: DataFrame) -> DataFrame:
     """Each (product, category) of product ids seen with two or more categories,
     with its transactions and the product's category count."""
@@ -195,6 +228,24 @@ CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = STAGED_ROWS_SQL + """
 )
 SELECT * FROM counted WHERE combinations >= 2
 """
+CUSTOMER_PRIMARY_ATTRIBUTES_SQL = STAGED_ROWS_SQL + """
+, payments AS (
+    SELECT customerid, paymentmethod, count(*) AS uses,
+           row_number() OVER (PARTITION BY customerid ORDER BY count(*) DESC, paymentmethod) AS rn
+    FROM clean GROUP BY 1, 2
+), stores AS (
+    SELECT customerid, storelocation, count(*) AS uses,
+           row_number() OVER (PARTITION BY customerid ORDER BY count(*) DESC, storelocation) AS rn
+    FROM clean GROUP BY 1, 2
+), totals AS (
+    SELECT customerid, count(*) AS transactions FROM clean GROUP BY 1
+)
+SELECT t.customerid, p.paymentmethod AS primary_payment, CAST(p.uses AS BIGINT) AS primary_payment_transactions,
+       s.storelocation AS primary_store, CAST(s.uses AS BIGINT) AS primary_store_transactions,
+       CAST(t.transactions AS BIGINT) AS transactions
+FROM totals t JOIN payments p ON p.customerid = t.customerid AND p.rn = 1
+JOIN stores s ON s.customerid = t.customerid AND s.rn = 1
+"""
 PRODUCT_CATEGORY_CONFLICTS_SQL = STAGED_ROWS_SQL + """
 , pairs AS (
     SELECT productid, productcategory, CAST(count(*) AS BIGINT) AS transactions FROM clean GROUP BY 1, 2
