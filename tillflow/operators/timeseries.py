@@ -23,16 +23,21 @@ def daily_revenue(clean: DataFrame) -> DataFrame:
 
 def monthly_revenue_growth(clean: DataFrame) -> DataFrame:
     """Revenue per month, the preceding calendar month's revenue (null when that
-    month had no sales) and the relative change."""
+    month had no sales) and the relative change.
+
+    The window over months holds one row per calendar month with sales,
+    a count bounded by the calendar span, not by the data volume."""
     monthly = clean.groupBy(S.YEAR, S.MONTH).agg(F.sum(S.TOTAL).alias("revenue"))
-    index = F.col(S.YEAR) * 12 + F.col(S.MONTH) - 1
-    current = monthly.withColumn("__month_index", index)
-    previous = monthly.select((index + 1).alias("__month_index"), F.col("revenue").alias("prev_revenue"))
-    joined = current.join(previous, "__month_index", "left")
+    index = (F.col(S.YEAR) * 12 + F.col(S.MONTH) - 1).alias("__month_index")
+    by_month = Window.orderBy("__month_index")
+    previous = F.when(
+        F.lag("__month_index").over(by_month) == F.col("__month_index") - 1, F.lag("revenue").over(by_month)
+    )
+    ordered = monthly.select(S.YEAR, S.MONTH, "revenue", index).withColumn("prev_revenue", previous)
     growth = F.try_divide(
         (F.col("revenue") - F.col("prev_revenue")).cast("double"), F.col("prev_revenue").cast("double")
     )
-    return joined.select(S.YEAR, S.MONTH, "revenue", "prev_revenue", growth.alias("growth"))
+    return ordered.select(S.YEAR, S.MONTH, "revenue", "prev_revenue", growth.alias("growth"))
 
 
 def running_revenue_by_day(clean: DataFrame) -> DataFrame:
@@ -46,27 +51,34 @@ def moving_avg_revenue_7d(clean: DataFrame, days: int = 7) -> DataFrame:
     """Per date with sales: revenue of the ``days`` calendar days ending on it,
     divided by ``days`` (days without sales count as zero).
 
-    Each day's revenue is sent to the ``days`` dates whose window holds it and
-    summed there: an explode and an aggregation instead of an unpartitioned
-    range window."""
+    Each day's revenue is sent to the ``days`` dates whose window holds it
+    (flagging the copy for its own date) and summed there: an explode and an
+    aggregation instead of an unpartitioned range window, in one pass over
+    the daily totals."""
     daily = daily_revenue(clean)
     spread = daily.select(
-        F.explode(F.sequence(F.col(S.DATE), F.date_add(F.col(S.DATE), days - 1))).alias(S.DATE),
+        F.posexplode(F.sequence(F.col(S.DATE), F.date_add(F.col(S.DATE), days - 1))).alias("__offset", S.DATE),
         "revenue",
     )
-    window_sums = spread.groupBy(S.DATE).agg(F.sum("revenue").alias("__sum"))
-    return window_sums.join(daily.select(S.DATE), S.DATE, "left_semi").select(
+    window_sums = spread.groupBy(S.DATE).agg(
+        F.sum("revenue").alias("__sum"), F.min("__offset").alias("__own")
+    )
+    return window_sums.filter(F.col("__own") == 0).select(
         S.DATE, (F.col("__sum").cast("double") / days).alias("avg_7d")
     )
 
 
 def sales_calendar_gaps(clean: DataFrame) -> DataFrame:
     """Dates between the first and last clean sale that have no clean sale,
-    with weekday 1 = Monday to 7 = Sunday."""
+    with weekday 1 = Monday to 7 = Sunday.
+
+    Each sale date is paired with the next one; the dates strictly between
+    them are the gaps. The window over sale dates holds one row per calendar
+    day with sales, bounded by the calendar span."""
     days = clean.select(S.DATE).distinct()
-    span = days.agg(F.min(S.DATE).alias("first"), F.max(S.DATE).alias("last")).filter(F.col("first").isNotNull())
-    calendar = span.select(F.explode(F.sequence("first", "last")).alias("gap_date"))
-    gaps = calendar.join(days, calendar["gap_date"] == days[S.DATE], "left_anti")
+    following = F.lead(S.DATE).over(Window.orderBy(S.DATE))
+    pairs = days.withColumn("__next", following).filter(F.datediff("__next", S.DATE) > 1)
+    gaps = pairs.select(F.explode(F.sequence(F.date_add(S.DATE, 1), F.date_sub("__next", 1))).alias("gap_date"))
     return gaps.select("gap_date", (F.weekday("gap_date") + 1).alias("weekday"))
 
 
