@@ -85,7 +85,10 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None, order: list[str] |
     Deterministic, unlike ``dropDuplicates``: the same input always gives the
     same survivors whatever its partitioning. Keys are small groups (one
     customer, product and minute), so the shuffle on them is not skewed even
-    when one customer holds a large share of all rows."""
+    when one customer holds a large share of all rows; and because only the
+    first row is kept, Spark runs a partial ``WindowGroupLimit`` before the
+    shuffle, so even a key repeated on a large share of rows reaches the
+    shuffle as at most one row per task."""
     keys = keys or S.DEDUP_KEY
     order = order or S.SURVIVOR_ORDER
     rank = "__survivor_rank"
