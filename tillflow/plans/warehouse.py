@@ -13,7 +13,7 @@ Steps, in one Spark application:
 5. read the clean table back and derive ``fact_retail``, ``dim_customer``,
    ``dim_product`` and ``dim_date`` from it, so all four agree with it row
    for row and the cleaning (and its shuffle) is not repeated;
-6. return each table's row count, observed while the table was written.
+6. return each table's row count (read from the Parquet footers).
 
 Reading the written clean table back, rather than caching it, keeps the
 result on shared storage: a lost executor costs a re-read, not a re-clean.
@@ -28,8 +28,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import checks, cleaning, star
 from tillflow.plans import catalog
@@ -85,31 +84,27 @@ def build_warehouse(
     catalog.ensure_database(spark, database, location)
     check_targets(spark, database, mode)
     write_mode = "overwrite" if mode == "overwrite" else "errorifexists"
-    counts = []
-
-    def write(df: DataFrame, name: str) -> None:
-        # The row count is observed while the table is written: no second pass.
-        observation = Observation(name)
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        if name == RAW:
-            catalog.land_raw(observed, f"{database}.{name}", write_mode)
-        else:
-            catalog.write_table(observed, f"{database}.{name}", write_mode)
-        counts.append((name, observation.get["rows"]))
-
-    write(cleaning.flatten_store_newlines(staging), RAW)
+
+    catalog.land_raw(cleaning.flatten_store_newlines(staging), f"{database}.{RAW}", write_mode)
     raw = spark.table(f"{database}.{RAW}")
-    write(cleaning.clean_transactions(raw), CLEAN)
+    catalog.write_table(cleaning.clean_transactions(raw), f"{database}.{CLEAN}", write_mode)
     clean = spark.table(f"{database}.{CLEAN}")
-    write(star.fact_retail(clean), FACT)
-    write(star.dim_customer(clean), DIM_CUSTOMER)
-    write(star.dim_product(clean), DIM_PRODUCT)
-    write(star.dim_date(clean), DIM_DATE)
-    return catalog.row_count_frame(spark, counts)
+    derived = {
+        FACT: star.fact_retail(clean),
+        DIM_CUSTOMER: star.dim_customer(clean),
+        DIM_PRODUCT: star.dim_product(clean),
+        DIM_DATE: star.dim_date(clean),
+    }
+    for name, df in derived.items():
+        catalog.write_table(df, f"{database}.{name}", write_mode)
+    return table_counts(spark, database)
 
 
 def table_counts(spark: SparkSession, database: str) -> DataFrame:
-    """Row count of each warehouse table (Parquet footers answer most of it)."""
+    """Row count of each warehouse table. Counting a Parquet table reads only
+    its footers. (Observing the counts during the writes would save even
+    that, but an observed write leaves state on the session that later
+    Spark ML jobs in the same session cannot serialize.)"""
     counts = [(t, spark.table(f"{database}.{t}").count()) for t in TARGETS]
     return catalog.row_count_frame(spark, counts)
 
