@@ -29,6 +29,12 @@ def job_names() -> list[str]:
     )
 
 
+def summary(doc: str | None) -> str:
+    """The first paragraph of a docstring on one line."""
+    paragraph = (doc or "").strip().split("\n\n")[0]
+    return " ".join(line.strip() for line in paragraph.splitlines())
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tillflow", description="Run a tillflow job.")
     parser.add_argument("job", help="job name, or 'list'")
@@ -41,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job == "list":
         for name in job_names():
-            print(f"{name:40s} {(getattr(jobs, name).__doc__ or '').strip().splitlines()[0]}")
+            print(f"{name:40s} {summary(getattr(jobs, name).__doc__)}")
         return 0
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see 'python -m tillflow list'")
