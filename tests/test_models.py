@@ -75,6 +75,8 @@ def test_stratified_sample_reproducible(clean):
     assert a == b
     share = sum(a.values()) / clean.count()
     assert 0.08 < share < 0.12
+    small = approx.stratified_sample_by_category(clean, 0.0001)
+    assert small.select(S.CATEGORY).distinct().count() == clean.select(S.CATEGORY).distinct().count()
 
 
 def test_segments_cover_every_customer(clean):

@@ -49,16 +49,23 @@ def heavy_hitter_customers(clean: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def stratified_sample_by_category(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of clean rows with the same
-    ``fraction`` in every product category.
+    """A reproducible sample of clean rows with the same ``fraction`` in every
+    product category, and at least one row of every category.
 
     Each row is kept when a seeded hash of its content falls below the
-    fraction, so the sample does not depend on partitioning, runs without a
-    shuffle, and a category holding most rows is sampled by all tasks at
-    once. Identical rows share a hash and are kept or dropped together.
-    ``sample_weight`` (1 / fraction) scales sample sums back to totals."""
+    fraction (a Bernoulli draw that needs no shuffle and does not depend on
+    partitioning, so a category holding most rows is sampled by all tasks at
+    once). A category the draw missed contributes its row with the smallest
+    hash, found by a map-side-combined aggregation, so small categories
+    still appear in previews. Identical rows share a hash and are kept or
+    dropped together. ``sample_weight`` (1 / fraction) scales sample sums of
+    the drawn rows back to totals; the added rows have weight 0."""
     buckets = 1_000_000
-    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in clean.columns]), F.lit(buckets))
-    return clean.filter(h < F.lit(int(round(fraction * buckets)))).withColumn(
-        "sample_weight", F.lit(1.0 / fraction)
+    cut = int(round(fraction * buckets))
+    hashed = clean.withColumn(
+        "__h", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in clean.columns]), F.lit(buckets))
     )
+    drawn = hashed.filter(F.col("__h") < F.lit(cut)).withColumn("sample_weight", F.lit(1.0 / fraction))
+    first = hashed.groupBy(S.CATEGORY).agg(F.min_by(F.struct(*clean.columns, "__h"), F.col("__h")).alias("__r"))
+    missed = first.filter(F.col("__r.__h") >= F.lit(cut)).select("__r.*").withColumn("sample_weight", F.lit(0.0))
+    return drawn.unionByName(missed).drop("__h")
