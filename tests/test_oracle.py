@@ -1,12 +1,25 @@
 """Each job against the same logic written in SQL and run by DuckDB."""
 
+import os
+
 import pytest
 
 from tests.compare import assert_same_bag, duckdb_rows
+from tests.conftest import data_root
 from tillflow import jobs
-from tillflow.operators import checks
+from tillflow.operators import (
+    baskets,
+    checks,
+    cleaning,
+    customers,
+    measures,
+    mix,
+    quality,
+    rankings,
+    star,
+    timeseries,
+)
 from tillflow.plans import exports, warehouse
-from tillflow.operators import baskets, cleaning, customers, measures, mix, quality, rankings, star, timeseries
 
 CASES = {
     "clean_transactions": cleaning.CLEAN_TRANSACTIONS_SQL,
@@ -71,9 +84,6 @@ CASES = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, name, folder):
-    from tests.conftest import data_root
-    import os
-
     data_dir = os.path.join(data_root(), folder)
     got = getattr(jobs, name)(spark, data_dir).collect()
     want = duckdb_rows(data_dir, CASES[name])
