@@ -87,7 +87,11 @@ def duplicate_file_deliveries(drops: DataFrame) -> DataFrame:
     Files without a record after the header are ignored. Texts are compared
     by their length and SHA-256 digest, so only 40 bytes per file reach the
     shuffle however large the files are."""
-    has_records = F.size(F.regexp_extract_all(C.strip_byte_order_mark(F.col("body")), F.lit(C.RECORD_PATTERN), 1)) > 2
+    text = C.strip_byte_order_mark(F.col("body"))
+    # A record follows the header when the header record (with its line
+    # end) does not span the whole text: one anchored match per file.
+    header = F.regexp_extract(text, "^" + C.RECORD_PATTERN, 0)
+    has_records = F.length(header) < F.length(text)
     files = drops.filter(has_records).select(
         "file_name", "landed_at", F.length("body").alias("__length"), F.sha2(F.col("body"), 256).alias("__digest")
     )
