@@ -76,7 +76,11 @@ def test_stream_matches_batch_and_survives_restart(spark, drops_rows):
     )
     assert bag(stream.hourly(spark)) == bag(hourly_want)
     emitted = stream.hourly(spark, include_open=False)
-    assert emitted is None or emitted.count() == emitted.select(S.STORE, "window_start").distinct().count()
+    assert emitted is not None and emitted.count() > 0
+    assert emitted.count() == emitted.select(S.STORE, "window_start").distinct().count()
+    # A window emitted as final carries its end-of-stream figures.
+    final = bag(hourly_want)
+    assert all(final[row] >= n for row, n in bag(emitted).items())
 
 
 def test_replayed_batch_changes_nothing(spark, drops_rows):
