@@ -1,0 +1 @@
+"""Structured Streaming over a landing folder of CSV files."""
