@@ -120,3 +120,19 @@ def test_ranged_read_returns_every_row_once(spark, sf001):
     for ranges in (1, 3, 8):
         split = read_by_predicates(lambda: read_staging(spark, sf001), range_predicates("quantity", 1, 11, ranges))
         assert collections.Counter(map(tuple, split.collect())) == collections.Counter(map(tuple, staging.collect()))
+
+
+def test_store_daily_reconciliation_adds_up(spark, sf001, odd):
+    from tillflow.operators import cleaning
+
+    for folder in (sf001, odd):
+        drops = spark.read.parquet(f"{folder}/csv_drops.parquet")
+        report = ingest.store_daily_reconciliation(drops)
+        rows = report.collect()
+        typed = csv_records.staging_rows(drops)
+        clean = cleaning.clean_transactions(typed)
+        assert sum(r.landed_records for r in rows) == typed.count()
+        assert sum(r.clean_transactions for r in rows) == clean.count()
+        assert all(r.dropped >= 0 for r in rows)
+        assert sum(r.clean_revenue or 0 for r in rows) == clean.agg({"totalamount": "sum"}).first()[0]
+        assert len(rows) == report.select("storelocation", "TransactionDateonly").distinct().count()

@@ -347,6 +347,11 @@ def duplicate_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.duplicate_file_deliveries(_drops(spark, data_dir))
 
 
+def store_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and sale date: records landed against clean transactions kept."""
+    return ingest.store_daily_reconciliation(_drops(spark, data_dir))
+
+
 def load_csv_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the landed files' records and append them to a staging table."""
     database = workspace.fresh_database(spark, "staging")

@@ -100,3 +100,38 @@ def duplicate_file_deliveries(drops: DataFrame) -> DataFrame:
         "original_file_name", F.first("file_name").over(same_text)
     )
     return ranked.filter(F.col("__order") > 1).select("file_name", "landed_at", "original_file_name")
+
+
+def store_daily_reconciliation(drops: DataFrame) -> DataFrame:
+    """Per store and sale date: records landed in the files and their summed
+    total amount, against the clean transactions kept from them and their
+    revenue, with ``dropped`` = landed minus kept. Records whose time does not
+    parse have a null date; a store of null text forms its own group.
+
+    Both sides are aggregated to one row per store and date before they are
+    joined, so the join never sees more than one row per key on either side."""
+    from tillflow.operators import cleaning
+
+    typed = C.staging_rows(drops)
+    date = F.to_date(parse_minute(F.col(S.TIME))).alias(S.DATE)
+    landed = typed.groupBy(S.STORE, date).agg(
+        F.count(F.lit(1)).alias("landed_records"), F.sum(S.TOTAL).alias("landed_amount")
+    )
+    kept = cleaning.clean_transactions(typed).groupBy(S.STORE, S.DATE).agg(
+        F.count(F.lit(1)).alias("clean_transactions"), F.sum(S.TOTAL).alias("clean_revenue")
+    )
+    joined = landed.alias("l").join(
+        kept.alias("k"),
+        F.col(f"l.{S.STORE}").eqNullSafe(F.col(f"k.{S.STORE}")) & F.col(f"l.{S.DATE}").eqNullSafe(F.col(f"k.{S.DATE}")),
+        "left",
+    )
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        F.col(f"l.{S.STORE}").alias(S.STORE),
+        F.col(f"l.{S.DATE}").alias(S.DATE),
+        "landed_records",
+        "landed_amount",
+        F.coalesce("clean_transactions", zero).alias("clean_transactions"),
+        "clean_revenue",
+        (F.col("landed_records") - F.coalesce("clean_transactions", zero)).alias("dropped"),
+    )
