@@ -164,19 +164,43 @@ def rejected_rows(staging: DataFrame) -> DataFrame:
     text. Rejected rows plus clean rows give back the input rows.
 
     Rows failing rules 2 to 4 are labelled by a filter, without a shuffle.
-    Duplicates are the complete rows minus the survivors, as bags
-    (``exceptAll``): survivors come from a first-row window, whose map-side
-    limit shrinks even a key holding a large share of the rows, and the bag
-    difference aggregates on whole rows with a map-side step, so neither
-    shuffle puts one key's rows into one task. The raw text breaks ties
-    between rows equal in everything but how the minute was written, so the
-    reported duplicate is determined."""
+    For complete rows, identical copies are counted first (an aggregation on
+    whole rows, combined map-side, so a row repeated on many rows shrinks
+    before the shuffle); the survivor of each key is then picked among those
+    distinct rows by a first-row window (which Spark limits map-side, so a
+    key with many distinct rows shrinks too); joining the survivors back on
+    whole rows, which are never skewed, leaves each row's copies minus its
+    surviving one. The counted rows feed both branches through one reused
+    exchange, so the staging table is scanned twice in all. The raw text
+    breaks ties between rows equal in everything but how the minute was
+    written, so the reported duplicate is determined."""
     rows = _with_early_reason(staging)
     failed = rows.filter(F.col("__early").isNotNull()).select(*S.STAGING_COLUMNS, F.col("__early").alias("reason"))
-    complete = rows.filter(F.col("__early").isNull())
+    whole = S.STAGING_COLUMNS + ["__parsed_time"]
+    copies = rows.filter(F.col("__early").isNull()).groupBy(*whole).agg(F.count(F.lit(1)).alias("__copies"))
     rank = survivor_rank([S.CUSTOMER, S.PRODUCT, "__parsed_time"], S.SURVIVOR_ORDER + [S.TIME])
-    survivors = complete.withColumn("__rank", rank).filter(F.col("__rank") == 1)
-    duplicates = complete.select(*S.STAGING_COLUMNS).exceptAll(survivors.select(*S.STAGING_COLUMNS))
+    # The survivor branch keeps the copy count, so both branches read the same
+    # counted rows and Spark reuses that exchange instead of rescanning.
+    survivors = (
+        copies.withColumn("__rank", rank)
+        .filter(F.col("__rank") == 1)
+        .select(*whole, F.col("__copies").alias("__kept_copies"))
+    )
+    extra = F.col("__copies") - F.when(F.col("__kept_copies") > 0, 1).otherwise(0)
+    # Null-safe equality adds no inferred not-null filters to one branch only,
+    # which would keep the two branches from sharing their exchange.
+    same_row = [F.col(f"c.{c}").eqNullSafe(F.col(f"s.{c}")) for c in whole]
+    duplicates = (
+        copies.alias("c")
+        .join(survivors.alias("s"), same_row, "left")
+        .withColumn("__extra", extra)
+        .filter(F.col("__extra") > 0)
+        .select(
+            *[F.col(f"c.{c}").alias(c) for c in S.STAGING_COLUMNS],
+            F.explode(F.sequence(F.lit(1), F.col("__extra").cast("int"))).alias("__copy"),
+        )
+        .drop("__copy")
+    )
     return failed.unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
 
 
