@@ -1,10 +1,11 @@
 """Star schema over the clean rows: one fact table and three dimensions.
 
-``dim_customer`` and ``dim_product`` have the warehouse dimension shape dashboards read: one
-row per clean transaction, not per customer or product. A customer may appear
-with several stores and payment methods, and a product id with several
-categories, so these two tables cannot be joined to the fact on their ids
-without multiplying rows. ``keyed_star`` builds dimensions that can.
+``dim_customer`` and ``dim_product`` have one row per clean transaction, not
+per customer or product, the shape existing dashboards read. A customer may
+appear with several stores and payment methods, and a product id with
+several categories, so these two tables cannot be joined to the fact on
+their ids without multiplying rows. ``keyed_star`` builds dimensions that
+can, and ``customer_primary_attributes`` one row per customer.
 """
 
 from __future__ import annotations
