@@ -30,7 +30,7 @@ from tillflow.operators import (
     star,
     timeseries,
 )
-from tillflow.plans import catalog, exports, incremental, warehouse, workspace
+from tillflow.plans import exports, incremental, warehouse, workspace
 from tillflow.sources import csv_records, staging_load
 from tillflow.sources.tables import (
     read_csv_drops,
@@ -383,7 +383,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the staging table and of the raw table copied from it."""
     staging = read_staging(spark, data_dir)
     raw = import_staging_raw(spark, data_dir)
-    return catalog.row_count_frame(spark, [("transactions", staging.count()), ("transactions_raw", raw.count())])
+    return checks.row_counts({"transactions": staging, "transactions_raw": raw})
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
