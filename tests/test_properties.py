@@ -5,11 +5,13 @@ import csv
 import datetime
 import io
 import re
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tillflow.functions.numbers import text_to_decimal, text_to_int
 from tillflow.functions.timeparse import parse_minute
 from tillflow.sources import csv_records
 
@@ -73,3 +75,39 @@ def test_parse_minute_matches_reference(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_minute(F.col("t"))).collect()]
     assert got == [reference_parse(t) for t in texts]
+
+
+NUMBER_TEXT = st.builds(
+    lambda pad1, sign, whole, frac, pad2: f"{pad1}{sign}{whole}{frac}{pad2}",
+    st.sampled_from(["", " ", "  "]),
+    st.sampled_from(["", "-", "+"]),
+    st.sampled_from(["0", "1", "12", "99999999", "100000000", "2147483647", "2147483648", "123456789012"]),
+    st.sampled_from(["", ".5", ".005", ".004", ".075", ".125", ".99999", "."]),
+    st.sampled_from(["", " ", "x"]),
+) | st.sampled_from(["", "abc", "\\N", "NULL", "1e3", "--1", "1,5"])
+
+
+def reference_decimal(text, digits, places):
+    try:
+        value = Decimal(text.strip(" "))
+    except InvalidOperation:
+        return None
+    if not value.is_finite():
+        return None
+    rounded = value.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+    return rounded if abs(rounded) < Decimal(10) ** (digits - places) else None
+
+
+def reference_int(text):
+    value = reference_decimal(text, 38, 0)
+    return int(value) if value is not None and -(2**31) <= value < 2**31 else None
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_number_typing_matches_reference(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(text_to_decimal(F.col("t"), 10, 2), text_to_int(F.col("t"))).collect()
+    for text, (money, quantity) in zip(texts, rows):
+        assert money == reference_decimal(text, 10, 2), text
+        assert quantity == reference_int(text), text
