@@ -1,5 +1,5 @@
-"""Property tests: the CSV splitter and the time parser against Python
-reference implementations on generated input."""
+"""Property tests: the CSV splitter, the time parser and number typing
+against Python reference implementations on generated input."""
 
 import csv
 import datetime
