@@ -136,3 +136,26 @@ def test_store_daily_reconciliation_adds_up(spark, sf001, odd):
         assert all(r.dropped >= 0 for r in rows)
         assert sum(r.clean_revenue or 0 for r in rows) == clean.agg({"totalamount": "sum"}).first()[0]
         assert len(rows) == report.select("storelocation", "TransactionDateonly").distinct().count()
+
+
+def test_read_jdbc_passes_the_split_and_lower_cases_names(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from tillflow.sources.jdbc import read_jdbc
+
+    calls = []
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None,
+                  predicates=None, properties=None):
+        # Stands in for a database: records the call, returns a made-up row.
+        calls.append(dict(url=url, table=table, column=column, lower=lowerBound, upper=upperBound,
+                          parts=numPartitions, predicates=predicates))
+        return spark.createDataFrame([("c1", 2)], "CustomerID string, Quantity int")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    props = {"user": "reader"}
+    ranged = read_jdbc(spark, "jdbc:test", "transactions", props, column="quantity", lower=1, upper=11, ranges=4)
+    by_predicates = read_jdbc(spark, "jdbc:test", "transactions", props, predicates=range_predicates("quantity", 1, 11, 3))
+    assert ranged.columns == ["customerid", "quantity"] == by_predicates.columns
+    assert calls[0]["column"] == "quantity" and calls[0]["parts"] == 4
+    assert calls[1]["predicates"][-1] == "quantity IS NULL" and len(calls[1]["predicates"]) == 4
