@@ -136,3 +136,26 @@ def test_rebuild_touched_dates_equals_full_build(spark, sf001):
         for d, mtime in before.items():
             if d not in touched_dirs:
                 assert os.path.getmtime(os.path.join(path, d)) == mtime
+
+
+def test_staging_load_appends(spark, sf001):
+    from tillflow.sources.staging_load import STAGING_TABLE, load_csv_staging
+
+    drops = spark.read.parquet(f"{sf001}/csv_drops.parquet")
+    database = workspace.fresh_database(spark, "test_staging")
+    once = load_csv_staging(drops, database).count()
+    assert once == csv_records.staging_rows(drops).count()
+    table = load_csv_staging(drops, database)
+    assert table.count() == 2 * once
+    assert table.schema == S.STAGING_SCHEMA
+    assert spark.table(f"{database}.{STAGING_TABLE}").filter(F.col(S.STORE).contains("\n")).count() == 0
+
+
+def test_raw_import_modes(spark, staging):
+    database = workspace.fresh_database(spark, "test_raw")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    first = warehouse.import_raw(staging, database)
+    assert first.columns == S.STAGING_COLUMNS and first.count() == staging.count()
+    with pytest.raises(warehouse.TargetsExistError):
+        warehouse.import_raw(staging, database)
+    assert warehouse.import_raw(staging.limit(5), database, mode="overwrite").count() == 5
