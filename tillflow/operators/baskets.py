@@ -8,6 +8,8 @@ sets are small (a basket holds at most the number of distinct product ids).
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,15 +78,15 @@ def product_association_rules(
         itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=min_confidence * (1 - 1e-9)
     ).fit(baskets)
     rules = model.associationRules
+    # Counts behind the rates, and the thresholds as exact fractions, so the
+    # comparisons are made on integers.
     both = F.round(F.col("support") * F.lit(total)).cast("bigint")
-    antecedent_count = F.round(both / F.col("confidence")).cast("bigint")
-    exact = (both * F.lit(int(round(1 / min_support))) >= F.lit(total)) if (1 / min_support).is_integer() else (
-        both >= F.lit(min_support * total)
-    )
-    exact_conf = (both * F.lit(int(round(1 / min_confidence))) >= antecedent_count) if (1 / min_confidence).is_integer() else (
-        F.col("confidence") >= F.lit(min_confidence)
-    )
-    return rules.filter(exact & exact_conf).select(
+    antecedent = F.round(both / F.col("confidence")).cast("bigint")
+    support_at_least = Fraction(str(min_support))
+    confidence_at_least = Fraction(str(min_confidence))
+    supported = both * support_at_least.denominator >= F.lit(support_at_least.numerator * total)
+    confident = both * confidence_at_least.denominator >= antecedent * confidence_at_least.numerator
+    return rules.filter(supported & confident).select(
         F.array_sort("antecedent").alias("antecedent"),
         F.element_at("consequent", 1).alias("consequent"),
         F.col("support").cast("double"),
