@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def duplicate_key_groups(complete: DataFrame) -> DataFrame:
 def total_amount_mismatches(clean: DataFrame) -> DataFrame:
     """Clean rows whose total differs from price x quantity x (100 - discount)
     / 100, computed exactly and rounded half up to cents."""
-    exact = F.col(S.PRICE) * F.col(S.QUANTITY) * (F.lit(100) - F.col(S.DISCOUNT)) * F.lit(0.01).cast("decimal(2,2)")
+    exact = F.col(S.PRICE) * F.col(S.QUANTITY) * (F.lit(100) - F.col(S.DISCOUNT)) * F.lit(Decimal("0.01"))
     expected = F.round(exact, 2).cast(S.SUM_MONEY)
     return (
         clean.withColumn("expected_total", expected)
