@@ -1,6 +1,7 @@
 """Warehouse build modes, restart after a stop, keyed star and exports."""
 
 import collections
+import datetime
 import os
 
 import pytest
@@ -159,3 +160,25 @@ def test_raw_import_modes(spark, staging):
     with pytest.raises(warehouse.TargetsExistError):
         warehouse.import_raw(staging, database)
     assert warehouse.import_raw(staging.limit(5), database, mode="overwrite").count() == 5
+
+
+def test_header_only_input_builds_empty_tables(spark):
+    # A made-up landed file holding only its header.
+    drops = spark.createDataFrame(
+        [(1, "empty.csv", datetime.datetime(2024, 1, 1), S.CSV_HEADER + "\n")],
+        "file_id bigint, file_name string, landed_at timestamp, body string",
+    )
+    staging = csv_records.staging_rows(drops)
+    database = workspace.fresh_database(spark, "test_empty")
+    assert all(n == 0 for n in counts(warehouse.build_warehouse(staging, database)).values())
+    expected = {
+        "transactions_raw": S.STAGING_COLUMNS,
+        "transactions_done": S.CLEAN_COLUMNS,
+        "fact_retail": S.FACT_COLUMNS,
+        "dim_customer": S.DIM_CUSTOMER_COLUMNS,
+        "dim_product": S.DIM_PRODUCT_COLUMNS,
+        "dim_date": S.DIM_DATE_COLUMNS,
+    }
+    for table, columns in expected.items():
+        assert spark.table(f"{database}.{table}").columns == columns
+    assert dict(spark.table(f"{database}.transactions_done").dtypes)[S.DATE] == "date"
