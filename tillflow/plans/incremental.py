@@ -71,6 +71,7 @@ def merge_new_transactions(drops: DataFrame, table_path: str, log_path: str) ->
     between the two writes inserts nothing the second time, because its rows
     are then already present. Returns the table read back."""
     spark = drops.sparkSession
+    # One entry per landing day: bounded by the calendar, not by the data.
     days = [r[0] for r in drops.select(landing_day(F.col("landed_at")).alias("d")).distinct().orderBy("d").collect()]
     log = _read_or_none(spark, log_path)
     done = set() if log is None else {r[0] for r in log.select("batch_date").collect()}
