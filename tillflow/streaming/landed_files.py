@@ -152,7 +152,7 @@ class LandedFileStream:
         out = rows.select(*S.CLEAN_COLUMNS, TRANSACTION_TIME).withColumn(BATCH, F.lit(batch_id))
         _overwrite(out, self.path("clean"), [S.DATE, BATCH])
         written = _read(spark, self.path("clean"))
-        # The batch's sale dates: at most a few calendar days (older ones are late).
+        # The batch's sale dates: bounded by calendar days, not by the data volume.
         return [r[0] for r in written.filter(F.col(BATCH) == batch_id).select(S.DATE).distinct().collect()]
 
     def _write_progress(self, spark: SparkSession, batch_id: int, last_landing) -> None:
