@@ -93,8 +93,9 @@ def test_churn_model_beats_chance_on_held_out_period(clean):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     latest = clean.agg(F.max(S.DATE)).first()[0]
-    train = models.churn_training_set(clean, latest - datetime.timedelta(days=360))
-    held_out = models.churn_training_set(clean, latest - datetime.timedelta(days=180))
+    days = models.customer_days(clean)
+    train = models.churn_training_set(days, latest - datetime.timedelta(days=360))
+    held_out = models.churn_training_set(days, latest - datetime.timedelta(days=180))
     model = models.churn_model(train)
     scored = model.transform(models._log_features(held_out, models.CHURN_FEATURES))
     auc = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="rawPrediction").evaluate(scored)
