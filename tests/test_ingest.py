@@ -95,7 +95,7 @@ def test_read_landed_files(spark, sf001):
     assert csv_records.read_csv_records(landed).count() == csv_records.read_csv_records(drops).count()
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(
     lower=st.integers(-50, 50),
     width=st.integers(0, 100),

@@ -19,7 +19,7 @@ FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\r\n\\N1é')), max_size=8)
 RECORD = st.lists(FIELD, min_size=1, max_size=12)
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(records=st.lists(RECORD, max_size=6), crlf=st.booleans(), bom=st.booleans())
 def test_csv_split_matches_writer(spark, records, crlf, bom):
     out = io.StringIO()
@@ -69,7 +69,7 @@ TIME_TEXT = st.builds(
 ) | st.text(alphabet=st.sampled_from(list("0123456789/: APM-")), max_size=18)
 
 
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=30, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=st.lists(TIME_TEXT, min_size=1, max_size=40))
 def test_parse_minute_matches_reference(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -103,7 +103,7 @@ def reference_int(text):
     return int(value) if value is not None and -(2**31) <= value < 2**31 else None
 
 
-@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=st.lists(NUMBER_TEXT, min_size=1, max_size=40))
 def test_number_typing_matches_reference(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
