@@ -153,3 +153,23 @@ def test_round_trip_through_csv_text(spark, odd):
     got = collections.Counter(tuple(r) for r in csv_records.staging_rows(drops).collect())
     want = collections.Counter(tuple(r) for r in cleaning.flatten_store_newlines(staging).collect())
     assert got == want
+
+
+def test_pathological_records_do_not_exhaust_the_stack(spark):
+    # Made-up junk records: a field of 20,000 doubled quotes, a record of
+    # 20,000 fields, and a field of 20,000 lone carriage returns.
+    quoted = '"' + 'a""' * 20000 + '"'
+    body = (
+        HEADER + "\n"
+        + "c1,A,1,5,8/5/2023 9:00,Cash," + quoted + ",Books,0,5\n"
+        + "c2" + "," * 20000 + "\n"
+        + "c3," + "x\r" * 20000 + "\n"
+    )
+    drops = spark.createDataFrame(
+        [(1, "junk.csv", datetime.datetime(2024, 1, 1), body)],
+        "file_id bigint, file_name string, landed_at timestamp, body string",
+    )
+    rows = {r.customerid: r for r in csv_records.read_csv_records(drops).collect()}
+    assert rows["c1"].storelocation == 'a"' * 20000
+    problems = {r.record_no: (r.field_count, r.problem) for r in csv_records.malformed_records(drops).collect()}
+    assert problems == {2: (20001, "too_many_fields"), 3: (2, "too_few_fields")}

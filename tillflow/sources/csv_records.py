@@ -14,9 +14,9 @@ record to cut fields, so parsing runs in Spark tasks next to the data with no
 Python worker. Every file is parsed by the task that holds its row, and
 files are independent, so parallelism grows with the number of files.
 
-The patterns avoid alternation inside repetition (an "unrolled loop"), which
-keeps the regular-expression engine's recursion proportional to the number
-of doubled quotes rather than to the length of a field.
+The patterns use possessive repetition only, which Java's regular-expression
+engine runs iteratively, so no field or record is too long or too odd to
+split.
 """
 
 from __future__ import annotations
@@ -33,19 +33,23 @@ BYTE_ORDER_MARK = "﻿"
 # A field as seen while cutting records: quoted (optionally closed, then any
 # characters up to the next comma or line end) or unquoted (no comma, no line
 # end; a carriage return not followed by a line feed is an ordinary character).
-_PLAIN_RUN = r"[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*"
-_QUOTED_RUN = r'"[^"]*(?:""[^"]*)*'
+# Repetitions are possessive: nothing after them ever needs them to give back
+# characters, and Java runs possessive loops without recursing per
+# iteration, so a field of thousands of doubled quotes cannot exhaust a
+# task's stack.
+_PLAIN_RUN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_QUOTED_RUN = r'"(?:[^"]++|"")*+'
 _RECORD_FIELD = rf"(?:{_QUOTED_RUN}(?:\"{_PLAIN_RUN})?|{_PLAIN_RUN})"
 # A record: fields separated by commas, ended by LF, CRLF or the end of the text.
-RECORD_PATTERN = rf"({_RECORD_FIELD}(?:,{_RECORD_FIELD})*)(?:\r?\n|\z)"
+RECORD_PATTERN = rf"({_RECORD_FIELD}(?:,{_RECORD_FIELD})*+)(?:\r?\n|\z)"
 # A field inside one record's text, with the comma before it: quoted fields
 # may hold line breaks. Records are matched with a comma put in front, so
 # every match is non-empty and none is skipped after an empty first field.
-FIELD_PATTERN = rf',({_QUOTED_RUN}(?:"[^,]*)?|[^,]*)'
+FIELD_PATTERN = rf',({_QUOTED_RUN}(?:"[^,]*+)?|[^,]*+)'
 # A quoted field without its closing quote.
 UNCLOSED_PATTERN = rf"^{_QUOTED_RUN}$"
 # Parts of a quoted field: the content between the quotes and what follows.
-_QUOTED_PARTS = r'(?s)^"([^"]*(?:""[^"]*)*)"?(.*)$'
+_QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 # Text that stands for null in landed files.
 NULL_MARKERS = ["\\N", "NULL"]
