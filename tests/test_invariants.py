@@ -88,3 +88,32 @@ def test_write_modes_round_trip(spark):
     assert spark.table(f"{database}.copy").count() == 1
     with pytest.raises(ValueError):
         catalog.write_table(df, name, mode="upsert")
+
+
+def test_replicate_spreads_a_hot_row(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up counted rows: one row with 95 copies, one with 3.
+    counted = spark.createDataFrame([("hot", 95), ("cold", 3)], "v string, n long")
+    out = cleaning.replicate(counted, "n", chunk=10)
+    assert collections.Counter(r.v for r in out.collect()) == {"hot": 95, "cold": 3}
+    # Adaptive execution would merge these tiny partitions; without it the
+    # hash spread of the hot row's chunks is visible.
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = out.filter(F.col("v") == "hot").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert tasks > 1
+
+
+def test_quarantine_with_a_row_repeated_many_times(spark):
+    # Made-up staging rows: one complete row repeated 5,000 times, and a
+    # second spelling of its minute, which loses to it.
+    row = ("c1", "A", 1, Decimal("5.00"), "8/5/2023 9:00", "Cash", "S", "Books", Decimal("0.00"), Decimal("5.00"))
+    other = ("c1", "A", 2, Decimal("5.00"), "08/05/2023 09:00", "Cash", "S", "Books", Decimal("0.00"), Decimal("10.00"))
+    staging = spark.createDataFrame([row] * 5000 + [other], S.STAGING_SCHEMA)
+    rejected = collections.Counter((r.quantity, r.reason) for r in cleaning.rejected_rows(staging).collect())
+    assert rejected == {(1, "duplicate"): 4999, (2, "duplicate"): 1}
+    assert cleaning.clean_transactions(staging).count() == 1

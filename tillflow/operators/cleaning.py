@@ -170,8 +170,10 @@ def rejected_rows(staging: DataFrame) -> DataFrame:
     distinct rows by a first-row window (which Spark limits map-side, so a
     key with many distinct rows shrinks too); joining the survivors back on
     whole rows, which are never skewed, leaves each row's copies minus its
-    surviving one. The counted rows feed both branches through one reused
-    exchange, so the staging table is scanned twice in all. The raw text
+    surviving one, expanded by :func:`replicate` so that no task expands
+    more than a chunk of one row's copies. The counted rows feed both
+    branches through one reused exchange, so the staging table is scanned
+    twice in all. The raw text
     breaks ties between rows equal in everything but how the minute was
     written, so the reported duplicate is determined."""
     rows = _with_early_reason(staging)
@@ -190,18 +192,29 @@ def rejected_rows(staging: DataFrame) -> DataFrame:
     # Null-safe equality adds no inferred not-null filters to one branch only,
     # which would keep the two branches from sharing their exchange.
     same_row = [F.col(f"c.{c}").eqNullSafe(F.col(f"s.{c}")) for c in whole]
-    duplicates = (
+    counted = (
         copies.alias("c")
         .join(survivors.alias("s"), same_row, "left")
         .withColumn("__extra", extra)
         .filter(F.col("__extra") > 0)
-        .select(
-            *[F.col(f"c.{c}").alias(c) for c in S.STAGING_COLUMNS],
-            F.explode(F.sequence(F.lit(1), F.col("__extra").cast("int"))).alias("__copy"),
-        )
-        .drop("__copy")
+        .select(*[F.col(f"c.{c}").alias(c) for c in S.STAGING_COLUMNS], "__extra")
     )
-    return failed.unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
+    return failed.unionByName(replicate(counted, "__extra").withColumn("reason", F.lit("duplicate")))
+
+
+def replicate(counted: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
+    """Each row of ``counted`` repeated ``count`` times, without the count column.
+
+    A row repeated on a large share of the data must not be expanded by one
+    task: its copies are cut into chunks of at most ``chunk``, the chunks are
+    spread over tasks by a hash of row and chunk number, and each task then
+    expands its own chunks."""
+    columns = [c for c in counted.columns if c != count]
+    last_chunk = F.floor((F.col(count) - 1) / F.lit(chunk)).cast("long")
+    chunks = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("__chunk"))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in columns], F.col("__chunk")))
+    size = F.least(F.lit(chunk).cast("long"), F.col(count) - F.col("__chunk") * F.lit(chunk))
+    return spread.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("__copy")).drop("__copy")
 
 
 def stage_counts(staging: DataFrame) -> DataFrame:
