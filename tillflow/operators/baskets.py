@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schema as S
 from tillflow.operators.cleaning import STAGED_ROWS_SQL
+from tillflow.plans.workspace import materialize
 
 
 def basket_sets(clean: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def product_association_rules(
     the boundary are neither lost nor added by floating-point rounding."""
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = basket_sets(clean).select("items")
+    # Counted, then mined in several passes: the baskets are written once.
+    baskets = materialize(basket_sets(clean).select("items"), "baskets")
     total = baskets.count()
     if total == 0:
         schema = "antecedent array<string>, consequent string, support double, confidence double, lift double"
