@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schema as S
 from tillflow.functions.timeparse import parse_minute
+from tillflow.plans.workspace import materialize
 from tillflow.sources import csv_records as C
 
 
@@ -112,7 +113,8 @@ def store_daily_reconciliation(drops: DataFrame) -> DataFrame:
     joined, so the join never sees more than one row per key on either side."""
     from tillflow.operators import cleaning
 
-    typed = C.staging_rows(drops)
+    # Both sides start from the typed records: the files are parsed once.
+    typed = materialize(C.staging_rows(drops), "reconciliation-records")
     date = F.to_date(parse_minute(F.col(S.TIME))).alias(S.DATE)
     landed = typed.groupBy(S.STORE, date).agg(
         F.count(F.lit(1)).alias("landed_records"), F.sum(S.TOTAL).alias("landed_amount")

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import checks, cleaning, star
 from tillflow.plans import catalog
+from tillflow.plans.workspace import materialize
 
 RAW = "transactions_raw"
 CLEAN = "transactions_done"
@@ -114,6 +115,9 @@ def publish_keyed_star(clean: DataFrame, database: str, mode: str = "errorifexis
     the keyed fact table; return the keyed fact read back."""
     spark = clean.sparkSession
     catalog.ensure_database(spark, database)
+    # Three tables come from the same clean rows: they are written once and
+    # read three times, so cleaning runs once.
+    clean = materialize(clean, "keyed-star-rows")
     catalog.write_table(star.keyed_customer_dim(clean), f"{database}.dim_customer_keyed", mode)
     catalog.write_table(star.keyed_product_dim(clean), f"{database}.dim_product_keyed", mode)
     catalog.write_table(star.keyed_fact(clean), f"{database}.fact_retail_keyed", mode)
