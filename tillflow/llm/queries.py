@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontaminate, exact_dedup, packing, sharding, token_files
+from tillflow.llm import decontaminate, exact_dedup, language, maxent_lm, packing, sharding, token_files, toxicity
+from tillflow.llm.common import fold
 from tillflow.plans.workspace import fresh_path
 from tillflow.sources.tables import read_table
 
@@ -19,6 +20,14 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.token_checksums(token_files.read_token_files(spark, path))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity; a fifth of the documents is held out from fitting."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"), training=fold(5) != 0)
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread all documents over 24 shards of near equal bytes, equal texts together."""
     shards = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=24)
@@ -41,6 +50,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model; a tenth of the documents is held out from training."""
+    scored = maxent_lm.train_and_score(read_table(spark, data_dir, "documents"), training=fold(10) != 0)
+    held_out = (fold(10) == 0).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a third of the documents is held out from fitting."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.fit_languages(docs, training=fold(3) != 1)
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, for every document."""
     copies = exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
