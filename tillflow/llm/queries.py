@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontaminate, exact_dedup, language, maxent_lm, packing, sharding, token_files, toxicity
+from tillflow.llm import decontaminate, exact_dedup, language, maxent_lm, near_dedup, packing, sharding, token_files, toxicity
 from tillflow.llm.common import fold
 from tillflow.plans.workspace import fresh_path
 from tillflow.sources.tables import read_table
@@ -71,6 +71,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document, and which document of it stays."""
+    found = near_dedup.find_near_copies(read_table(spark, data_dir, "documents"), similarity_percent=85)
+    component = F.col("stays.doc_id")
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into token sequences of at most 4096 ids."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), capacity=4096).select(
