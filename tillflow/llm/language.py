@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,24 +103,43 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs``, all columns as they were, in ``row``, with ``lang_pred`` and
-    its ``lang_score`` from 0 to 1.
+    """``doc_id`` with the predicted language ``lang_pred`` and its
+    ``lang_score`` from 0 to 1, for every document.
 
     Null texts and those without a letter are ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[dict]) -> Iterator[dict]:
-        model = shared.value
         for batch in batches:
-            languages, scores = [], []
-            for at in range(0, len(batch["text"]), 256):
-                texts = batch["text"][at : at + 256]
-                known = np.array([bool(model.languages and _LETTER.search(t)) for t in texts])
-                found = model.scores(np.array([present_ngrams(t) for t in texts])) if known.any() else np.zeros((len(texts), 1))
-                best = found.argmax(1)
-                languages += [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
-                scores += np.where(known, found[np.arange(len(texts)), best], 0.0).tolist()
-            yield batch | {"lang_pred": languages, "lang_score": scores}
-
-    return map_batches(ids_and_text(docs), score, "doc_id long, text string, lang_pred string, lang_score double")
+            languages, scores = predict(shared.value, batch["text"])
+            yield {"doc_id": batch["doc_id"], "lang_pred": languages, "lang_score": scores}
+
+    return map_batches(ids_and_text(docs), score, "doc_id long, lang_pred string, lang_score double")
+
+
+def predict(model: LanguageModel, texts: list[str | None], rows: int = 256) -> tuple[list[str], list[float]]:
+    """The language and score of each text, ``rows`` texts to a matrix product."""
+    languages, scores = [], []
+    for at in range(0, len(texts), rows):
+        own = [text or "" for text in texts[at : at + rows]]
+        known = np.array([bool(model.languages and _LETTER.search(text)) for text in own])
+        found = model.scores(np.array([present_ngrams(text) for text in own])) if known.any() else np.zeros((len(own), 1))
+        best = found.argmax(1)
+        languages += [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
+        scores += np.where(known, found[np.arange(len(own)), best], 0.0).tolist()
+    return languages, scores
+
+
+def keep_languages(docs: DataFrame, model: LanguageModel, accepted: list[str] | None = None) -> DataFrame:
+    """``docs``, all columns as they were, without documents in no language:
+    null texts, those without a letter, and those not in ``accepted`` if given."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    accepted = set(model.languages if accepted is None else accepted)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages, _ = predict(shared.value, batch.column("text").to_pylist())
+            yield batch.filter(pa.array([language in accepted for language in languages], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

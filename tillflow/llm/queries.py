@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontaminate, exact_dedup, language, maxent_lm, near_dedup, packing, sharding, token_files, toxicity
+from tillflow.llm import decontaminate, exact_dedup, language, maxent_lm, near_dedup, packing, repeats, sharding, token_files, toxicity
 from tillflow.llm.common import fold
 from tillflow.plans.workspace import fresh_path
 from tillflow.sources.tables import read_table
@@ -50,6 +50,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier ones, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model; a tenth of the documents is held out from training."""
     scored = maxent_lm.train_and_score(read_table(spark, data_dir, "documents"), training=fold(10) != 0)
