@@ -11,11 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.common import ids_and_text, map_batches
+from tillflow.llm.words import chunks, hash_words
 
 WINDOW = 10
 #: Item words in one automaton (some 300 bytes each); larger benchmarks are searched in blocks.
@@ -28,29 +30,25 @@ _WORD_BYTES = bytes(
 )
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_WORD_BYTES).split()
-
-
 class WindowAutomaton:
-    """A suffix automaton over the words of several items, which reports the
-    windows that end at each word of a document.
+    """A suffix automaton over the words of several items (each word as its
+    hash), which reports the windows that end at each word of a document.
 
     A window is ``window`` consecutive words of an item, or the whole of an
     item that has fewer.
     """
 
-    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, list[int]]], window: int = WINDOW):
         self.window = window
         self.shortest = min((min(len(w), window) for _, w in items if w), default=window)
-        self.codes: dict[bytes, int] = {}
+        self.vocabulary = np.unique(np.array([w for _, words in items for w in words], np.uint64))
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         ends = []
         for item, words in items:
             last = 0
             for n, word in enumerate(words, 1):
-                last = self._extend(last, self.codes.setdefault(word, len(self.codes)))
+                last = self._extend(last, word)
                 if n >= window or n == len(words):
                     ends.append((last, min(n, window), item))
         # Hang each window on the state that holds it; longer matches inherit it by their links.
@@ -104,38 +102,46 @@ class WindowAutomaton:
             self.reported[state] = known
         return known
 
-    def search(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set]:
-        """Spans of leaked words [first, end), in order and apart, and the items found."""
-        codes = list(map(self.codes.get, words))
-        spans: list[list[int]] = []
-        items: set = set()
+    def search(self, texts: list[str]) -> Iterator[tuple[int, list[tuple[int, int]], set]]:
+        """Per text its number of words, the spans of leaked words [first, end)
+        and the items found. Only runs of item words that are long enough to
+        hold a window go through the automaton."""
+        words = hash_words(texts, _WORD_BYTES)
+        at = np.minimum(np.searchsorted(self.vocabulary, words.hashes), max(len(self.vocabulary) - 1, 0))
+        known = self.vocabulary[at] == words.hashes if len(self.vocabulary) else np.zeros(len(at), bool)
+        begins = np.zeros(len(known) + 1, bool)
+        begins[words.first] = True
+        starts = np.flatnonzero(known & (begins[:-1] | ~np.append(False, known[:-1])[: len(known)]))
+        ends = np.flatnonzero(known & (begins[1:] | ~np.append(known[1:], False)[: len(known)])) + 1
+        long = ends - starts >= self.shortest
+        starts, ends = starts[long], ends[long]
+        for i, (first, end) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
+            spans, items = [], set()
+            for run in range(*np.searchsorted(starts, [first, end])):
+                self._walk(words.hashes[starts[run] : ends[run]].tolist(), int(starts[run]) - first, spans, items)
+            yield end - first, _joined(spans), items
+
+    def _walk(self, run: list[int], offset: int, spans: list[tuple[int, int]], items: set) -> None:
+        """Follow the longest match through a run of words, and note the windows that end in it."""
         following, link, length = self.next, self.link, self.length
         state = matched = 0
-        for at, code in enumerate(codes):
-            if code is None:
-                state = matched = 0
-                continue
+        for end, code in enumerate(run, offset + 1):
             while state and code not in following[state]:
                 state = link[state]
                 matched = length[state]
             state = following[state].get(code, 0)
             matched = matched + 1 if state else 0
-            if matched < self.shortest:
-                continue
-            for size, found in self._windows_at(state):
-                if size <= matched:
-                    items |= found
-                    if spans and at + 1 - size <= spans[-1][1]:
-                        spans[-1] = [min(spans[-1][0], at + 1 - size), at + 1]
-                    else:
-                        spans.append([at + 1 - size, at + 1])
-        return _joined(spans), items
-
-
-def _joined(spans: list) -> list[tuple[int, int]]:
+            if matched >= self.shortest:
+                for size, found in self._windows_at(state):
+                    if size <= matched:
+                        items |= found
+                        spans.append((end - size, end))
+
+
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, with those that touch or overlap made one."""
     out: list[tuple[int, int]] = []
-    for first, end in sorted(map(tuple, spans)):
+    for first, end in sorted(spans):
         if out and first <= out[-1][1]:
             out[-1] = (out[-1][0], max(end, out[-1][1]))
         else:
@@ -147,7 +153,7 @@ def _automata(benchmark: DataFrame, window: int, block_words: int) -> Iterator[W
     """The automata of the benchmark's items, in blocks of bounded size."""
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").toLocalIterator():
-        if words := words_of(row.text):
+        if words := hash_words([row.text or ""], _WORD_BYTES).hashes.tolist():
             if block and size + len(words) > block_words:
                 yield WindowAutomaton(block, window)
                 block, size = [], 0
@@ -175,10 +181,9 @@ def _searcher(shared):
     def search(batches: Iterator[dict]) -> Iterator[dict]:
         automaton = shared.value
         for batch in batches:
-            for row, text in enumerate(batch["text"]):
-                words = words_of(text)
-                spans, items = automaton.search(words)
-                batch["n_words"][row] = len(words)
+            found = (result for part in chunks(batch["text"]) for result in automaton.search(batch["text"][part]))
+            for row, (n_words, spans, items) in enumerate(found):
+                batch["n_words"][row] = n_words
                 if spans:
                     earlier = [(s["first"], s["end"]) for s in batch["spans"][row]]
                     batch["spans"][row] = [{"first": a, "end": b} for a, b in _joined(earlier + spans)]
@@ -209,28 +214,26 @@ def remove_leaks(
 def _cutter(shared, max_coverage: float):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_cut_text(shared.value, text, max_coverage) for text in batch.column("text").to_pylist()]
-            keep = pa.array([not dropped for _, dropped in texts], pa.bool_())
+            texts = batch.column("text").to_pylist()
+            found = [result for part in chunks(texts) for result in shared.value.search([t or "" for t in texts[part]])]
+            keep = [sum(end - first for first, end in spans) <= max_coverage * n_words for n_words, spans, _ in found]
+            for row, (_, spans, _) in enumerate(found):
+                while spans and keep[row]:  # joining what is left may bring the halves of a passage together
+                    texts[row] = _without_words(texts[row], spans)
+                    [(_, spans, _)] = shared.value.search([texts[row]])
             at = batch.schema.get_field_index("text")
-            columns = [pa.array([t for t, _ in texts], f.type) if i == at else batch.column(i) for i, f in enumerate(batch.schema)]
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(keep)
+            columns = [pa.array(texts, f.type) if i == at else batch.column(i) for i, f in enumerate(batch.schema)]
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
 
     return cut
 
 
-def _cut_text(automaton: WindowAutomaton, text: str | None, max_coverage: float) -> tuple[str | None, bool]:
-    """The text without leaked spans, and whether to drop the document."""
-    words = words_of(text)
-    spans, _ = automaton.search(words)
-    if sum(end - first for first, end in spans) > max_coverage * len(words):
-        return text, True
-    while spans:  # joining what is left may bring the halves of a passage together
-        raw = text.encode()
-        places = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_WORD_BYTES))]
-        kept, at = [], 0
-        for first, end in spans:
-            kept.append(raw[at : places[first][0]])
-            at = places[end - 1][1]
-        text = b"".join([*kept, raw[at:]]).decode()
-        spans, _ = automaton.search(words_of(text))
-    return text, False
+def _without_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without the words in ``spans`` and what separates those of one span."""
+    raw = text.encode()
+    places = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_WORD_BYTES))]
+    kept, at = [], 0
+    for first, end in spans:
+        kept.append(raw[at : places[first][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, raw[at:]]).decode()

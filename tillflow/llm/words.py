@@ -12,6 +12,8 @@ from tillflow.llm.common import ASCII_LOWER
 #: Bytes of text hashed together: few enough to stay in a core's cache.
 CHUNK = 1 << 18
 
+#: Lower-cases A-Z and leaves white space alone to separate words.
+BY_SPACE = ASCII_LOWER
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.full(1 << 16, _MULTIPLIER, np.uint64))
@@ -32,11 +34,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def hash_words(texts: list[str]) -> Words:
-    """Hash the words (runs without ASCII white space, A-Z lower-cased) of ``texts``."""
+def hash_words(texts: list[str], table: bytes = BY_SPACE) -> Words:
+    """Hash the words of ``texts``: what ASCII white space separates once
+    ``table`` has translated each byte."""
     encoded = [t.encode() for t in texts]
     starts_of_texts = np.cumsum([0, *(len(t) + 1 for t in encoded)])
-    raw = np.frombuffer((b"\n".join(encoded) + b"\n").translate(ASCII_LOWER) if texts else b"", np.uint8)
+    raw = np.frombuffer((b"\n".join(encoded) + b"\n").translate(table) if texts else b"", np.uint8)
     inside = ~_SPACE[raw]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
@@ -51,13 +54,13 @@ def hash_words(texts: list[str]) -> Words:
     return Words(mix(np.add.reduceat(terms, at)), first, endings)
 
 
-def chunks(texts: list[str]) -> Iterator[slice]:
+def chunks(texts: list[str | None]) -> Iterator[slice]:
     """Slices of ``texts`` of about :data:`CHUNK` characters, or one longer text."""
     at = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > CHUNK:
+        if size and size + len(text or "") > CHUNK:
             yield slice(at, i)
             at, size = i, 0
-        size += len(text)
+        size += len(text or "")
     if texts:
         yield slice(at, len(texts))
