@@ -2,6 +2,7 @@
 restarts that must not lose or repeat anything."""
 
 import collections
+import datetime
 import os
 import tempfile
 
@@ -95,3 +96,56 @@ def test_replayed_batch_changes_nothing(spark, drops_rows):
     # A stop after batch 2 wrote its output: Spark runs batch 2 again.
     stream.process_batch(ordered.filter(F.col("file_name") == names[2]), 2)
     assert (bag(stream.raw(spark)), bag(stream.clean(spark)), bag(stream.daily(spark))) == before
+
+
+RECORD = "{0},A,{2},10.00,{1},Cash,Main St,Books,0.00,{2}0.00\n"
+HEADER = "CustomerID,ProductID,Quantity,Price,TransactionDate,PaymentMethod,StoreLocation,ProductCategory,DiscountApplied(%),TotalAmount\n"
+
+
+def made_up_file(spark, name, landed_at, *records):
+    """A landed file of made-up records (customer, time, quantity)."""
+    body = HEADER + "".join(RECORD.format(*r) for r in records)
+    schema = "file_name string, landed_at timestamp, body string"
+    return spark.createDataFrame([(name, datetime.datetime.fromisoformat(landed_at), body)], schema)
+
+
+def quantities(stream, spark):
+    return sorted((r.customerid, r.quantity) for r in stream.clean(spark).collect())
+
+
+def test_header_only_first_file_does_not_stop_the_stream(spark):
+    stream = LandedFileStream(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tables")
+    stream.process_batch(made_up_file(spark, "a.csv", "2024-01-02T00:00:00+00:00"), 0)
+    assert quantities(stream, spark) == [] and stream.daily(spark).count() == stream.hourly(spark).count() == 0
+    stream.process_batch(made_up_file(spark, "b.csv", "2024-01-02T00:00:00+00:00", ("7", "1/1/2024 9:00", 3)), 1)
+    assert quantities(stream, spark) == [("7", 3)]
+
+
+def test_equal_landing_times_resolve_by_name_across_batches(spark):
+    stream = LandedFileStream(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tables")
+    for batch, (name, quantity) in enumerate([("b.csv", 2), ("a.csv", 1), ("c.csv", 3)]):
+        record = ("7", "1/1/2024 9:00", quantity)
+        stream.process_batch(made_up_file(spark, name, "2024-01-02T00:00:00+00:00", record), batch)
+    assert quantities(stream, spark) == [("7", 1)]
+    assert [(r.transactions, r.revenue) for r in stream.daily(spark).collect()] == [(1, 10)]
+
+
+def test_late_limit_is_exact(spark):
+    stream = LandedFileStream(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tables")
+    on_time = made_up_file(spark, "a.csv", "2024-01-08T09:00:00+00:00", ("7", "1/1/2024 9:00", 1))
+    late = made_up_file(spark, "b.csv", "2024-01-08T09:00:00.500000+00:00", ("8", "1/1/2024 9:00", 1))
+    stream.process_batch(on_time.unionByName(late), 0)
+    assert quantities(stream, spark) == [("7", 1)]
+
+
+def test_old_files_are_loaded(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = LandedFileStream(f"{root}/tables")
+    os.makedirs(f"{root}/landing")
+    for name, day in (("new.csv", 20), ("old.csv", 2)):  # the second lands with an older time after the first run
+        stamp = datetime.datetime(2024, 1, day, tzinfo=datetime.timezone.utc).timestamp()
+        with open(f"{root}/landing/{name}", "w", encoding="utf-8") as handle:
+            handle.write(HEADER + RECORD.format(name, f"1/{day - 1}/2024 9:00", 1))
+        os.utime(f"{root}/landing/{name}", (stamp, stamp))
+        stream.start(landed_files_stream(spark, f"{root}/landing"), f"{root}/checkpoint").awaitTermination()
+    assert quantities(stream, spark) == [("new.csv", 1), ("old.csv", 1)]

@@ -182,3 +182,18 @@ def test_header_only_input_builds_empty_tables(spark):
     for table, columns in expected.items():
         assert spark.table(f"{database}.{table}").columns == columns
     assert dict(spark.table(f"{database}.transactions_done").dtypes)[S.DATE] == "date"
+
+
+def test_build_replaces_what_a_killed_write_left(spark, sf0001):
+    """A killed write leaves files in a table's folder without a catalog entry."""
+    staging = read_staging(spark, sf0001)
+    database = workspace.fresh_database(spark, "killed")
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/{warehouse.CLEAN}"
+    staging.limit(5).write.parquet(folder)
+    with pytest.raises(warehouse.TargetsExistError):
+        warehouse.build_warehouse(staging, database)
+    assert not spark.catalog.tableExists(f"{database}.{warehouse.RAW}")
+    counts = bag(warehouse.build_warehouse(staging, database, mode="overwrite"))
+    whole = warehouse.build_warehouse(staging, workspace.fresh_database(spark, "whole"))
+    assert counts == bag(whole)
+    assert spark.table(f"{database}.{warehouse.CLEAN}").columns == S.CLEAN_COLUMNS

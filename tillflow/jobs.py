@@ -36,9 +36,9 @@ from tillflow.sources.tables import (
     read_csv_drops,
     read_landed_raw,
     read_staging,
-    read_staging_in_ranges,
     undo_import_spelling,
 )
+from tillflow.streaming.landed_files import LandedFileStream, land_table, landed_table_stream
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,15 +368,17 @@ def clean_landed_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_staging_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the staging table, read in parallel ranges, into a raw table."""
-    staging = read_staging_in_ranges(spark, data_dir)
+    """Copy the staging table into a raw table, in parallel."""
     database = workspace.fresh_database(spark, "raw")
-    return warehouse.import_raw(staging, database)
+    return warehouse.import_raw(read_staging(spark, data_dir), database)
 
 
 def read_jdbc_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table read as several ranges of quantity plus its nulls."""
-    return read_staging_in_ranges(spark, data_dir)
+    """The staging table read once in parallel ranges of its rows.
+
+    Spark splits a Parquet copy into ranges of its files; a table that is
+    still in the database is split by :func:`tillflow.sources.jdbc.read_jdbc`."""
+    return read_staging(spark, data_dir)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,3 +475,35 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with amount, quantity or discount flags unusual for their group."""
     return models.transaction_anomaly_flags(_clean(spark, data_dir))
+
+
+# Streams over the landed files
+
+
+def _streamed(spark: SparkSession, data_dir: str) -> LandedFileStream:
+    """Land the files on shared storage and stream them to the end."""
+    root = workspace.fresh_path(spark, "stream")
+    land_table(read_csv_drops(spark, data_dir), f"{root}/landing")
+    stream = LandedFileStream(f"{root}/tables")
+    stream.start(landed_table_stream(spark, f"{root}/landing"), f"{root}/checkpoint").awaitTermination()
+    return stream
+
+
+def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files streamed into the raw table, each exactly once."""
+    return _streamed(spark, data_dir).raw(spark)
+
+
+def stream_clean_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed clean rows: first arrivals, without late records."""
+    return _streamed(spark, data_dir).clean(spark)
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and revenue per day, kept current by the stream."""
+    return _streamed(spark, data_dir).daily(spark)
+
+
+def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and revenue per store and hour from the stream."""
+    return _streamed(spark, data_dir).hourly(spark)

@@ -122,8 +122,9 @@ def customer_attribute_conflicts(clean: DataFrame) -> DataFrame:
     """Each (customer, payment method, store) of customers seen with two or
     more such pairs, with its transactions and the customer's pair count."""
     pairs = clean.groupBy(S.CUSTOMER, S.PAYMENT, S.STORE).agg(F.count(F.lit(1)).alias("transactions"))
-    combos = F.count(F.lit(1)).over(Window.partitionBy(S.CUSTOMER))
-    return pairs.withColumn("combinations", combos).filter(F.col("combinations") >= 2)
+    # Counted map-side and joined back: a join splits a customer with very many pairs over tasks.
+    counts = pairs.groupBy(S.CUSTOMER).agg(F.count(F.lit(1)).alias("combinations")).filter("combinations >= 2")
+    return pairs.join(counts, S.CUSTOMER)
 
 
 def _most_used(clean: DataFrame, column: str, label: str) -> DataFrame:

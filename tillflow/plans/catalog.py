@@ -23,6 +23,18 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def leftover_location(spark: SparkSession, name: str) -> str | None:
+    """The default folder of table ``database.table`` when it holds files but
+    the catalog has no such table, as a write that was killed leaves it."""
+    database, table = name.split(".")
+    if table_exists(spark, name):
+        return None
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/{table}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return folder if files.exists(path) and len(files.listStatus(path)) else None
+
+
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     """Create the empty Parquet table ``name`` with ``schema`` if absent."""
     if not table_exists(spark, name):
@@ -33,9 +45,15 @@ def write_table(df: DataFrame, name: str, mode: str = "errorifexists", partition
     """Write ``df`` as the managed Parquet table ``name``.
 
     ``errorifexists`` (the default) fails when the table exists, ``overwrite``
-    replaces it and ``append`` adds rows."""
+    replaces it and ``append`` adds rows. ``overwrite`` also replaces what a
+    killed write left in the table's folder."""
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
+    if mode == "overwrite" and not partition_by and (folder := leftover_location(spark := df.sparkSession, name)):
+        # Spark refuses to create a table over files, so the folder becomes the table and is then overwritten.
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
+        df.write.insertInto(name, overwrite=True)
+        return
     writer = df.write.format("parquet").mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -47,8 +47,8 @@ def export_fact_by_month(fact: DataFrame, path: str) -> DataFrame:
     """Write fact rows to one folder per (year, month) under ``path`` and
     return them read back, with the partition columns."""
     write_partitioned(fact_with_month(fact), path, [S.YEAR, S.MONTH])
-    spark = fact.sparkSession
-    return spark.read.parquet(path).select(*S.FACT_COLUMNS, F.col(S.YEAR).cast("int"), F.col(S.MONTH).cast("int"))
+    schema = fact_with_month(fact).schema  # so that a table without rows reads as empty
+    return fact.sparkSession.read.schema(schema).parquet(path).select(*S.FACT_COLUMNS, F.col(S.YEAR).cast("int"), F.col(S.MONTH).cast("int"))
 
 
 # The exported rows in SQL (DuckDB dialect) over ``txn_staging``, used in tests.

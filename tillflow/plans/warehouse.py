@@ -56,7 +56,8 @@ def check_targets(spark: SparkSession, database: str, mode: str) -> None:
     if mode not in ("errorifexists", "overwrite"):
         raise ValueError(f"unknown mode {mode!r}")
     if mode == "errorifexists":
-        existing = [t for t in TARGETS if catalog.table_exists(spark, f"{database}.{t}")]
+        names = {t: f"{database}.{t}" for t in TARGETS}
+        existing = [t for t, n in names.items() if catalog.table_exists(spark, n) or catalog.leftover_location(spark, n)]
         if existing:
             raise TargetsExistError(f"tables already exist in {database}: {', '.join(existing)}")
 

@@ -58,13 +58,3 @@ def undo_import_spelling(landed: DataFrame) -> DataFrame:
             c = double_to_decimal(c, 5, 2)
         exprs.append(c.cast(field.dataType).alias(field.name))
     return landed.select(*exprs)
-
-
-def read_staging_in_ranges(spark: SparkSession, data_dir: str, ranges: int = 8) -> DataFrame:
-    """The staging table read as ``ranges`` ranges of ``quantity`` plus one
-    read of its nulls, each a separate pushed-down scan: every row exactly
-    once, whatever the split. The same predicates drive a parallel JDBC read
-    of a database copy (:func:`tillflow.sources.jdbc.read_jdbc`)."""
-    from tillflow.sources.jdbc import range_predicates, read_by_predicates
-
-    return read_by_predicates(lambda: read_staging(spark, data_dir), range_predicates(S.QUANTITY, 1, 11, ranges))

@@ -48,6 +48,25 @@ from tillflow.sources import csv_records
 BATCH = "batch_id"
 TRANSACTION_TIME = "transaction_time"
 FILE_ORDER = ["landed_at", "file_name", "record_no"]
+KEY = [S.CUSTOMER, S.PRODUCT, TRANSACTION_TIME]
+
+#: Files are taken however old they are; by default Spark skips those a week older than the newest.
+ANY_AGE = "36500d"
+LANDED_SCHEMA = "file_name string, landed_at timestamp, body string"
+
+_STAGING = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.STAGING_SCHEMA.fields)
+_MEASURES = "transactions bigint, revenue decimal(20,2)"
+#: The schema of each table, so that one without rows yet reads as empty.
+TABLES = {
+    "raw": f"{_STAGING}, file_name string, {BATCH} bigint",
+    "clean": (
+        f"{_STAGING}, landed_at timestamp, file_name string, record_no bigint, {S.YEAR} int, {S.MONTH} int, "
+        f"{S.DAY} int, {TRANSACTION_TIME} timestamp_ntz, {S.DATE} date, {BATCH} bigint"
+    ).replace(f"{S.TIME} string, ", ""),
+    "daily": f"{_MEASURES}, {S.DATE} date",
+    "hourly": f"{S.STORE} string, window_start timestamp_ntz, {_MEASURES}, {BATCH} bigint",
+    "progress": f"last_landing timestamp, {BATCH} bigint",
+}
 
 
 def landed_files_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,6 +77,7 @@ def landed_files_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -71,6 +91,19 @@ def landed_files_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
     )
 
 
+def land_table(files: DataFrame, path: str, parts: int = 4) -> None:
+    """Append landed files held as rows (file_name, landed_at, body) to the
+    shared folder ``path``, in landing order over ``parts`` Parquet files."""
+    ordered = files.select("file_name", "landed_at", "body").repartitionByRange(parts, "landed_at", "file_name")
+    ordered.write.mode("append").parquet(path)
+
+
+def landed_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the files that :func:`land_table` puts below ``path``, one Parquet file a batch."""
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", "1")
+    return reader.parquet(path)
+
+
 def _regex_quote(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() and c not in "/_" else c for c in text)
 
@@ -83,11 +116,11 @@ def hour_window_start(minute) -> F.Column:
     )
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """The first arrival of each customer, product and minute: the earliest
+    file in landing order (ties by name), then the lowest record number."""
+    first = Window.partitionBy(*KEY).orderBy(*FILE_ORDER)
+    return rows.withColumn("__arrival", F.row_number().over(first)).filter("__arrival = 1").drop("__arrival")
 
 
 def _overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -106,6 +139,15 @@ class LandedFileStream:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows of a table; none when nothing was written to it yet."""
+        try:
+            return spark.read.schema(TABLES[table]).parquet(self.path(table))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], TABLES[table])
+
     # -- one micro-batch -------------------------------------------------
 
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
@@ -137,23 +179,21 @@ class LandedFileStream:
             .withColumn(S.TIME, parse_minute(F.col(S.TIME)))
             .filter(cleaning.complete_condition(S.STAGING_COLUMNS))
         )
-        late_seconds = self.late_days * 86400
-        on_time = epoch_seconds_utc(F.col(S.TIME)) >= F.unix_seconds(F.col("landed_at")) - F.lit(late_seconds)
-        rows = rows.filter(on_time)
-        first = Window.partitionBy(S.CUSTOMER, S.PRODUCT, S.TIME).orderBy(*FILE_ORDER)
-        rows = rows.withColumn("__arrival", F.row_number().over(first)).filter(F.col("__arrival") == 1)
+        oldest_micros = F.unix_micros("landed_at") - F.lit(self.late_days * 86_400_000_000)
+        rows = rows.filter(epoch_seconds_utc(F.col(S.TIME)) * 1_000_000 >= oldest_micros)
         rows = cleaning.add_calendar_parts(rows).withColumnRenamed(S.TIME, TRANSACTION_TIME)
-        earlier = _read(spark, self.path("clean"))
-        if earlier is not None:
-            oldest = (first_landing - datetime.timedelta(days=self.late_days + 1)).date()
-            seen = earlier.filter((F.col(BATCH) < batch_id) & (F.col(S.DATE) >= F.lit(oldest)))
-            keys = [S.CUSTOMER, S.PRODUCT, TRANSACTION_TIME, S.DATE]
-            rows = rows.join(seen.select(*keys), keys, "left_anti")
-        out = rows.select(*S.CLEAN_COLUMNS, TRANSACTION_TIME).withColumn(BATCH, F.lit(batch_id))
-        _overwrite(out, self.path("clean"), [S.DATE, BATCH])
-        written = _read(spark, self.path("clean"))
+        rows = first_arrivals(rows).select(*S.CLEAN_COLUMNS, *FILE_ORDER, TRANSACTION_TIME)
+        oldest = (first_landing - datetime.timedelta(days=self.late_days + 1)).date()
+        seen = self._read(spark, "clean").filter((F.col(BATCH) < batch_id) & (F.col(S.DATE) >= F.lit(oldest)))
+        # A key seen before stays out, unless this batch has its earlier arrival
+        # (files with one landing time may be split over batches).
+        same = [F.col(f"new.{k}") == F.col(f"seen.{k}") for k in (*KEY, S.DATE)]
+        arrival = [F.struct(*(F.col(f"{side}.{c}") for c in FILE_ORDER)) for side in ("seen", "new")]
+        rows = rows.alias("new").join(seen.alias("seen"), [*same, arrival[0] <= arrival[1]], "left_anti")
+        _overwrite(rows.withColumn(BATCH, F.lit(batch_id)), self.path("clean"), [S.DATE, BATCH])
         # The batch's sale dates: bounded by calendar days, not by the data volume.
-        return [r[0] for r in written.filter(F.col(BATCH) == batch_id).select(S.DATE).distinct().collect()]
+        written = self._read(spark, "clean").filter(F.col(BATCH) == batch_id)
+        return [r[0] for r in written.select(S.DATE).distinct().collect()]
 
     def _write_progress(self, spark: SparkSession, batch_id: int, last_landing) -> None:
         progress = spark.createDataFrame([(batch_id, last_landing)], f"{BATCH} bigint, last_landing timestamp")
@@ -162,16 +202,16 @@ class LandedFileStream:
     def _write_daily(self, spark: SparkSession, batch_id: int, touched: list) -> None:
         if not touched:
             return
-        clean = spark.read.parquet(self.path("clean"))
+        clean = self._read(spark, "clean")
         mine = clean.filter((F.col(BATCH) <= batch_id) & F.col(S.DATE).isin(touched))
-        daily = mine.groupBy(S.DATE).agg(
+        daily = first_arrivals(mine).groupBy(S.DATE).agg(
             F.count(F.lit(1)).alias("transactions"), F.sum(S.TOTAL).cast(S.SUM_MONEY).alias("revenue")
         )
         _overwrite(daily, self.path("daily"), [S.DATE])
 
     def _closed_before(self, spark: SparkSession, batch_id: int):
         """Hour windows ending at or before this bound can no longer change."""
-        progress = spark.read.parquet(self.path("progress")).filter(F.col(BATCH) <= batch_id)
+        progress = self._read(spark, "progress").filter(F.col(BATCH) <= batch_id)
         last = progress.agg(F.max("last_landing")).first()[0]
         return None if last is None else last - datetime.timedelta(days=self.late_days)
 
@@ -185,14 +225,14 @@ class LandedFileStream:
         closed_now = end_seconds <= F.lit(int(bound.timestamp()))
         if previous is not None:
             closed_now = closed_now & (end_seconds > F.lit(int(previous.timestamp())))
-        clean = spark.read.parquet(self.path("clean")).filter(F.col(BATCH) <= batch_id)
+        clean = self._read(spark, "clean").filter(F.col(BATCH) <= batch_id)
         # Only dates of windows closing in this batch are read.
         newest = bound.date() + datetime.timedelta(days=1)
         clean = clean.filter(F.col(S.DATE) <= F.lit(newest))
         if previous is not None:
             clean = clean.filter(F.col(S.DATE) >= F.lit(previous.date() - datetime.timedelta(days=1)))
         windows = (
-            clean.filter(closed_now)
+            first_arrivals(clean.filter(closed_now))
             .groupBy(S.STORE, hour_start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("transactions"), F.sum(S.TOTAL).cast(S.SUM_MONEY).alias("revenue"))
             .withColumn(BATCH, F.lit(batch_id))
@@ -202,31 +242,24 @@ class LandedFileStream:
     # -- results ----------------------------------------------------------
 
     def raw(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("raw")).select(*S.STAGING_COLUMNS, "file_name")
+        return self._read(spark, "raw").select(*S.STAGING_COLUMNS, "file_name")
 
     def clean(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("clean")).select(*S.CLEAN_COLUMNS)
+        return first_arrivals(self._read(spark, "clean")).select(*S.CLEAN_COLUMNS)
 
     def daily(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("daily")).select(S.DATE, "transactions", "revenue")
+        return self._read(spark, "daily").select(S.DATE, "transactions", "revenue")
 
     def hourly(self, spark: SparkSession, include_open: bool = True) -> DataFrame:
-        """Emitted hour windows, plus (when ``include_open``) provisional
-        figures of windows that may still change."""
-        emitted = _read(spark, self.path("hourly"))
-        columns = [S.STORE, "window_start", "transactions", "revenue"]
-        emitted = emitted.select(*columns) if emitted is not None else None
+        """Sales per store and hour: of all windows as they stand, or of
+        those emitted because they can no longer change."""
         if not include_open:
-            return emitted
-        clean = spark.read.parquet(self.path("clean"))
-        hour_start = hour_window_start(F.col(TRANSACTION_TIME))
-        all_windows = clean.groupBy(S.STORE, hour_start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("transactions"), F.sum(S.TOTAL).cast(S.SUM_MONEY).alias("revenue")
+            return self._read(spark, "hourly").select(S.STORE, "window_start", "transactions", "revenue")
+        return (
+            first_arrivals(self._read(spark, "clean"))
+            .groupBy(S.STORE, hour_window_start(F.col(TRANSACTION_TIME)).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("transactions"), F.sum(S.TOTAL).cast(S.SUM_MONEY).alias("revenue"))
         )
-        if emitted is None:
-            return all_windows
-        open_windows = all_windows.join(emitted.select(S.STORE, "window_start"), [S.STORE, "window_start"], "left_anti")
-        return emitted.unionByName(open_windows)
 
     # -- running ------------------------------------------------------------
 
