@@ -36,6 +36,8 @@ class DedupState:
         partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
         session.conf.set("spark.sql.shuffle.partitions", partitions)
         session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+        # The stream ends with its input, and the checkpoint has the state: free the local copies at once.
+        session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
         stays = F.max(F.struct("doc_id", "locator")).alias("stays")
         stream = session.readStream.schema(ROWS).option("maxFileAge", "36500d").parquet(f"{self.path}/rows")
         groups = stream.groupBy(self.digest).agg(stays, F.count("*").alias("copies"))
