@@ -70,23 +70,26 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit on ``docs`` with a ``lang`` where ``training`` holds.
 
-    The fit uses at most ``texts_per_language`` texts of each language, chosen
-    by a hash of their id, and so does not grow with the corpus. Without any
-    labelled text the model knows no language.
+    The fit uses at most ``texts_per_language`` different texts of each
+    language, chosen by their hash, and so does not grow with the corpus; a
+    text with many copies counts once. Without any labelled text the model
+    knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     if training is not None:
         labelled = labelled.where(training)
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labelled.select("doc_id", "text", "lang").withColumn("rank", F.row_number().over(chosen))
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("text_hash"))
+    # Only hashes are ranked; the texts of the chosen ones are read afterwards.
+    by_hash = Window.partitionBy("lang").orderBy("text_hash")
+    ranked = labelled.select("lang", "text_hash").distinct().withColumn("rank", F.row_number().over(by_hash))
+    chosen = ranked.where(F.col("rank") <= texts_per_language).drop("rank")
+    sample = labelled.join(F.broadcast(chosen), ["lang", "text_hash"]).groupBy("lang", "text_hash").agg(F.min("text").alias("text"))
 
     def describe(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             yield {"lang": batch["lang"], "present": [np.packbits(present_ngrams(t)).tobytes() for t in batch["text"]]}
 
-    rows = map_batches(
-        sample.where(F.col("rank") <= texts_per_language).select("text", "lang"), describe, "lang string, present binary"
-    ).collect()
+    rows = map_batches(sample.select("text", "lang"), describe, "lang string, present binary").collect()
     rows.sort()
     languages = sorted({r.lang for r in rows})
     if not rows:
