@@ -114,7 +114,8 @@ def pack_pieces(
     pieces = materialize(pieces, "pieces")
     groups = max(1, -(-pieces.count() // pieces_per_group))
     bins = pieces.select(
-        F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("int").alias("part"),
+        # By row number, not by content: however often a row repeats, its copies spread over all groups.
+        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("int").alias("part"),
         F.col("length").alias("size"),
         *(F.array(name).alias(name) for name in _ITEM),
     )
