@@ -4,6 +4,7 @@ landing-folder reader, and JDBC range predicates."""
 import collections
 import csv
 import datetime
+import functools
 import hashlib
 import io
 import math
@@ -13,6 +14,7 @@ import tempfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from tillflow.operators import ingest
 from tillflow.sources import csv_records
@@ -138,6 +140,30 @@ def test_store_daily_reconciliation_adds_up(spark, sf001, odd):
         assert len(rows) == report.select("storelocation", "TransactionDateonly").distinct().count()
 
 
+def test_import_table_reads_every_row_once_in_even_ranges(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from tillflow.sources.jdbc import import_table
+
+    # Made-up sales: most have the same small amount, some have none.
+    amounts = [1] * 50 + list(range(2, 150)) + [10_000, None, None]
+    spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "Id int, Amount int").createOrReplaceTempView("till")
+    sizes = []
+
+    def fake_jdbc(self, url, table, predicates=None, properties=None):
+        # Stands in for a database: Spark answers the same SQL.
+        parts = [spark.sql(f"SELECT * FROM {table} WHERE {p}") for p in predicates or ["true"]]
+        sizes[:] = [part.count() for part in parts]
+        return functools.reduce(DataFrame.unionByName, parts)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    for rows_per_range in (20, 60, 1000):
+        rows = import_table(spark, "jdbc:test", "till", {}, "amount", rows_per_range).collect()
+        assert sorted(r.id for r in rows) == list(range(len(amounts)))
+        assert max(sizes) <= max(rows_per_range, 50) + 20
+    assert len(sizes) == 1
+
+
 def test_read_jdbc_passes_the_split_and_lower_cases_names(spark, monkeypatch):
     from pyspark.sql.readwriter import DataFrameReader
 

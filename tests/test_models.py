@@ -104,43 +104,68 @@ def test_churn_model_beats_chance_on_held_out_period(clean):
     assert all(0.0 <= r.churn_probability <= 1.0 for r in result)
 
 
-def test_forecast_matches_brute_force(clean):
-    got = models.daily_revenue_forecast(clean, horizon=28, weeks=8).toPandas()
-    pdf = clean.select(S.CATEGORY, S.DATE, S.TOTAL).toPandas()
-    last = pdf[S.DATE].max()
-    want = {}
-    for category, group in pdf.groupby(S.CATEGORY):
-        daily = group.groupby(S.DATE)[S.TOTAL].sum().astype(float)
-        days = pd.date_range(group[S.DATE].min(), last).date
-        daily = daily.reindex(days, fill_value=0.0)
-        recent = daily[[d > last - datetime.timedelta(days=56) for d in daily.index]]
-        for h in range(1, 29):
-            target = last + datetime.timedelta(days=h)
-            same = [v for d, v in recent.items() if d.weekday() == target.weekday()]
-            if same:
-                want[(category, target)] = sum(same) / len(same)
-    assert len(got) == len(want)
-    for r in got.itertuples():
-        assert r.forecast_revenue == pytest.approx(want[(r.productcategory, r.forecast_date)])
+def test_churn_with_short_history(clean):
+    first = clean.agg(F.min(S.DATE)).first()[0]
+    for days in (0, 1, 40):
+        short = clean.filter(F.col(S.DATE) <= first + datetime.timedelta(days=days))
+        rows = models.customer_churn_scoring(short).collect()
+        assert len(rows) == short.select(S.CUSTOMER).distinct().count()
+        assert all(r.churn_probability is None if days < 2 else 0 <= r.churn_probability <= 1 for r in rows)
+
+
+def test_forecast_beats_recent_weekday_average_on_held_out_days(clean):
+    last = clean.agg(F.max(S.DATE)).first()[0]
+    errors = collections.Counter()
+    for held_out in (28, 56, 84, 112):
+        cut = last - datetime.timedelta(days=held_out)
+        past = clean.filter(F.col(S.DATE) <= cut)
+        history = models.daily_category_revenue(clean).toPandas()
+        actual = {(r.productcategory, r[2]): r.revenue for r in history.itertuples()}
+        for r in models.daily_revenue_forecast(past, horizon=28).collect():
+            same = [actual.get((r.productcategory, r.forecast_date - datetime.timedelta(days=7 * w)), 0.0) for w in range(1, 13)]
+            recent = [v for w, v in enumerate(same, 1) if r.forecast_date - datetime.timedelta(days=7 * w) <= cut][:8]
+            truth = actual.get((r.productcategory, r.forecast_date), 0.0)
+            errors["regression"] += (r.forecast_revenue - truth) ** 2
+            errors["average"] += (sum(recent) / len(recent) - truth) ** 2
+    assert errors["regression"] < errors["average"]
+
+
+def test_forecast_follows_trend_and_weekday(spark):
+    """Made-up sales that grow by 1 a day and double on Saturdays."""
+    start = datetime.date(2023, 1, 1)
+    sales = []
+    for i in range(400):
+        date = start + datetime.timedelta(days=i)
+        sales.append(("toys", date, Decimal((500 + i) * (2 if date.weekday() == 5 else 1))))
+    history = spark.createDataFrame(sales, f"{S.CATEGORY} string, {S.DATE} date, {S.TOTAL} decimal(12,2)")
+    for r in models.daily_revenue_forecast(history, horizon=14).collect():
+        want = (500 + (r.forecast_date - start).days) * (2 if r.forecast_date.weekday() == 5 else 1)
+        assert r.forecast_revenue == pytest.approx(want, rel=0.15)
 
 
 def test_anomaly_flags_match_brute_force(clean):
     got = models.transaction_anomaly_flags(clean).toPandas()
     assert len(got) == clean.count()
-    pdf = clean.toPandas()
     keys = [S.CUSTOMER, S.STORE, S.CATEGORY]
-    want_total = 0
-    for _, group in pdf.groupby(keys):
-        if len(group) < 5:
-            continue
-        any_flag = np.zeros(len(group), dtype=bool)
-        for m in [S.TOTAL, S.QUANTITY, S.DISCOUNT]:
-            x = group[m].astype(float)
-            sd = x.std(ddof=0)
-            if sd > 0:
-                any_flag |= ((x - x.mean()).abs() / sd > 3).to_numpy()
-        want_total += int(any_flag.sum())
-    assert int(got["anomaly"].sum()) == want_total
+    sizes = {tuple(k): got.groupby(k)[S.TOTAL].transform("size") for k in (keys, *([k] for k in keys))}
+    for m in [S.TOTAL, S.QUANTITY, S.DISCOUNT]:
+        x = got[m].astype(float)
+        outside = {}
+        for k in sizes:
+            grouped = x.groupby([got[c] for c in k])
+            outside[k] = (x - grouped.transform("mean")).abs() > 3 * grouped.transform("std", ddof=0) + 1e-6
+        wide = [k for k in sizes if len(k) == 1]
+        judged = np.any([sizes[k] >= 30 for k in wide], axis=0)
+        apart = judged & np.all([outside[k] | (sizes[k] < 30) for k in wide], axis=0)
+        want = np.where(sizes[tuple(keys)] >= 30, outside[tuple(keys)], apart)
+        assert (got[f"{m}_flag"].to_numpy() == want).all()
+
+
+def test_anomaly_of_a_new_customer_is_found(clean):
+    """A made-up purchase, the only one of its customer, with an absurd amount."""
+    absurd = clean.limit(1).withColumn(S.CUSTOMER, F.lit("new")).withColumn(S.TOTAL, F.lit(99999).cast(clean.schema[S.TOTAL].dataType))
+    flagged = models.transaction_anomaly_flags(clean.unionByName(absurd)).filter(F.col(S.CUSTOMER) == "new").collect()
+    assert [(r.totalamount_flag, r.anomaly) for r in flagged] == [(True, True)]
 
 
 def test_association_rules_brute_force(clean):

@@ -3,7 +3,9 @@ tables, and returns the job's result as a DataFrame.
 
 Jobs over transactions start from the staging table ``txn_staging`` and its
 clean rows (:func:`tillflow.operators.cleaning.clean_transactions`); the
-ingest audits start from the landed files ``csv_drops``. Nothing here runs an
+ingest audits start from the landed files ``csv_drops``. Reports over clean
+rows can start from a published clean table instead, and so skip the cleaning:
+pass ``table:<database>.<table>`` in place of the folder. Nothing here runs an
 action unless the job itself must (writing tables, fitting a model), so a
 caller can inspect or extend the plan before running it.
 """
@@ -41,7 +43,13 @@ from tillflow.sources.tables import (
 from tillflow.streaming.landed_files import LandedFileStream, land_table, landed_table_stream
 
 
+#: Marks a data source as a published clean table.
+CLEAN_TABLE = "table:"
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    if data_dir.startswith(CLEAN_TABLE):
+        return spark.table(data_dir.removeprefix(CLEAN_TABLE))
     return cleaning.clean_transactions(read_staging(spark, data_dir))
 
 

@@ -16,6 +16,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders and databases that this process wrote for its own use.
+_intermediates: list[str] = []
+_published: list[str] = []
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this library's intermediate data."""
@@ -38,10 +42,23 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and return it read back."""
     spark = df.sparkSession
     path = fresh_path(spark, label)
+    _intermediates.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def remove_intermediates(spark: SparkSession, published: bool = False) -> None:
+    """Delete what :func:`materialize` wrote in this process and, with
+    ``published``, the databases of :func:`publish`. For the end of a run, when
+    its results are written elsewhere: DataFrames that still read from these
+    tables cannot be computed afterwards."""
+    while _intermediates:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    while published and _published:
+        spark.sql(f"DROP DATABASE IF EXISTS `{_published.pop()}` CASCADE")
+
+
 def fresh_database(spark: SparkSession, label: str) -> str:
     """Create a new database named after ``label`` with its folder under
     :func:`work_root`, and return its name."""
@@ -55,6 +72,7 @@ def publish(df: DataFrame, table: str, label: str | None = None) -> DataFrame:
     the table read back."""
     spark = df.sparkSession
     database = fresh_database(spark, label or table)
+    _published.append(database)
     name = f"{database}.{table}"
     df.write.format("parquet").saveAsTable(name)
     return spark.table(name)

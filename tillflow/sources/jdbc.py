@@ -13,6 +13,7 @@ work is spread.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,29 @@ def read_jdbc(
     return df.toDF(*[c.lower() for c in df.columns])
 
 
+def import_table(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str], column: str, rows_per_range: int = 1_000_000
+) -> DataFrame:
+    """Read the whole ``table`` in as many parallel ranges of the numeric
+    ``column`` as its rows need.
+
+    The database itself finds the cut points, so that ranges hold about
+    ``rows_per_range`` rows each however unevenly values are spread. Choose an
+    indexed column with many values: rows of one value share a range."""
+    rows = spark.read.jdbc(url, f"(SELECT count(*) AS n FROM {table}) AS counted", properties=properties).first()[0]
+    ranges = math.ceil(rows / rows_per_range)
+    if ranges < 2:
+        return read_jdbc(spark, url, table, properties)
+    parts = f"SELECT {column} AS cut, ntile({ranges}) OVER (ORDER BY {column}) AS part FROM {table} WHERE {column} IS NOT NULL"
+    query = f"(SELECT min(cut) AS cut FROM ({parts}) AS parts GROUP BY part) AS cuts"
+    found = sorted({r[0] for r in spark.read.jdbc(url, query, properties=properties).collect()})  # one row per range
+    predicates = [f"{column} IS NULL"]
+    for low, high in zip([None, *found[1:]], [*found[1:], None], strict=True) if found else []:
+        bounds = [f"{column} >= {low}"] * (low is not None) + [f"{column} < {high}"] * (high is not None)
+        predicates.append(" AND ".join(bounds) or f"{column} IS NOT NULL")
+    return read_jdbc(spark, url, table, properties, predicates=predicates)
+
+
 def read_by_predicates(scan: Callable[[], DataFrame], predicates: list[str]) -> DataFrame:
     """Union of one filtered read per predicate over any table source (for
     file tables, each predicate is pushed down to its own scan). With
