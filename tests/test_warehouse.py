@@ -197,3 +197,15 @@ def test_build_replaces_what_a_killed_write_left(spark, sf0001):
     whole = warehouse.build_warehouse(staging, workspace.fresh_database(spark, "whole"))
     assert counts == bag(whole)
     assert spark.table(f"{database}.{warehouse.CLEAN}").columns == S.CLEAN_COLUMNS
+
+
+def test_large_partition_is_written_by_many_tasks(spark):
+    path, size = workspace.fresh_path(spark, "test-large"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, 400_000, numPartitions=32).withColumns({"noise": F.rand(1), "year": F.lit(2024)})
+    spark.conf.set(size, "64k")
+    try:
+        exports.write_partitioned(rows, path, ["year"])
+    finally:
+        spark.conf.unset(size)
+    written = spark.read.parquet(path)
+    assert written.count() == 400_000 and len(written.inputFiles()) > 8

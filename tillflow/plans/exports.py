@@ -15,20 +15,14 @@ from tillflow import schema as S
 from tillflow.operators.cleaning import STAGED_ROWS_SQL
 
 
-def write_partitioned(
-    df: DataFrame, path: str, columns: list[str], mode: str = "overwrite", spread: int = 8
-) -> None:
+def write_partitioned(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> None:
     """Write ``df`` to ``path`` partitioned by ``columns``; in ``overwrite``
     mode only the partitions present in ``df`` are replaced.
 
-    Rows are clustered by the partition columns plus a hash of the whole
-    row in ``spread`` parts, so each task writes few partitions, each
-    partition gets at most ``spread`` files, and a partition holding a large
-    share of the rows is still written by ``spread`` tasks. The hash is
-    deterministic, so a retried task writes the same rows."""
-    spread_key = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    Rows are gathered by partition, so small partitions get one file each;
+    adaptive execution splits a large one over as many tasks as its size needs."""
     (
-        df.repartition(*[F.col(c) for c in columns], spread_key)
+        df.hint("rebalance", *columns)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)

@@ -47,10 +47,14 @@ def landed_on(landed_at: Column, day: datetime.date) -> Column:
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where there is none or it has no rows yet.
+    A table that cannot be read is an error, not an absent one."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def keyed_clean_rows(staging: DataFrame) -> DataFrame:
@@ -82,12 +86,12 @@ def merge_new_transactions(drops: DataFrame, table_path: str, log_path: str) ->
         batch = drops.filter(landed_on(F.col("landed_at"), day))
         rows = materialize(keyed_clean_rows(csv_records.staging_rows(batch)), "merge-batch")
         existing = _read_or_none(spark, table_path)
-        span = rows.agg(F.min(S.DATE), F.max(S.DATE)).first()
-        if existing is not None and span[0] is not None:
-            # A key's date is part of the key: only the batch's dates are read.
-            existing = existing.filter(F.col(S.DATE).between(F.lit(span[0]), F.lit(span[1])))
+        if existing is not None:
+            # A key's date is part of the key: only the batch's own dates (calendar days, so few) are read.
+            dates = [r[0] for r in rows.select(S.DATE).distinct().collect()]
+            existing = existing.filter(F.col(S.DATE).isin(dates))
             rows = rows.join(existing.select(*keys), keys, "left_anti")
-        rows.write.mode("append").partitionBy(S.DATE).parquet(table_path)
+        write_partitioned(rows, table_path, [S.DATE], mode="append")
         marker = spark.createDataFrame([(day,)], T.StructType([T.StructField("batch_date", T.DateType())]))
         marker.write.mode("append").parquet(log_path)
     merged = _read_or_none(spark, table_path)
