@@ -167,6 +167,20 @@ def test_language_model_counts_exactly(spark, docs):
         assert r.score < 0
 
 
+def test_language_model_keeps_what_one_partition_teaches(spark):
+    """Made-up texts of word couples: one partition has couples of its own."""
+    rng = random.Random(2)
+    rows = [(i, " ".join(f"{i < 40}left{k} {i < 40}right{k}" for k in rng.choices(range(4), k=60))) for i in range(400)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 10), "doc_id long, text string")
+
+    def score(training):
+        scored = maxent_lm.train_and_score(docs, training).where("doc_id < 40")
+        return scored.agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+
+    alone, together = score(F.col("doc_id") < 40), score(F.lit(True))
+    assert together > 2.5 * alone
+
+
 def test_held_out_quality(spark):
     """What the models make of documents they did not learn from."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -5,7 +5,8 @@ driven by hashed features of the words before it (single words at a distance
 of one to three, and the last two together), times the token's smoothed share
 of its class. The most frequent words are classes of their own; all others
 share classes by their endings. The weights are trained by gradient steps in
-every partition, whose changes are averaged; counts cover the whole corpus.
+every partition. Each feature's are then averaged over the partitions that
+have it, by how often they do; counts cover the whole corpus.
 """
 
 from __future__ import annotations
@@ -156,7 +157,7 @@ def fit_maxent(docs: DataFrame, step: float = 0.5, batch: int = 2048) -> MaxentM
         frequent, bias = shared.value
         weights = np.zeros((FEATURES, CLASSES), np.float32)
         squares = np.full((FEATURES, 1), 1e-3, np.float32)
-        seen = 0
+        uses = np.zeros(FEATURES, np.int64)
         for texts in batches:
             for part in chunks(texts["text"]):
                 hashes, endings, lengths = _tokens(texts["text"][part])
@@ -164,15 +165,16 @@ def fit_maxent(docs: DataFrame, step: float = 0.5, batch: int = 2048) -> MaxentM
                 classes, features = _classes(ranks, endings), _features(ranks, endings, lengths)
                 for at in range(0, len(hashes), batch):
                     _descend(weights, squares, bias, features[:, at : at + batch], classes[at : at + batch], step)
-                seen += len(hashes)
-        yield {"tokens": [seen], "weights": [(weights * seen).astype(np.float32).tobytes()]}
+                uses += np.bincount(features.ravel(), minlength=FEATURES)
+        yield {"uses": [uses.tobytes()], "weights": [(weights * uses[:, None]).astype(np.float32).tobytes()]}
 
-    changes = map_batches(docs.select("text"), train, "tokens long, weights binary")
+    changes = map_batches(docs.select("text"), train, "uses binary, weights binary")
     # Partitions' results are added up in two steps, each task holding one sum.
     for tasks in (max(1, round(changes.rdd.getNumPartitions() ** 0.5)), 1):
-        changes = map_batches(changes.repartition(tasks), _add_up, "tokens long, weights binary")
+        changes = map_batches(changes.repartition(tasks), _add_up, "uses binary, weights binary")
     [total] = changes.collect()  # one row
-    weights = np.frombuffer(total.weights, np.float32).reshape(FEATURES, CLASSES) / max(total.tokens, 1)
+    weights = np.frombuffer(total.weights, np.float32).reshape(FEATURES, CLASSES)
+    weights = (weights / np.maximum(np.frombuffer(total.uses, np.int64), 1)[:, None]).astype(np.float32)
     return MaxentModel(frequent, tokens, distinct, sizes, weights, counts)
 
 
@@ -189,12 +191,12 @@ def _descend(weights, squares, bias, features, classes, step) -> None:
 
 
 def _add_up(batches: Iterator[dict]) -> Iterator[dict]:
-    tokens, total = 0, np.zeros(FEATURES * CLASSES, np.float32)
+    uses, total = np.zeros(FEATURES, np.int64), np.zeros(FEATURES * CLASSES, np.float32)
     for batch in batches:
-        for n, weights in zip(batch["tokens"], batch["weights"], strict=True):
-            tokens += n
+        for n, weights in zip(batch["uses"], batch["weights"], strict=True):
+            uses += np.frombuffer(n, np.int64)
             total += np.frombuffer(weights, np.float32)
-    yield {"tokens": [tokens], "weights": [total.tobytes()]}
+    yield {"uses": [uses.tobytes()], "weights": [total.tobytes()]}
 
 
 def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
