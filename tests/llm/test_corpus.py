@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillflow.llm import exact_dedup, maxent_lm, near_dedup, packing, queries, repeats, sharding, token_files
+from tillflow.llm import exact_dedup, maxent_lm, near_dedup, packing, queries, repeats, sharding, token_files, toxicity
 from tillflow.llm.tokenizer import TextEncoder, default_tokenizer
 from tillflow.plans.workspace import fresh_path
 
@@ -181,6 +181,15 @@ def test_language_model_keeps_what_one_partition_teaches(spark):
     assert together > 2.5 * alone
 
 
+def test_toxicity_scores_follow_the_mix_of_labels(spark):
+    """Made-up texts and labels without any relation: a tenth is labelled toxic."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices(["stone", "River", "you", "moon!", "glass"], k=30)), int(i % 10 == 0)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs, sample=300, trees=3)
+    assert toxicity.score_toxicity(docs, model).agg(F.avg("score")).first()[0] == pytest.approx(0.1, abs=0.05)
+
+
 def test_held_out_quality(spark):
     """What the models make of documents they did not learn from."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -96,24 +96,25 @@ class ToxicityModel:
     calibration: object
 
 
-def _described(docs: DataFrame, lexicon: Lexicon, keep: str) -> DataFrame:
-    """The features of every text beside the column ``keep`` (its name and type)."""
-    shared, name = docs.sparkSession.sparkContext.broadcast(lexicon), keep.split()[0]
+def _described(docs: DataFrame, lexicon: Lexicon, *keep: str) -> DataFrame:
+    """The features of every text beside the columns ``keep`` (their names and types)."""
+    shared, names = docs.sparkSession.sparkContext.broadcast(lexicon), [k.split()[0] for k in keep]
 
     def rows(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
             described = [describe(text, shared.value) for text in batch["text"]]
             columns = zip(*described, strict=True) if described else [[]] * len(FEATURES)
-            yield {name: batch[name]} | dict(zip(FEATURES, columns, strict=True))
+            yield {name: batch[name] for name in names} | dict(zip(FEATURES, columns, strict=True))
 
-    return map_batches(docs.select(name, "text"), rows, ", ".join([keep, *(f"{f} double" for f in FEATURES)]))
+    return map_batches(docs.select(*names, "text"), rows, ", ".join([*keep, *(f"{f} double" for f in FEATURES)]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = None, sample: int = 6000, trees: int = 20) -> ToxicityModel:
     """Fit on the labelled documents for which ``training`` holds.
 
     At most ``sample`` texts of each label are used, chosen by a hash of their
-    id; texts are cut nowhere. A third of them learns the lexicon, a third the
+    id; texts are cut nowhere. Each stands for its share of all training labels
+    of its kind, so scores follow the labels' true mix. A third of them learns the lexicon, a third the
     trees and a third the calibration, so none judges what it has seen. With
     one label only, every score is that label.
     """
@@ -121,26 +122,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = N
     if training is not None:
         labelled = labelled.where(training)
     order = F.xxhash64("doc_id")
-    chosen = [labelled.where(F.col("toxic") == t).orderBy(order, "doc_id").limit(sample) for t in (0, 1)]
+    totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    chosen = [
+        labelled.where(F.col("toxic") == t).orderBy(order, "doc_id").limit(sample).withColumn("weight", F.lit(max(totals.get(t, 0) / sample, 1.0)))
+        for t in (0, 1)
+    ]
     picked = chosen[0].unionByName(chosen[1])
     texts = materialize(ids_and_text(docs).join(F.broadcast(picked), "doc_id").withColumn("third", F.pmod(order, F.lit(3))), "toxic_sample")
     lexicon = learn_lexicon([(r.text, r.toxic) for r in texts.where("third = 0").select("text", "toxic").toLocalIterator()])
     parts = [
-        _described(texts.where(F.col("third") == third).coalesce(4), lexicon, "toxic int").persist() for third in (1, 2)
+        _described(texts.where(F.col("third") == third).coalesce(4), lexicon, "toxic int", "weight double").persist() for third in (1, 2)
     ]
     seen = [r.toxic for r in parts[0].select("toxic").distinct().collect()]
     if len(seen) < 2:
         return ToxicityModel(lexicon, None, float(seen[0]) if seen else 0.0)
-    gbt = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, stepSize=0.3, seed=1)
+    gbt = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=trees, maxDepth=3, stepSize=0.3, seed=1)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), gbt]).fit(parts[0])
-    calibration = IsotonicRegression(featuresCol="raw_score", labelCol="toxic").fit(_raw_scores(parts[1], model, "toxic"))
+    isotonic = IsotonicRegression(featuresCol="raw_score", labelCol="toxic", weightCol="weight")
+    calibration = isotonic.fit(_raw_scores(parts[1], model, "toxic", "weight"))
     for part in parts:
         part.unpersist()
     return ToxicityModel(lexicon, model, calibration)
 
 
-def _raw_scores(described: DataFrame, trees: PipelineModel, keep: str) -> DataFrame:
-    return trees.transform(described).select(keep, vector_to_array("probability")[1].alias("raw_score"))
+def _raw_scores(described: DataFrame, trees: PipelineModel, *keep: str) -> DataFrame:
+    return trees.transform(described).select(*keep, vector_to_array("probability")[1].alias("raw_score"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
