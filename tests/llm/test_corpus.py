@@ -190,6 +190,13 @@ def test_toxicity_scores_follow_the_mix_of_labels(spark):
     assert toxicity.score_toxicity(docs, model).agg(F.avg("score")).first()[0] == pytest.approx(0.1, abs=0.05)
 
 
+def test_toxic_copies_teach_the_lexicon_once(spark):
+    """Made-up texts: forty copies of one labelled text, among others."""
+    rows = [(i, "you lantern fool", 1) if i < 40 else (i, f"stone river {i}", 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert not toxicity.fit_toxicity(docs, docs, trees=1).lexicon.words
+
+
 def test_held_out_quality(spark):
     """What the models make of documents they did not learn from."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.common import ids_and_text, map_batches
+from tillflow.llm.common import ids_and_text, map_batches, text_hash
 from tillflow.plans.workspace import materialize
 
 FEATURES = ("lexicon", "strong", "stems", "aimed", "capitals", "punctuation", "exclamations", "obfuscated")
@@ -112,23 +112,26 @@ def _described(docs: DataFrame, lexicon: Lexicon, *keep: str) -> DataFrame:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = None, sample: int = 6000, trees: int = 20) -> ToxicityModel:
     """Fit on the labelled documents for which ``training`` holds.
 
-    At most ``sample`` texts of each label are used, chosen by a hash of their
-    id; texts are cut nowhere. Each stands for its share of all training labels
-    of its kind, so scores follow the labels' true mix. A third of them learns the lexicon, a third the
+    At most ``sample`` different texts of each label are used, chosen by their
+    hash; texts are cut nowhere. Each stands for its share of all different
+    texts with its label, so scores follow their true mix. A third of them learns the lexicon, a third the
     trees and a third the calibration, so none judges what it has seen. With
     one label only, every score is that label.
     """
     labelled = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     if training is not None:
         labelled = labelled.where(training)
-    order = F.xxhash64("doc_id")
-    totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    hashed = ids_and_text(docs).withColumn("text_hash", text_hash())
+    different = hashed.select("doc_id", "text_hash").join(labelled, "doc_id").groupBy("text_hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    different = materialize(different, "toxic_texts")
+    totals = {r.toxic: r["count"] for r in different.groupBy("toxic").count().collect()}
     chosen = [
-        labelled.where(F.col("toxic") == t).orderBy(order, "doc_id").limit(sample).withColumn("weight", F.lit(max(totals.get(t, 0) / sample, 1.0)))
+        different.where(F.col("toxic") == t).orderBy("text_hash").limit(sample).withColumn("weight", F.lit(max(totals.get(t, 0) / sample, 1.0)))
         for t in (0, 1)
     ]
-    picked = chosen[0].unionByName(chosen[1])
-    texts = materialize(ids_and_text(docs).join(F.broadcast(picked), "doc_id").withColumn("third", F.pmod(order, F.lit(3))), "toxic_sample")
+    picked = F.broadcast(chosen[0].unionByName(chosen[1]))
+    texts = hashed.join(picked, ["doc_id", "text_hash"]).dropDuplicates(["text_hash", "toxic"])
+    texts = materialize(texts.withColumn("third", F.pmod("text_hash", F.lit(3))), "toxic_sample")
     lexicon = learn_lexicon([(r.text, r.toxic) for r in texts.where("third = 0").select("text", "toxic").toLocalIterator()])
     parts = [
         _described(texts.where(F.col("third") == third).coalesce(4), lexicon, "toxic int", "weight double").persist() for third in (1, 2)
