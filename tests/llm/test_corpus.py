@@ -197,6 +197,16 @@ def test_toxic_copies_teach_the_lexicon_once(spark):
     assert not toxicity.fit_toxicity(docs, docs, trees=1).lexicon.words
 
 
+def test_language_model_tells_rare_words_by_their_context(spark):
+    """Made-up texts of 300 word couples that all end alike and are equally frequent."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"l{k}ing r{k}ing" for k in rng.choices(range(300), k=100))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    scored = maxent_lm.train_and_score(docs, F.col("doc_id") % 10 != 0).where("doc_id % 10 = 0")
+    # Half of the words follow from the one before, so half of the score by counts can be saved.
+    assert scored.agg(F.sum("score") / F.sum("base_score")).first()[0] < 0.75
+
+
 def test_held_out_quality(spark):
     """What the models make of documents they did not learn from."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

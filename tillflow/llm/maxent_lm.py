@@ -1,12 +1,13 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-The probability of a token is factored by classes: a softmax over classes,
-driven by hashed features of the words before it (single words at a distance
-of one to three, and the last two together), times the token's smoothed share
-of its class. The most frequent words are classes of their own; all others
-share classes by their endings. The weights are trained by gradient steps in
-every partition. Each feature's are then averaged over the partitions that
-have it, by how often they do; counts cover the whole corpus.
+The probability of a token is factored by classes: a softmax chooses a class,
+and within each class a softmax of its own chooses among its words or, if it
+has many, among smaller classes. Every softmax is driven by hashed features of
+the words before the token (single words at a distance of one to three, and
+the last two together). Classes of one level have about equal shares of the
+tokens, so frequent words need few choices. The weights are trained by gradient
+steps in every partition. Each feature's are then averaged over the partitions
+that have it, by how often they do; counts cover the whole corpus.
 """
 
 from __future__ import annotations
@@ -23,67 +24,102 @@ from tillflow.llm.common import ids_and_text, map_batches
 from tillflow.llm.words import chunks, hash_words, mix
 from tillflow.plans.workspace import materialize
 
-#: Classes of single words, and of words by their endings.
-OWN_CLASS, ENDING_CLASSES = 24, 40
-CLASSES = OWN_CLASS + ENDING_CLASSES
-#: Words with a feature of their own; the others share features by their endings.
-OWN_FEATURE, ENDING_FEATURES = 1000, 1048
-WORD_FEATURES = OWN_FEATURE + ENDING_FEATURES
-PAIR_FEATURES = 4096
+#: Each softmax chooses among so many, by one hexadecimal digit of a word's place.
+CHOICES, DIGITS = 16, 13
 DISTANCES = 3
-FEATURES = DISTANCES * WORD_FEATURES + PAIR_FEATURES
+#: Feature slots for each different word, and the most that a worker's memory is to hold.
+SLOTS_PER_WORD, MOST_SLOTS = 8, 1 << 21
+#: Slots whose weights travel together.
+BLOCK = 1 << 10
 #: The most words whose counts go to every worker; counts of rarer ones are joined.
 FREQUENT = 1 << 18
-#: The hash and ending that stand for the end of a document.
-END, END_ENDING = np.uint64(1), np.uint32(0)
+#: Rarer words share the last class in groups of about this many.
+GROUP = 16
+#: What a slot's squared gradients start from: the larger, the less a single use changes.
+FIRST_SQUARE = 1e-3
+#: The hash that stands for the end of a document.
+END = np.uint64(1)
 PRIOR = 0.1
 
 
-def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and endings of all tokens, an end after each text, and how many each text has."""
+def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, an end after each text, and how many each text has."""
     words = hash_words(texts)
-    ends = words.first[1:]
-    return np.insert(words.hashes, ends, END), np.insert(words.endings, ends, END_ENDING), np.diff(words.first) + 1
+    return np.insert(words.hashes, words.first[1:], END), np.diff(words.first) + 1
 
 
-def _ending_slot(endings: np.ndarray, slots: int) -> np.ndarray:
-    return (mix(endings.astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
+@dataclass
+class Classes:
+    """The choices that lead to each word: those of leaf ``i`` are
+    ``depths[i]`` entries of ``nodes`` and ``picks`` from ``first[i]`` on."""
+
+    depths: np.ndarray
+    first: np.ndarray
+    nodes: np.ndarray
+    picks: np.ndarray
+    bias: np.ndarray  # log share of each choice at each node, by counts alone
+
+
+def build_classes(sizes: np.ndarray) -> Classes:
+    """Nest leaves of the given sizes, in their order, in classes of about equal size."""
+    places = ((np.cumsum(sizes) - sizes / 2) / sizes.sum() * 2.0 ** (4 * DIGITS)).astype(np.int64)
+    differ = (np.frexp((places[1:] ^ places[:-1]).astype(float))[1] + 3) // 4  # digits from the first different one on
+    least = np.minimum(np.append(differ, DIGITS), np.insert(differ, 0, DIGITS))
+    depths = DIGITS - least + 1
+    first = np.cumsum(depths) - depths
+    nodes, picks, bias, known = np.empty(depths.sum(), np.int32), np.empty(depths.sum(), np.uint8), [], 0
+    for level in range(depths.max()):
+        here = np.flatnonzero(depths > level)
+        above, node = np.unique(places[here] >> 4 * (DIGITS - level), return_inverse=True)
+        pick = places[here] >> 4 * (DIGITS - level - 1) & 15
+        nodes[first[here] + level], picks[first[here] + level] = node + known, pick
+        shares = np.bincount(node * CHOICES + pick, sizes[here], len(above) * CHOICES).reshape(-1, CHOICES)
+        bias.append(np.log(np.maximum(shares / shares.sum(1, keepdims=True), 1e-300)))
+        known += len(above)
+    return Classes(depths, first, nodes, picks, np.concatenate(bias).astype(np.float32))
 
 
 @dataclass
-class FrequentWords:
-    hashes: np.ndarray  # ascending
+class Vocabulary:
+    hashes: np.ndarray  # of the frequent words, ascending
     counts: np.ndarray
-    ranks: np.ndarray  # 0 for the most frequent
+    leaves: np.ndarray
+    group_sizes: np.ndarray  # smoothed counts of each group of rarer words, with one unseen word
+    classes: Classes
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count and rank of each word; 0 and a high rank if it is not here."""
+        """The count (0 if not frequent) and the leaf of each word."""
+        groups = len(self.hashes) + hashes.view(np.int64) % len(self.group_sizes)
         if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64), np.full(len(hashes), FREQUENT)
+            return np.zeros(len(hashes), np.int64), groups
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         here = self.hashes[at] == hashes
-        return np.where(here, self.counts[at], 0), np.where(here, self.ranks[at], FREQUENT)
-
+        return np.where(here, self.counts[at], 0), np.where(here, self.leaves[at], groups)
 
-def _classes(ranks: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    return np.where(ranks < OWN_CLASS, ranks, OWN_CLASS + _ending_slot(endings, ENDING_CLASSES))
 
-
-def _features(ranks: np.ndarray, endings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The active features of every token, one row per kind. Before a text's
+def _features(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of every token's features, one row per kind. Before a text's
     first token stands its end, so texts do not see each other."""
-    words = np.where(ranks < OWN_FEATURE, ranks, OWN_FEATURE + _ending_slot(endings, ENDING_FEATURES))
-    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    before = [np.where(place >= d, np.roll(words, d), WORD_FEATURES - 1) for d in range(1, DISTANCES + 1)]
-    pair = mix((before[0] * WORD_FEATURES + before[1]).astype(np.uint64)) % np.uint64(PAIR_FEATURES)
-    rows = [b + d * WORD_FEATURES for d, b in enumerate(before)]
-    return np.stack([*rows, DISTANCES * WORD_FEATURES + pair.astype(np.int64)])
-
-
-def _class_scores(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log-probabilities (natural) of the classes for each token."""
-    scores = weights[features[0]] + bias
-    for row in features[1:]:
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    before = [np.where(place >= d, np.roll(hashes, d), END) for d in range(1, DISTANCES + 1)]
+    rows = [b + np.uint64(d) for d, b in enumerate(before)]
+    return np.stack([*rows, mix(before[0]) + before[1]])
+
+
+def _choices(classes: Classes, leaves: np.ndarray, features: np.ndarray, slots: int) -> tuple[np.ndarray, ...]:
+    """All choices that lead to the tokens: whose they are, node, pick and feature slots."""
+    depths = classes.depths[leaves]
+    token = np.repeat(np.arange(len(leaves)), depths)
+    at = np.arange(len(token)) + np.repeat(classes.first[leaves] - np.cumsum(depths) + depths, depths)
+    nodes = classes.nodes[at]
+    rows = mix(features[:, token] ^ mix(nodes.astype(np.uint64) + np.uint64(1))) & np.uint64(slots - 1)
+    return token, nodes, classes.picks[at], rows.astype(np.int64)
+
+
+def _log_shares(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Log-probabilities (natural) of what each choice is among."""
+    scores = bias.copy()
+    for row in rows:
         scores += weights[row]
     scores -= scores.max(1, keepdims=True)
     scores -= np.log(np.exp(scores).sum(1, keepdims=True))
@@ -92,56 +128,46 @@ def _class_scores(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -
 
 @dataclass
 class MaxentModel:
-    frequent: FrequentWords
+    vocabulary: Vocabulary
     tokens: int  # in training
     distinct: int
-    class_sizes: np.ndarray  # smoothed counts summed by class, with one unseen word each
     weights: np.ndarray
     counts: DataFrame  # word, n for every training token
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """How often each token occurs: ``word`` (its hash), ``ending`` and ``n``.
-    Tasks add up their own tokens before any shuffle."""
+    """How often each token occurs: ``word`` (its hash) and ``n``. Tasks add up
+    their own tokens before any shuffle."""
 
     def count(batches: Iterator[dict]) -> Iterator[dict]:
         for batch in batches:
-            found = [_tokens(batch["text"][part]) for part in chunks(batch["text"])]
+            found = [_tokens(batch["text"][part])[0] for part in chunks(batch["text"])]
             if found:
-                hashes, endings = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-                words, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                yield {"word": words.view(np.int64), "ending": endings[at].astype(np.int32), "n": n}
+                words, n = np.unique(np.concatenate(found), return_counts=True)
+                yield {"word": words.view(np.int64), "n": n}
 
-    counted = map_batches(docs.select("text"), count, "word long, ending int, n long")
-    return counted.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n"))
+    return map_batches(docs.select("text"), count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _frequent_words(counts: DataFrame) -> tuple[FrequentWords, np.ndarray]:
-    """The words above the lowest count that keeps them within :data:`FREQUENT`, with their endings."""
-    total, least = 0, 1
+def _vocabulary(counts: DataFrame) -> Vocabulary:
+    """The words above the lowest count that keeps them within
+    :data:`FREQUENT`, each a leaf of its own, and groups of all others."""
+    total, least, rarer = 0, 1, 0
     by_count = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n"))
     for row in by_count.collect():  # at most 100,000 rows
         total += row["count"]
         if total > FREQUENT:
-            least = row.n + 1
-            break
+            least = max(least, row.n + 1)
+            rarer += row["count"]
     words = counts.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    hashes = words["word"].to_numpy().view(np.uint64)
+    group_sizes = np.full(rarer // GROUP + 1, PRIOR)
+    if rarer:
+        group = F.pmod("word", F.lit(len(group_sizes))).alias("group")
+        grouped = counts.where(F.col("n") < least).groupBy(group).agg(F.sum(F.col("n") + PRIOR).alias("size")).toArrow()
+        group_sizes[grouped["group"].to_numpy()] += grouped["size"].to_numpy()
+    hashes, n = words["word"].to_numpy().view(np.uint64), words["n"].to_numpy()
     order = np.argsort(hashes)
-    frequent = FrequentWords(hashes[order], words["n"].to_numpy()[order], np.arange(len(hashes))[order])
-    return frequent, words["ending"].to_numpy()[order]
-
-
-def _class_sizes(counts: DataFrame, frequent: FrequentWords, endings: np.ndarray) -> np.ndarray:
-    """Add up the smoothed counts of each class over all words."""
-    sizes = np.full(CLASSES, PRIOR)
-    for row in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():  # 65,536 endings at most
-        sizes[OWN_CLASS + _ending_slot(np.array([row.ending]), ENDING_CLASSES)[0]] += row.n + PRIOR * row.words
-    for at in np.flatnonzero(frequent.ranks < OWN_CLASS):  # these words left their endings' classes
-        own = frequent.counts[at] + PRIOR
-        sizes[OWN_CLASS + _ending_slot(endings[at : at + 1], ENDING_CLASSES)[0]] -= own
-        sizes[frequent.ranks[at]] += own
-    return sizes
+    return Vocabulary(hashes[order], n[order], order, group_sizes, build_classes(np.concatenate([n + PRIOR, group_sizes])))
 
 
 def fit_maxent(docs: DataFrame, step: float = 0.5, batch: int = 2048) -> MaxentModel:
@@ -149,86 +175,96 @@ def fit_maxent(docs: DataFrame, step: float = 0.5, batch: int = 2048) -> MaxentM
     docs = ids_and_text(docs)
     counts = materialize(count_words(docs), "word_counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent, endings = _frequent_words(counts)
-    sizes = _class_sizes(counts, frequent, endings)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, np.log(sizes / sizes.sum()).astype(np.float32)))
+    vocabulary = _vocabulary(counts)
+    slots = min(MOST_SLOTS, max(BLOCK, 1 << (SLOTS_PER_WORD * distinct).bit_length()))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def train(batches: Iterator[dict]) -> Iterator[dict]:
-        frequent, bias = shared.value
-        weights = np.zeros((FEATURES, CLASSES), np.float32)
-        squares = np.full((FEATURES, 1), 1e-3, np.float32)
-        uses = np.zeros(FEATURES, np.int64)
+        vocabulary = shared.value
+        weights = np.zeros((slots, CHOICES), np.float32)
+        squares = np.full((slots, 1), FIRST_SQUARE, np.float32)
+        uses = np.zeros(slots, np.int64)
         for texts in batches:
             for part in chunks(texts["text"]):
-                hashes, endings, lengths = _tokens(texts["text"][part])
-                ranks = frequent.find(hashes)[1]
-                classes, features = _classes(ranks, endings), _features(ranks, endings, lengths)
+                hashes, lengths = _tokens(texts["text"][part])
+                leaves, features = vocabulary.find(hashes)[1], _features(hashes, lengths)
                 for at in range(0, len(hashes), batch):
-                    _descend(weights, squares, bias, features[:, at : at + batch], classes[at : at + batch], step)
-                uses += np.bincount(features.ravel(), minlength=FEATURES)
-        yield {"uses": [uses.tobytes()], "weights": [(weights * uses[:, None]).astype(np.float32).tobytes()]}
-
-    changes = map_batches(docs.select("text"), train, "uses binary, weights binary")
-    # Partitions' results are added up in two steps, each task holding one sum.
-    for tasks in (max(1, round(changes.rdd.getNumPartitions() ** 0.5)), 1):
-        changes = map_batches(changes.repartition(tasks), _add_up, "uses binary, weights binary")
-    [total] = changes.collect()  # one row
-    weights = np.frombuffer(total.weights, np.float32).reshape(FEATURES, CLASSES)
-    weights = (weights / np.maximum(np.frombuffer(total.uses, np.int64), 1)[:, None]).astype(np.float32)
-    return MaxentModel(frequent, tokens, distinct, sizes, weights, counts)
-
-
-def _descend(weights, squares, bias, features, classes, step) -> None:
-    """One step down the gradient of the tokens' class log-loss (Adagrad, one rate per feature)."""
-    slope = np.exp(_class_scores(weights, bias, features))
-    slope[np.arange(len(classes)), classes] -= 1
-    for row in features:
-        order = np.argsort(row, kind="stable")
-        own, at, n = np.unique(row[order], return_index=True, return_counts=True)
+                    own = slice(at, at + batch)
+                    _, nodes, picks, rows = _choices(vocabulary.classes, leaves[own], features[:, own], slots)
+                    _descend(weights, squares, uses, vocabulary.classes.bias[nodes], rows, picks, step)
+        for block in range(slots // BLOCK):
+            own = slice(block * BLOCK, (block + 1) * BLOCK)
+            if uses[own].any():
+                yield {"block": [block], "uses": [uses[own].tobytes()], "weights": [weights[own].astype(np.float16).tobytes()]}
+
+    # Each task sends its weights once, so it is to have many more tokens than there are slots.
+    tasks = max(8, tokens // (8 * slots))
+    sent = map_batches(docs.select("text").coalesce(tasks), train, "block int, uses binary, weights binary")
+    weights = np.zeros((slots // BLOCK, BLOCK, CHOICES), np.float16)
+    for row in map_batches(sent.repartition(min(slots // BLOCK, 256), "block"), _average, "block int, weights binary").collect():
+        weights[row.block] = np.frombuffer(row.weights, np.float16).reshape(BLOCK, CHOICES)
+    return MaxentModel(vocabulary, tokens, distinct, weights.reshape(slots, CHOICES), counts)
+
+
+def _descend(weights, squares, uses, bias, rows, picks, step) -> None:
+    """One step down the gradient of the choices' log-loss (Adagrad, one rate per slot)."""
+    slope = np.exp(_log_shares(weights, bias, rows))
+    slope[np.arange(len(picks)), picks] -= 1
+    for row in rows:
+        order = np.argsort(row)
+        ordered = row[order]
+        at = np.flatnonzero(np.diff(ordered, prepend=-1))
+        own, n = ordered[at], np.diff(at, append=len(row))
         change = np.add.reduceat(slope[order], at, axis=0) / np.sqrt(n)[:, None].astype(np.float32)
+        uses[own] += n
         squares[own] += (change * change).sum(1, keepdims=True)
         weights[own] -= step * change / np.sqrt(squares[own])
 
 
-def _add_up(batches: Iterator[dict]) -> Iterator[dict]:
-    uses, total = np.zeros(FEATURES, np.int64), np.zeros(FEATURES * CLASSES, np.float32)
+def _average(batches: Iterator[dict]) -> Iterator[dict]:
+    """The mean weights of each block's slots, by their uses."""
+    sums = {}
     for batch in batches:
-        for n, weights in zip(batch["uses"], batch["weights"], strict=True):
-            uses += np.frombuffer(n, np.int64)
-            total += np.frombuffer(weights, np.float32)
-    yield {"uses": [uses.tobytes()], "weights": [total.tobytes()]}
+        for block, n, weights in zip(batch["block"], batch["uses"], batch["weights"], strict=True):
+            uses, total = sums.setdefault(block, (np.zeros((BLOCK, 1)), np.zeros((BLOCK, CHOICES))))
+            n = np.frombuffer(n, np.int64)[:, None]
+            uses += n
+            total += n * np.frombuffer(weights, np.float16).reshape(BLOCK, CHOICES)
+    for block, (uses, total) in sums.items():
+        yield {"block": [block], "weights": [(total / np.maximum(uses, 1)).astype(np.float16).tobytes()]}
 
 
 def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
     """Per document ``n_tokens``, ``n_known`` (tokens seen in training),
     ``base_score`` (the log10 probability by smoothed counts alone) and
     ``score`` (by the model). A null or empty text is its end alone."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.class_sizes, model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.weights))
     schema = "row long, doc_id long, n_tokens long, n_known long, by_count double, by_class double, rare array<long>"
 
     def score(batches: Iterator[dict]) -> Iterator[dict]:
-        frequent, sizes, weights = shared.value
-        bias, size = np.log(sizes / sizes.sum()).astype(np.float32), np.log10(sizes)
+        vocabulary, weights = shared.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in chunks(batch["text"]):
-                hashes, endings, lengths = _tokens(batch["text"][part])
-                counts, ranks = frequent.find(hashes)
-                classes, features = _classes(ranks, endings), _features(ranks, endings, lengths)
-                by_class = np.empty(len(hashes))
+                hashes, lengths = _tokens(batch["text"][part])
+                (counts, leaves), features = vocabulary.find(hashes), _features(hashes, lengths)
+                known = counts > 0
+                by_class = np.zeros(len(hashes))
+                by_class[~known] = -np.log10(vocabulary.group_sizes[leaves[~known] - len(vocabulary.hashes)])
                 for at in range(0, len(hashes), 4096):
-                    own = classes[at : at + 4096]
-                    by_class[at : at + 4096] = _class_scores(weights, bias, features[:, at : at + 4096])[np.arange(len(own)), own]
+                    own = slice(at, at + 4096)
+                    token, nodes, picks, rows = _choices(vocabulary.classes, leaves[own], features[:, own], len(weights))
+                    shares = _log_shares(weights, vocabulary.classes.bias[nodes], rows)[np.arange(len(picks)), picks]
+                    by_class[own] += np.bincount(token, shares) / np.log(10)
                 first = np.cumsum(lengths) - lengths
                 rare = np.split(hashes.view(np.int64), first[1:])
-                known = counts > 0
                 yield {
                     "row": row + np.arange(len(lengths)),
                     "doc_id": batch["doc_id"][part],
                     "n_tokens": lengths,
                     "n_known": np.add.reduceat(known.astype(np.int64), first),
                     "by_count": np.add.reduceat(np.where(known, np.log10(counts + PRIOR), 0.0), first),
-                    "by_class": np.add.reduceat(by_class / np.log(10) - size[classes], first),
+                    "by_class": np.add.reduceat(by_class, first),
                     "rare": [own[~k] for own, k in zip(rare, np.split(known, first[1:]), strict=True)],
                 }
                 row += len(lengths)
@@ -244,7 +280,7 @@ def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (by_count - F.col("n_tokens") * all_tokens).alias("base_score"),
-        (by_count + F.col("by_class")).alias("score"),
+        (F.col("by_class") + F.coalesce("rare_by_count", F.lit(0.0))).alias("score"),
     )
 
 
