@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillflow.llm import exact_dedup, maxent_lm, near_dedup, packing, queries, repeats, sharding, token_files, toxicity
+from tillflow.llm import exact_dedup, language, maxent_lm, near_dedup, packing, queries, repeats, sharding, token_files, toxicity
 from tillflow.llm.tokenizer import TextEncoder, default_tokenizer
 from tillflow.plans.workspace import fresh_path
 
@@ -56,6 +56,10 @@ def texts_of(docs):
 def test_encoder_equals_the_tokenizer():
     tokenizer, encoder = Tokenizer.from_file(default_tokenizer()), TextEncoder.load(default_tokenizer())
     hard = ["a<|endoftext|>b <|ENDOFTEXT|>", "don't... O'Re'll 'sa x.'s", "ΑΣ. İs", "éx Å, 1,2.", "x　y\x1cq\x85w", "語。w.,x", "\x00a b"]
+    hard += ["İ. x", "क़. क़", "שׁ, y", "½, ②."]
+    rng = random.Random(1)
+    odd = [*"aZ.,'İΣé½②Ⅳ\u0301\u0323क़שׁﬁ語 \n1-", "\u0915\u093c", "'s", "ß"]
+    hard += ["".join(rng.choices(odd, k=12)) for _ in range(3000)]
     for text in [t or "" for t in made_up_texts()] + hard:
         want = tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in want), text
@@ -156,6 +160,17 @@ def test_repeats(spark, docs, monkeypatch, crowded):
         assert found[doc_id] == (len(gone), bytes(b for i, b in enumerate(raw) if i not in gone)), doc_id
 
 
+def test_languages_need_letters(spark):
+    """Made-up texts: numbers in circles or fractions are no letters, and without any label all letters stay."""
+    rows = [(1, "½ ② Ⅳ", None), (2, "una casa", "es"), (3, "the house", "en"), (4, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_languages(docs, language.fit_languages(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "es", 3: "en", 4: "und"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_languages(unlabelled, language.fit_languages(unlabelled))
+    assert {r.doc_id for r in kept.collect()} == {2, 3}
+
+
 def test_language_model_counts_exactly(spark, docs):
     texts = {i: [*t.encode().lower().split(), None] for i, t in texts_of(docs).items()}
     counts = collections.Counter(w for i, words in texts.items() if i % 2 for w in words)

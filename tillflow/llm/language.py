@@ -10,7 +10,6 @@ weight per n-gram and language, and a batch is scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ UNKNOWN = "und"
 SLOTS = 1 << 14
 LENGTHS = (1, 2, 3, 4)
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Lower-cases A-Z; digits, punctuation and white space become spaces.
 _LETTER_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
@@ -126,7 +124,7 @@ def predict(model: LanguageModel, texts: list[str | None], rows: int = 256) -> t
     languages, scores = [], []
     for at in range(0, len(texts), rows):
         own = [text or "" for text in texts[at : at + rows]]
-        known = np.array([bool(model.languages and _LETTER.search(text)) for text in own])
+        known = np.array([bool(model.languages) and any(map(str.isalpha, text)) for text in own])
         found = model.scores(np.array([present_ngrams(text) for text in own])) if known.any() else np.zeros((len(own), 1))
         best = found.argmax(1)
         languages += [model.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
@@ -136,7 +134,12 @@ def predict(model: LanguageModel, texts: list[str | None], rows: int = 256) -> t
 
 def keep_languages(docs: DataFrame, model: LanguageModel, accepted: list[str] | None = None) -> DataFrame:
     """``docs``, all columns as they were, without documents in no language:
-    null texts, those without a letter, and those not in ``accepted`` if given."""
+    null texts, those without a letter, and those not in ``accepted`` if given.
+
+    A model that knows no language tells none apart, so every text with a
+    letter stays then."""
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     accepted = set(model.languages if accepted is None else accepted)
 

@@ -23,12 +23,18 @@ def default_tokenizer() -> str:
     """The tokenizer file used when the caller names none."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
+
 # Byte-level BPE writes each byte as one printable character: printable bytes
 # as themselves, the others as the characters from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(256)} - _PRINTABLE))}
 
 
+def _normalized(piece: bytes) -> str:
+    """The piece as the tokenizer sees it. A letter may end in a combining mark then, which belongs to the punctuation after it."""
+    return "".join(map(str.lower, unicodedata.normalize("NFC", piece.decode())))
+
+
 class TextEncoder(dict):
     """Encodes texts to ids packed as little-endian unsigned 32-bit integers.
 
@@ -56,11 +62,11 @@ class TextEncoder(dict):
     def __missing__(self, piece: bytes) -> bytes:
         if piece.isalpha():  # plain letters: no need for the tokenizer's own splitting
             ids = self.model.tokenize(piece.decode())
-        elif piece[-1:] in (b".", b",") and (stem := piece[:-1]).decode()[-1:].isalpha():
-            self[piece] = packed = self[stem] + self[piece[-1:]]
+        elif piece[-1:] in (b".", b",") and _normalized(piece[:-1])[-1:].isalpha():
+            self[piece] = packed = self[piece[:-1]] + self[piece[-1:]]
             return packed
         else:
-            word = "".join(map(str.lower, unicodedata.normalize("NFC", piece.decode())))
+            word = _normalized(piece)
             if word.isalpha():
                 ids = self.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
             else:
