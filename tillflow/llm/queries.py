@@ -3,10 +3,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontaminate, exact_dedup, language, maxent_lm, near_dedup, packing, repeats, sharding, token_files, toxicity
+from tillflow.llm import decontaminate, exact_dedup, language, maxent_lm, near_dedup, packing, personal_data, repeats, sharding, token_files, toxicity
 from tillflow.llm.common import fold
 from tillflow.plans.workspace import fresh_path
 from tillflow.sources.tables import read_table
@@ -89,3 +89,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), capacity=4096).select(
         "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", F.col("offset").cast("long").alias("offset")
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how many of each common kind, a digest
+    of those spans, and all spans as text (``kind:start:end``)."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    common = ("email", "ip", "card", "phone")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common),
+        F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
