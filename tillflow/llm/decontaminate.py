@@ -17,18 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.common import ids_and_text, map_batches
-from tillflow.llm.words import chunks, hash_words
+from tillflow.llm.words import LETTERS_AND_DIGITS, chunks, hash_words
 
 WINDOW = 10
 #: Item words in one automaton (some 300 bytes each); larger benchmarks are searched in blocks.
 BLOCK_WORDS = 300_000
 
-# Digits, lower-case letters and every byte of a non-ASCII character make up
-# words; A-Z are lower-cased and all else separates.
-_WORD_BYTES = bytes(
-    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
-)
-
 
 class WindowAutomaton:
     """A suffix automaton over the words of several items (each word as its
@@ -106,7 +100,7 @@ class WindowAutomaton:
         """Per text its number of words, the spans of leaked words [first, end)
         and the items found. Only runs of item words that are long enough to
         hold a window go through the automaton."""
-        words = hash_words(texts, _WORD_BYTES)
+        words = hash_words(texts, LETTERS_AND_DIGITS)
         at = np.minimum(np.searchsorted(self.vocabulary, words.hashes), max(len(self.vocabulary) - 1, 0))
         known = self.vocabulary[at] == words.hashes if len(self.vocabulary) else np.zeros(len(at), bool)
         begins = np.zeros(len(known) + 1, bool)
@@ -153,7 +147,7 @@ def _automata(benchmark: DataFrame, window: int, block_words: int) -> Iterator[W
     """The automata of the benchmark's items, in blocks of bounded size."""
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").toLocalIterator():
-        if words := hash_words([row.text or ""], _WORD_BYTES).hashes.tolist():
+        if words := hash_words([row.text or ""], LETTERS_AND_DIGITS).hashes.tolist():
             if block and size + len(words) > block_words:
                 yield WindowAutomaton(block, window)
                 block, size = [], 0
@@ -231,7 +225,7 @@ def _cutter(shared, max_coverage: float):
 def _without_words(text: str, spans: list[tuple[int, int]]) -> str:
     """The text without the words in ``spans`` and what separates those of one span."""
     raw = text.encode()
-    places = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_WORD_BYTES))]
+    places = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(LETTERS_AND_DIGITS))]
     kept, at = [], 0
     for first, end in spans:
         kept.append(raw[at : places[first][0]])

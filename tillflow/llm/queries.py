@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontaminate, exact_dedup, language, maxent_lm, near_dedup, packing, personal_data, repeats, sharding, token_files, toxicity
+from tillflow.llm import decontaminate, exact_dedup, language, lexical_search, maxent_lm, near_dedup, packing, personal_data, repeats, sharding, token_files, toxicity
 from tillflow.llm.common import fold
 from tillflow.plans.workspace import fresh_path
 from tillflow.sources.tables import read_table
@@ -106,3 +106,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -14,6 +14,10 @@ CHUNK = 1 << 18
 
 #: Lower-cases A-Z and leaves white space alone to separate words.
 BY_SPACE = ASCII_LOWER
+#: Lower-cases A-Z and makes all ASCII characters but letters and digits spaces.
+LETTERS_AND_DIGITS = bytes(
+    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
+)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.full(1 << 16, _MULTIPLIER, np.uint64))
