@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontaminate, exact_dedup, language, lexical_search, maxent_lm, near_dedup, packing, personal_data, repeats, sharding, token_files, toxicity
+from tillflow.llm import alignment, decontaminate, exact_dedup, language, lexical_search, maxent_lm, near_dedup, packing, personal_data, repeats, sharding, token_files, toxicity
 from tillflow.llm.common import fold
 from tillflow.plans.workspace import fresh_path
 from tillflow.sources.tables import read_table
@@ -111,3 +111,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each benchmark item."""
     return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers over all documents, and rate the links between their ids."""
+    aligned = alignment.align_documents(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counted = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+    rated = alignment.rate_links(aligned.select(*counted, digest, "pairs", "times"))
+    return rated.select(*counted, "n_best", "count_sum", "groups_sha256")

@@ -28,6 +28,7 @@ def default_tokenizer() -> str:
 # as themselves, the others as the characters from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(sorted({*range(256)} - _PRINTABLE))}
+BYTE_OF_CHARACTER = {character: b for b, character in _BYTE_CHARACTERS.items()}
 
 
 def _normalized(piece: bytes) -> str:
