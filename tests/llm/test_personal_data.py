@@ -2,12 +2,15 @@
 the addresses, cards, accounts or numbers below belongs to anybody."""
 
 import collections
+import hashlib
+import os
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillflow.llm import queries
 from tillflow.llm.personal_data import find_personal_data
 
 PATTERNS = {
@@ -55,6 +58,18 @@ def test_common_kinds_equal_a_plain_search(spark):
         assert found[doc_id] == [(a, b, kind) for a, _, b, kind in sorted(want)], text
 
 
+def test_query_counts_and_digests_the_common_kinds(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    texts = collections.Counter((r.doc_id, r.text or "") for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
+    want = collections.Counter()
+    for (doc_id, text), times in texts.items():
+        spans = sorted((m.start(), rank, m.end(), kind) for rank, kind in enumerate(PATTERNS) for m in re.finditer(PATTERNS[kind], text) if valid(kind, m[0]))
+        kinds = [kind for *_, kind in spans]
+        digest = hashlib.sha256(",".join(f"{kind}:{a}:{b}" for a, _, b, kind in spans).encode()).hexdigest()
+        want[(doc_id, *map(kinds.count, PATTERNS), digest)] += times
+    assert collections.Counter(tuple(r)[:6] for r in queries.personal_data_spans(spark, folder).collect()) == want
+
+
 def test_very_long_runs_are_read_once(spark):
     """A search that began anew at each character would take hours here."""
     texts = ["a" * 2_000_000, "1" * 2_000_000, "1 " * 1_000_000, "+1" + " " * 2_000_000, "a@b.c " * 100_000]

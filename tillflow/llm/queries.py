@@ -97,12 +97,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     common = ("email", "ip", "card", "phone")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common),
+        *map(number, common),
         F.sha2(written(F.filter("spans", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
