@@ -16,6 +16,8 @@ from tillflow.operators import (
     mix,
     quality,
     rankings,
+    returns,
+    standardize,
     star,
     timeseries,
 )
@@ -65,6 +67,9 @@ CASES = {
     "basket_product_pairs": baskets.BASKET_PRODUCT_PAIRS_SQL,
     "basket_size_distribution": baskets.BASKET_SIZE_DISTRIBUTION_SQL,
     "discount_by_category": mix.DISCOUNT_BY_CATEGORY_SQL,
+    "standardize_transactions": standardize.STANDARDIZE_TRANSACTIONS_SQL,
+    "match_returns_to_sales": returns.MATCH_RETURNS_TO_SALES_SQL,
+    "discount_effect_on_units": mix.DISCOUNT_EFFECT_ON_UNITS_SQL,
     "price_band_histogram": mix.PRICE_BAND_HISTOGRAM_SQL,
     "payment_mix_by_store": mix.PAYMENT_MIX_BY_STORE_SQL,
     "category_share_by_month": mix.CATEGORY_SHARE_BY_MONTH_SQL,

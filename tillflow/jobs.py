@@ -29,6 +29,8 @@ from tillflow.operators import (
     models,
     quality,
     rankings,
+    returns,
+    standardize,
     star,
     timeseries,
 )
@@ -103,6 +105,17 @@ def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_key_groups(cleaning.complete_rows(read_staging(spark, data_dir)))
 
 
+def standardize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions with one spelling per value, written as
+    transactions_standard and read back."""
+    return workspace.publish(standardize.standardize_transactions(read_staging(spark, data_dir)), "transactions_standard")
+
+
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return with the latest earlier sale of the same customer and product."""
+    return returns.match_returns_to_sales(read_staging(spark, data_dir))
+
+
 # Star schema
 
 
@@ -298,6 +311,11 @@ def discount_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.discount_by_category(_clean(spark, data_dir))
 
 
+def discount_effect_on_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the extra units per sale for each further point of discount."""
+    return mix.discount_effect_on_units(_clean(spark, data_dir))
+
+
 def price_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, units and revenue per unit-price band."""
     return mix.price_band_histogram(_clean(spark, data_dir))
@@ -355,6 +373,11 @@ def duplicate_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.duplicate_file_deliveries(_drops(spark, data_dir))
 
 
+def revenue_restated_by_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month of sale as it grew with each month of landing files."""
+    return ingest.revenue_restated_by_late_files(_drops(spark, data_dir))
+
+
 def store_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and sale date: records landed against clean transactions kept."""
     return ingest.store_daily_reconciliation(_drops(spark, data_dir))

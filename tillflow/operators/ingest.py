@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schema as S
 from tillflow.functions.timeparse import parse_minute
+from tillflow.operators import cleaning
 from tillflow.plans.workspace import materialize
 from tillflow.sources import csv_records as C
 
@@ -111,8 +112,6 @@ def store_daily_reconciliation(drops: DataFrame) -> DataFrame:
 
     Both sides are aggregated to one row per store and date before they are
     joined, so the join never sees more than one row per key on either side."""
-    from tillflow.operators import cleaning
-
     # Both sides start from the typed records: the files are parsed once.
     typed = materialize(C.staging_rows(drops), "reconciliation-records")
     date = F.to_date(parse_minute(F.col(S.TIME))).alias(S.DATE)
@@ -137,3 +136,22 @@ def store_daily_reconciliation(drops: DataFrame) -> DataFrame:
         "clean_revenue",
         (F.col("landed_records") - F.coalesce("clean_transactions", zero)).alias("dropped"),
     )
+
+
+def revenue_restated_by_late_files(drops: DataFrame) -> DataFrame:
+    """How each month's revenue grew as files with its sales kept landing.
+
+    One row per month of sale and month of landing (UTC): the transactions and
+    revenue that arrived then, and ``revenue_to_date``, which a report at the
+    end of the landing month would have shown. A transaction counts where it
+    first arrived (by landing time, file name and record number), so a
+    re-delivered file adds nothing."""
+    rows = C.staging_rows(drops, keep=("landed_at", "file_name", "record_no")).filter(cleaning.positive_condition())
+    complete = cleaning.parse_transaction_time(rows).filter(cleaning.complete_condition(S.STAGING_COLUMNS))
+    arrivals = cleaning.deduplicate(complete, order=["landed_at", "file_name", "record_no"])
+    landed_on = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / F.lit(86400)).cast("int"))
+    added = arrivals.groupBy(F.to_date(F.trunc(S.TIME, "month")).alias("sale_month"), F.trunc(landed_on, "month").alias("landed_month")).agg(
+        F.count(F.lit(1)).alias("added_transactions"), F.sum(S.TOTAL).cast(S.SUM_MONEY).alias("added_revenue")
+    )
+    so_far = Window.partitionBy("sale_month").orderBy("landed_month")
+    return added.withColumn("revenue_to_date", F.sum("added_revenue").over(so_far).cast(S.SUM_MONEY))

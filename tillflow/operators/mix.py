@@ -114,3 +114,55 @@ SELECT TransactionYear, TransactionMonth, productcategory, revenue,
        CASE WHEN month_total <> 0 THEN CAST(revenue AS DOUBLE) / month_total END AS share
 FROM totals
 """
+
+
+def discount_effect_on_units(clean: DataFrame) -> DataFrame:
+    """Per category, how many more units a sale has for each further percentage
+    point of discount, comparing only sales of the same product and month.
+
+    This is the slope of a least-squares fit with one intercept per product
+    and month. The intercepts drop out when each group is measured from its
+    own means, so one aggregation per group and one over the groups give
+    slope and standard error; no rows are gathered. The slope is null where
+    the discount never varies within a group, and the standard error also
+    where there are no more rows than fitted values."""
+    units, discount = F.col(S.QUANTITY).cast("double"), F.col(S.DISCOUNT).cast("double")
+    groups = clean.groupBy(S.CATEGORY, S.PRODUCT, S.YEAR, S.MONTH).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx(units, discount).alias("xx"),
+        F.regr_sxy(units, discount).alias("xy"),
+        F.regr_syy(units, discount).alias("yy"),
+    )
+    sums = groups.groupBy(S.CATEGORY).agg(
+        F.sum("n").alias("transactions"), F.count(F.lit(1)).alias("groups"), *(F.sum(c).alias(c) for c in ("xx", "xy", "yy"))
+    )
+    varies, spare = F.col("xx") > 0, F.col("transactions") - F.col("groups") - 1
+    slope = F.try_divide("xy", "xx")
+    residuals = F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0))
+    return sums.select(
+        S.CATEGORY,
+        "transactions",
+        "groups",
+        F.when(varies, F.round(slope, 6)).alias("units_per_point"),
+        F.when(varies & (spare > 0), F.round(F.sqrt(F.try_divide(F.try_divide(residuals, spare), F.col("xx"))), 6)).alias("standard_error"),
+    )
+
+
+DISCOUNT_EFFECT_ON_UNITS_SQL = STAGED_ROWS_SQL + """,
+centred AS (
+    SELECT productcategory, CAST(discountapplied AS DOUBLE) - avg(discountapplied) OVER g AS x,
+           quantity - avg(quantity) OVER g AS y, productid, TransactionYear, TransactionMonth,
+           max(discountapplied) OVER g > min(discountapplied) OVER g AS varies
+    FROM clean WINDOW g AS (PARTITION BY productcategory, productid, TransactionYear, TransactionMonth)
+),
+sums AS (
+    SELECT productcategory, count(*) AS n, count(DISTINCT (productid, TransactionYear, TransactionMonth)) AS groups,
+           sum(x * x) AS xx, sum(x * y) AS xy, sum(y * y) AS yy, bool_or(varies) AS varies
+    FROM centred GROUP BY 1
+)
+SELECT productcategory, CAST(n AS BIGINT) AS transactions, CAST(groups AS BIGINT) AS groups,
+       CASE WHEN varies THEN round(xy / xx, 6) END AS units_per_point,
+       CASE WHEN varies AND n > groups + 1
+            THEN round(sqrt(greatest(yy - xy * xy / xx, 0) / (n - groups - 1) / xx), 6) END AS standard_error
+FROM sums
+"""
