@@ -9,6 +9,9 @@
     python -m tillflow import_csv_folder /landing/pos --table retail.transactions --mode append
     python -m tillflow import_database jdbc:mysql://host/shop --source-table transactions \\
         --split-column totalamount --user reader --table retail.transactions_raw
+    python -m tillflow publish_database jdbc:mysql://host/shop --source-table transactions \\
+        --split-column totalamount --user reader --database retail --mode overwrite
+    python -m tillflow load_csv_folder /landing/pos --database retail
 
 A job reads its input tables from the folder SOURCE (``<name>.parquet``), or
 its clean rows from a published table (``table:<name>``). ``--output`` writes
@@ -30,7 +33,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import jobs
-from tillflow.plans import catalog, warehouse, workspace
+from tillflow.plans import catalog, versions, warehouse, workspace
 from tillflow.sources import csv_records, jdbc
 from tillflow.sources.tables import read_staging
 
@@ -47,7 +50,22 @@ def import_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return jdbc.import_table(spark, args.source, args.source_table, properties, args.split_column)
 
 
-IMPORTS = {"import_csv_folder": import_csv_folder, "import_database": import_database}
+def publish_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Import a whole database table and publish the six warehouse tables from it."""
+    return warehouse.publish_database(import_database(spark, args), args.database or "retail", args.mode)
+
+
+def load_csv_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a folder's new CSV files to the staging table and switch readers to a rebuilt warehouse."""
+    return versions.warehouse_from_files(csv_records.read_landed_files(spark, args.source), args.database or "retail")
+
+
+IMPORTS = {
+    "import_csv_folder": import_csv_folder,
+    "import_database": import_database,
+    "publish_database": publish_database,
+    "load_csv_folder": load_csv_folder,
+}
 
 
 def job_names() -> list[str]:
@@ -80,7 +98,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result to this path")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--table", help="write the result to this catalog table (database.table)")
-    parser.add_argument("--database", help="build_warehouse: the database to build")
+    parser.add_argument("--database", help="the database that build_warehouse, publish_database and load_csv_folder build")
     parser.add_argument("--mode", default="errorifexists", help="write mode of --output, --table and --database")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--source-table", help="import_database: the table to read")
@@ -96,12 +114,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'python -m tillflow list'")
     if not args.source:
         parser.error("source is required")
-    if args.job == "import_database" and not (args.source_table and args.split_column):
-        parser.error("import_database needs --source-table and --split-column")
+    if args.job in ("import_database", "publish_database") and not (args.source_table and args.split_column):
+        parser.error(f"{args.job} needs --source-table and --split-column")
     if args.table and args.table.count(".") != 1:
         parser.error("--table takes database.table")
-    if args.database and args.job != "build_warehouse":
-        parser.error("--database is for build_warehouse; other jobs take --table")
+    if args.database and args.job not in ("build_warehouse", "publish_database", "load_csv_folder"):
+        parser.error("--database is for jobs that build a warehouse; other jobs take --table")
 
     spark = SparkSession.builder.appName(f"tillflow {args.job}").getOrCreate()
     result = result_of(spark, args)

@@ -34,7 +34,7 @@ from tillflow.operators import (
     star,
     timeseries,
 )
-from tillflow.plans import exports, incremental, warehouse, workspace
+from tillflow.plans import exports, incremental, versions, warehouse, workspace
 from tillflow.sources import csv_records, staging_load
 from tillflow.sources.tables import (
     read_csv_drops,
@@ -430,6 +430,18 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.build_warehouse(read_staging(spark, data_dir), database)
 
 
+def publish_retail_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six warehouse tables in a new database and describe every column published."""
+    database = workspace.fresh_database(spark, "retail")
+    return warehouse.publish_database(read_staging(spark, data_dir), database)
+
+
+def warehouse_from_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the landed files to the staging table and rebuild the warehouse from all its rows; the clean table."""
+    database = workspace.fresh_database(spark, "folder")
+    return versions.warehouse_from_files(_drops(spark, data_dir), database, existing=read_staging(spark, data_dir))
+
+
 def keyed_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish keyed dimensions and the keyed fact; the fact read back."""
     database = workspace.fresh_database(spark, "keyed")

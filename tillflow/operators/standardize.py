@@ -61,7 +61,7 @@ def apply_spellings(rows: DataFrame, spellings: DataFrame, columns: list[str]) -
         else:
             # Rows of one value go to many tasks, each with its own copy of the entry.
             spread = F.pmod(F.xxhash64(*names), F.lit(SPREAD)).alias("spread")
-            copies = own.select("*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long").alias("spread"))
+            copies = own.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("spread"))
             rows = rows.select("*", spread).join(copies, [column, "spread"], "left")
         rows = rows.withColumn(column, F.coalesce("standard", column)).select(*names)
     return rows
@@ -75,6 +75,8 @@ def standardize_transactions(staging: DataFrame) -> DataFrame:
     sales that differed in spelling only are duplicates and leave one row."""
     spellings = materialize(learn_spellings(staging, SPELLED_COLUMNS), "spellings")
     complete = cleaning.complete_rows(staging)  # drops the same rows before and after respelling
+    if spellings.count() > BROADCAST_ENTRIES:
+        complete = complete.distinct()  # a row with very many copies would stay together in a shuffle join
     deduplicated = apply_spellings(complete, spellings, SPELLED_COLUMNS).transform(cleaning.deduplicate)
     return cleaning.add_calendar_parts(deduplicated).select(*S.CLEAN_COLUMNS, F.col(S.TIME).alias("transaction_time"))
 

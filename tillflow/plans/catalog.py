@@ -35,6 +35,14 @@ def leftover_location(spark: SparkSession, name: str) -> str | None:
     return folder if files.exists(path) and len(files.listStatus(path)) else None
 
 
+def _files_without_owner(spark: SparkSession, name: str) -> str | None:
+    """The folder of ``name`` when dropping the table would leave its files:
+    a killed write left them, or the table was declared on such files before."""
+    if table_exists(spark, name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+    return leftover_location(spark, name)
+
+
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
     """Create the empty Parquet table ``name`` with ``schema`` if absent."""
     if not table_exists(spark, name):
@@ -49,9 +57,12 @@ def write_table(df: DataFrame, name: str, mode: str = "errorifexists", partition
     killed write left in the table's folder."""
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
-    if mode == "overwrite" and not partition_by and (folder := leftover_location(spark := df.sparkSession, name)):
-        # Spark refuses to create a table over files, so the folder becomes the table and is then overwritten.
-        spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
+    spark = df.sparkSession
+    if mode == "overwrite" and not partition_by and (folder := _files_without_owner(spark, name)):
+        # Spark refuses to create a managed table over files, so the table is declared on them and then overwritten.
+        if not table_exists(spark, name) or spark.table(name).schema != df.schema:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
         df.write.insertInto(name, overwrite=True)
         return
     writer = df.write.format("parquet").mode(mode)

@@ -29,8 +29,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.operators import checks, cleaning, star
+from tillflow.operators import cleaning, star
 from tillflow.plans import catalog
 from tillflow.plans.workspace import materialize
 
@@ -73,7 +74,7 @@ def import_raw(staging: DataFrame, database: str, mode: str = "errorifexists") -
     catalog.land_raw(cleaning.flatten_store_newlines(staging), name, mode)
     table = spark.table(name)
     log.info("%s holds %d rows", name, table.count())
-    for row in checks.preview(table).collect():
+    for row in table.limit(5).collect():  # the first rows at hand; a sorted preview would read the whole table
         log.info("%s", row)
     return table
 
@@ -102,6 +103,23 @@ def build_warehouse(
     return table_counts(spark, database)
 
 
+def publish_database(staging: DataFrame, database: str = "retail", mode: str = "errorifexists") -> DataFrame:
+    """Build the six warehouse tables in ``database``, where dashboards find
+    them by name, and describe what was published: every table's columns in
+    order with their types, the table's rows and how many of them are filled.
+
+    Other tables of the database stay as they are."""
+    spark = staging.sparkSession
+    build_warehouse(staging, database, mode)
+    columns = []
+    for name in TARGETS:
+        table = spark.table(f"{database}.{name}")
+        rows, *filled = table.agg(F.count(F.lit(1)), *(F.count(c) for c in table.columns)).first()
+        columns += [(name, i, c, kind, rows, n) for i, ((c, kind), n) in enumerate(zip(table.dtypes, filled, strict=True), 1)]
+    schema = "table_name string, position int, column_name string, data_type string, row_count bigint, filled bigint"
+    return spark.createDataFrame(columns, schema)
+
+
 def table_counts(spark: SparkSession, database: str) -> DataFrame:
     """Row count of each warehouse table. Counting a Parquet table reads only
     its footers. (Observing the counts during the writes would save even
