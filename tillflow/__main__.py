@@ -34,13 +34,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import jobs
 from tillflow.plans import catalog, versions, warehouse, workspace
-from tillflow.sources import csv_records, jdbc
+from tillflow.sources import csv_lines, csv_records, jdbc
 from tillflow.sources.tables import read_staging
 
 
 def import_csv_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Typed staging rows of all CSV files below a folder."""
-    return csv_records.staging_rows(csv_records.read_landed_files(spark, args.source))
+    records = csv_lines.read_records(spark, args.source).where("record_no > 0")
+    return csv_records.staging_of_records(csv_records.with_fields(records))
 
 
 def import_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

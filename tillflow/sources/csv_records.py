@@ -38,16 +38,16 @@ BYTE_ORDER_MARK = "﻿"
 # iteration, so a field of thousands of doubled quotes cannot exhaust a
 # task's stack.
 _PLAIN_RUN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_QUOTED_RUN = r'"(?:[^"]++|"")*+'
-_RECORD_FIELD = rf"(?:{_QUOTED_RUN}(?:\"{_PLAIN_RUN})?|{_PLAIN_RUN})"
+QUOTED_RUN = r'"(?:[^"]++|"")*+'
+RECORD_FIELD = rf"(?:{QUOTED_RUN}(?:\"{_PLAIN_RUN})?|{_PLAIN_RUN})"
 # A record: fields separated by commas, ended by LF, CRLF or the end of the text.
-RECORD_PATTERN = rf"({_RECORD_FIELD}(?:,{_RECORD_FIELD})*+)(?:\r?\n|\z)"
+RECORD_PATTERN = rf"({RECORD_FIELD}(?:,{RECORD_FIELD})*+)(?:\r?\n|\z)"
 # A field inside one record's text, with the comma before it: quoted fields
 # may hold line breaks. Records are matched with a comma put in front, so
 # every match is non-empty and none is skipped after an empty first field.
-FIELD_PATTERN = rf',({_QUOTED_RUN}(?:"[^,]*+)?|[^,]*+)'
+FIELD_PATTERN = rf',({QUOTED_RUN}(?:"[^,]*+)?|[^,]*+)'
 # A quoted field without its closing quote.
-UNCLOSED_PATTERN = rf"^{_QUOTED_RUN}$"
+UNCLOSED_PATTERN = rf"^{QUOTED_RUN}$"
 # Parts of a quoted field: the content between the quotes and what follows.
 _QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
@@ -137,8 +137,12 @@ def staging_rows(drops: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging rows of every record of every file, line feeds in store
     locations made spaces; ``keep`` names file or record columns to carry
     along (file_id, file_name, landed_at, record_no)."""
-    texts = data_records(drops).select(*keep, *text_fields())
-    typed = type_fields(texts)
+    return staging_of_records(data_records(drops), keep)
+
+
+def staging_of_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed staging rows of records with their ``fields``."""
+    typed = type_fields(records.select(*keep, *text_fields()))
     return typed.withColumn(S.STORE, flatten_newlines(F.col(S.STORE))).select(*keep, *S.STAGING_COLUMNS)
 
 
@@ -170,11 +174,9 @@ def read_landed_files(spark, folder: str) -> DataFrame:
     stable hash of the path), file_name (path below the folder), landed_at
     (modification time) and body (full text), ready for the functions above.
 
-    Each file is read whole by one task, so a record that spans lines is
-    never cut; parallelism comes from the number of files."""
-    root = folder.rstrip("/") + "/"
+    Each file is read whole by one task; parallelism comes from the number of
+    files. :func:`tillflow.sources.csv_lines.read_records` splits large ones."""
     path = F.col("_metadata.file_path")
-    relative = F.regexp_replace(path, r"^.*?" + _quote(root), "")
     files = (
         spark.read.format("text")
         .option("wholetext", "true")
@@ -183,11 +185,16 @@ def read_landed_files(spark, folder: str) -> DataFrame:
     )
     return files.select(
         F.xxhash64(path).alias("file_id"),
-        relative.alias("file_name"),
+        name_below(path, folder).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
 
 
+def name_below(path: Column, folder: str) -> Column:
+    """The part of a file's path below ``folder``."""
+    return F.regexp_replace(path, r"^.*?" + _quote(folder.rstrip("/") + "/"), "")
+
+
 def _quote(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() and c not in "/_" else c for c in text)
