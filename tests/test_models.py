@@ -196,3 +196,10 @@ def test_association_rules_brute_force(clean):
     assert got.keys() == want.keys()
     for key, values in want.items():
         assert got[key] == pytest.approx(values)
+
+
+@pytest.mark.parametrize("customers", [1, 2, 3])
+def test_few_customers_make_few_segments(spark, clean, customers):
+    few = [r[0] for r in clean.select(S.CUSTOMER).distinct().orderBy(S.CUSTOMER).limit(customers).collect()]
+    found = models.customer_segments_kmeans(clean.filter(F.col(S.CUSTOMER).isin(few))).collect()
+    assert len(found) == customers and {r.segment for r in found} <= set(range(customers))

@@ -149,3 +149,13 @@ def test_old_files_are_loaded(spark):
         os.utime(f"{root}/landing/{name}", (stamp, stamp))
         stream.start(landed_files_stream(spark, f"{root}/landing"), f"{root}/checkpoint").awaitTermination()
     assert quantities(stream, spark) == [("new.csv", 1), ("old.csv", 1)]
+
+
+def test_a_file_name_is_ingested_once(spark, sf0001):
+    """Within a batch, and when it lands again in a later one; a replayed batch takes its files again."""
+    drops = spark.read.parquet(f"{sf0001}/csv_drops.parquet").select("file_name", "landed_at", "body")
+    stream = LandedFileStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    later = drops.withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY"))
+    for files, batch in ((drops.union(later), 0), (drops.union(later), 0), (later, 1)):
+        stream.process_batch(files, batch)
+    assert stream.raw(spark).count() == csv_records.staging_rows(drops).count()

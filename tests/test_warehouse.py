@@ -123,13 +123,13 @@ def test_rebuild_touched_dates_equals_full_build(spark, sf001):
         path = workspace.fresh_path(spark, "test-late")
         early = drops.filter(F.col("landed_at") < F.lit(cutoff))
         late = drops.filter(F.col("landed_at") >= F.lit(cutoff))
-        incremental.build_fact_by_date(csv_records.staging_rows(early), path)
+        records = workspace.fresh_path(spark, "test-records")
+        incremental.add_records(csv_records.staging_rows(early), records, path)
         before = {
             d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path) if d.startswith(S.DATE)
         }
-        touched = incremental.rebuild_touched_dates(
-            csv_records.staging_rows(drops), csv_records.staging_rows(late), path
-        )
+        for _ in range(2):  # adding the same records again changes nothing
+            touched = incremental.add_records(csv_records.staging_rows(late), records, path)
         got = incremental.read_fact_by_date(spark, path)
         want = incremental.fact_of_records(csv_records.staging_rows(drops))
         assert bag(got) == bag(want)
@@ -139,6 +139,13 @@ def test_rebuild_touched_dates_equals_full_build(spark, sf001):
                 assert os.path.getmtime(os.path.join(path, d)) == mtime
 
 
+def test_no_clean_record_gives_an_empty_fact_table(spark, staging):
+    fact = workspace.fresh_path(spark, "test-no-fact")
+    unclean = staging.filter("quantity < 0").union(staging.limit(5).withColumn(S.TIME, F.lit("unknown")))
+    incremental.add_records(unclean, workspace.fresh_path(spark, "test-no-records"), fact)
+    assert incremental.read_fact_by_date(spark, fact).count() == 0
+
+
 def test_staging_load_appends(spark, sf001):
     from tillflow.sources.staging_load import STAGING_TABLE, load_csv_staging
 

@@ -466,12 +466,12 @@ def reprocess_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     the later files touch."""
     drops = _drops(spark, data_dir)
     cutoff = drops.select(F.percentile_approx("landed_at", 0.5)).first()[0]
-    path = workspace.fresh_path(spark, "fact-by-date")
+    records, fact = (workspace.fresh_path(spark, label) for label in ("records-by-date", "fact-by-date"))
     early = drops.filter(F.col("landed_at") < F.lit(cutoff))
     late = drops.filter(F.col("landed_at") >= F.lit(cutoff))
-    incremental.build_fact_by_date(csv_records.staging_rows(early), path)
-    incremental.rebuild_touched_dates(csv_records.staging_rows(drops), csv_records.staging_rows(late), path)
-    return incremental.read_fact_by_date(spark, path)
+    for files in (early, late):
+        incremental.add_records(csv_records.staging_rows(files), records, fact)
+    return incremental.read_fact_by_date(spark, fact)
 
 
 # Approximate and sampled reports

@@ -2,9 +2,9 @@
 
 ``merge_new_transactions`` processes landed files one landing day at a time
 into a keyed clean table, inserting only transactions whose key is new, and
-records processed days so a rerun is a no-op. ``rebuild_touched_dates``
-keeps a fact table partitioned by date current by rewriting only the dates
-that new files touch.
+records processed days so a rerun is a no-op. ``add_records`` keeps a fact
+table partitioned by date current by rewriting only the dates that new
+records touch.
 
 Both tables are partitioned by date. The key of a transaction includes its
 minute, so its date is part of the key: the anti-join against existing keys
@@ -117,33 +117,25 @@ def fact_of_records(staging: DataFrame) -> DataFrame:
     return star.fact_retail(cleaning.clean_transactions(staging))
 
 
-def build_fact_by_date(staging: DataFrame, fact_path: str) -> None:
-    """Write the fact table of ``staging`` partitioned by date (full rebuild)."""
-    write_partitioned(fact_of_records(staging), fact_path, [S.DATE])
-
-
-def rebuild_touched_dates(all_staging: DataFrame, new_staging: DataFrame, fact_path: str) -> list:
-    """Rewrite only the fact partitions of dates for which a new record parses,
-    from all records landed so far; other partitions are not touched.
-
-    Returns the rebuilt dates. The touched dates are at most the calendar
-    days the new records span, so they are gathered to drive the rebuild;
-    the filter on them reaches below deduplication, whose key contains the
-    minute, so only those dates' records are cleaned."""
-    touched = [
-        r[0]
-        for r in new_staging.select(F.to_date(parse_minute(F.col(S.TIME))).alias("d"))
-        .filter(F.col("d").isNotNull())
-        .distinct()
-        .collect()
-    ]
-    if not touched:
-        return []
-    in_touched = F.to_date(parse_minute(F.col(S.TIME))).isin(touched)
-    rebuilt = fact_of_records(all_staging.filter(in_touched))
-    write_partitioned(rebuilt, fact_path, [S.DATE])
+def add_records(staging: DataFrame, records_path: str, fact_path: str) -> list[datetime.date]:
+    """Keep new typed records by the date of their sale, and bring the fact
+    table partitioned by date up to date. Returns the dates rebuilt.
+
+    Only the partitions of the new records' dates are read and rewritten, in
+    both tables; the files of earlier records are never parsed again. Records
+    whose time does not parse have no date and no fact. Adding records again,
+    as after a stop, changes no fact, since copies leave one row."""
+    spark, date = staging.sparkSession, F.to_date(parse_minute(F.col(S.TIME)))
+    dated = materialize(staging.withColumn(S.DATE, date).filter(F.col(S.DATE).isNotNull()), "dated-records")
+    touched = [r[0] for r in dated.select(S.DATE).distinct().collect()]  # calendar days, so few
+    write_partitioned(dated, records_path, [S.DATE], mode="append")
+    records = spark.read.schema(dated.schema).parquet(records_path).filter(F.col(S.DATE).isin(touched))
+    write_partitioned(fact_of_records(records), fact_path, [S.DATE])
     return touched
 
 
 def read_fact_by_date(spark: SparkSession, fact_path: str) -> DataFrame:
-    return spark.read.parquet(fact_path).select(*S.FACT_COLUMNS)
+    """The fact table; without rows while no record was clean."""
+    types = {f.name: f.dataType for f in keyed_schema().fields}
+    schema = T.StructType([T.StructField(c, types[c]) for c in S.FACT_COLUMNS])
+    return spark.read.schema(schema).parquet(fact_path).select(*S.FACT_COLUMNS)

@@ -66,6 +66,7 @@ TABLES = {
     "daily": f"{_MEASURES}, {S.DATE} date",
     "hourly": f"{S.STORE} string, window_start timestamp_ntz, {_MEASURES}, {BATCH} bigint",
     "progress": f"last_landing timestamp, {BATCH} bigint",
+    "files": f"file_name string, {BATCH} bigint",
 }
 
 
@@ -129,8 +130,8 @@ def _overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 class LandedFileStream:
     """Batch steps and result readers of the landed-file stream, over tables
-    in one folder: ``raw``, ``clean``, ``daily``, ``hourly`` and
-    ``progress``."""
+    in one folder: ``raw``, ``clean``, ``daily``, ``hourly``, ``progress``
+    and ``files``, the names taken in. A name that lands again is skipped."""
 
     def __init__(self, root: str, late_days: int = 7):
         self.root = root.rstrip("/")
@@ -153,16 +154,23 @@ class LandedFileStream:
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
         """Run all steps for one micro-batch of landed files."""
         spark = files.sparkSession
-        files = files.select("file_name", "landed_at", "body").persist()
+        files = self._new_files(spark, files.select("file_name", "landed_at", "body"), batch_id).persist()
         try:
             if not files.isEmpty():
                 self._process(spark, files, batch_id)
         finally:
             files.unpersist()
 
+    def _new_files(self, spark: SparkSession, files: DataFrame, batch_id: int) -> DataFrame:
+        """The first file of each name that no earlier batch took in."""
+        taken = self._read(spark, "files").filter(F.col(BATCH) < batch_id)
+        first = Window.partitionBy("file_name").orderBy("landed_at", F.xxhash64("body"))
+        return files.join(taken, "file_name", "left_anti").withColumn("nth", F.row_number().over(first)).filter("nth = 1").drop("nth")
+
     def _process(self, spark: SparkSession, files: DataFrame, batch_id: int) -> None:
         bounds = files.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last")).first()
         records = csv_records.staging_rows(files, keep=("file_name", "landed_at", "record_no"))
+        _overwrite(files.select("file_name", F.lit(batch_id).alias(BATCH)), self.path("files"), [BATCH])
         self._write_raw(records, batch_id)
         touched = self._write_clean(spark, records, batch_id, bounds["first"])
         self._write_progress(spark, batch_id, bounds["last"])
