@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
-from tillflow.operators import approx, cleaning, models, rankings
+from tillflow.operators import approx, cleaning, customer_value, models, rankings
 from tillflow.sources.tables import read_staging
 
 
@@ -203,3 +203,23 @@ def test_few_customers_make_few_segments(spark, clean, customers):
     few = [r[0] for r in clean.select(S.CUSTOMER).distinct().orderBy(S.CUSTOMER).limit(customers).collect()]
     found = models.customer_segments_kmeans(clean.filter(F.col(S.CUSTOMER).isin(few))).collect()
     assert len(found) == customers and {r.segment for r in found} <= set(range(customers))
+
+
+def test_customer_value_beats_simple_forecasts(spark, clean):
+    found = customer_value.customer_value_forecast(clean).toPandas()
+    rows = clean.select(S.CUSTOMER, S.DATE, S.TOTAL).toPandas()
+    latest, days = rows[S.DATE].max(), datetime.timedelta(days=180)
+    last = rows[rows[S.DATE] > latest - days].groupby(S.CUSTOMER)[S.TOTAL].sum()
+    before = rows[(rows[S.DATE] <= latest - days) & (rows[S.DATE] > latest - 2 * days)].groupby(S.CUSTOMER)[S.TOTAL].sum()
+    assert set(found[S.CUSTOMER]) == set(rows[S.CUSTOMER]) and len(found) == rows[S.CUSTOMER].nunique()
+    assert (found.actual_revenue == found[S.CUSTOMER].map(last).fillna(Decimal(0))).all()
+    known = set(rows[rows[S.DATE] <= latest - days][S.CUSTOMER])
+    assert (found.backtest_revenue.notna() == found[S.CUSTOMER].isin(known)).all()
+    assert np.isfinite(found.predicted_revenue).all() and (found.predicted_revenue >= 0).all()
+    tested = found[found.backtest_revenue.notna()]
+    actual = tested.actual_revenue.astype(float)
+    repeated = tested[S.CUSTOMER].map(before).fillna(0).astype(float)
+    error = (tested.backtest_revenue - actual).abs().mean()
+    assert error < 0.9 * (repeated - actual).abs().mean() and error < 0.9 * (actual.median() - actual).abs().mean()
+    assert customer_value.customer_value_forecast(clean.limit(0)).count() == 0
+    assert customer_value.customer_value_forecast(clean.limit(1)).first().predicted_revenue >= 0

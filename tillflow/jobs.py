@@ -22,6 +22,7 @@ from tillflow.operators import (
     baskets,
     checks,
     cleaning,
+    customer_value,
     customers,
     ingest,
     measures,
@@ -510,6 +511,11 @@ def customer_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.customer_churn_scoring(_clean(spark, data_dir))
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer will spend in the next 180 days, with a backtest."""
+    return customer_value.customer_value_forecast(_clean(spark, data_dir))
+
+
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue forecast per category for the next 28 days."""
     return models.daily_revenue_forecast(_clean(spark, data_dir))
