@@ -8,6 +8,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -182,6 +183,24 @@ def test_language_model_counts_exactly(spark, docs):
         assert r.score < 0
 
 
+def test_word_probabilities_add_up_to_one():
+    """With any weights, after any words."""
+    rng = np.random.default_rng(2)
+    counts = rng.integers(1, 500, 300)
+    classes = maxent_lm.build_classes(np.sort(counts)[::-1] + maxent_lm.PRIOR)
+    weights = rng.normal(size=(1 << 10, maxent_lm.CHOICES)).astype(np.float32)
+    context = np.repeat(rng.integers(0, 1 << 62, (maxent_lm.DISTANCES + 1, 1)).astype(np.uint64), len(counts), axis=1)
+    token, nodes, picks, rows = maxent_lm._choices(classes, np.arange(len(counts)), context, len(weights))
+    plain = np.zeros(len(counts))
+    for i in range(len(token)):  # a plain evaluation of every softmax on the way to each word
+        scores = [float(classes.bias[nodes[i], c]) + sum(float(weights[r[i], c]) for r in rows) for c in range(maxent_lm.CHOICES)]
+        plain[token[i]] += scores[picks[i]] - math.log(sum(map(math.exp, scores)))
+    assert np.exp(plain).sum() == pytest.approx(1, abs=1e-5)
+    found = maxent_lm._scores(weights, classes.bias[nodes], rows)
+    chosen = found[np.arange(len(picks)), picks] - np.log(np.exp(found).sum(1))
+    assert np.bincount(token, chosen) == pytest.approx(plain, abs=1e-4)
+
+
 def test_language_model_keeps_what_one_partition_teaches(spark):
     """Made-up texts of word couples: one partition has couples of its own."""
     rng = random.Random(2)

@@ -3,8 +3,8 @@
 The probability of a token is factored by classes: a softmax chooses a class,
 and within each class a softmax of its own chooses among its words or, if it
 has many, among smaller classes. Every softmax is driven by hashed features of
-the words before the token (single words at a distance of one to three, and
-the last two together). Classes of one level have about equal shares of the
+the words before the token (the last word, the one before it, and both
+together). Classes of one level have about equal shares of the
 tokens, so frequent words need few choices. The weights are trained by gradient
 steps in every partition. Each feature's are then averaged over the partitions
 that have it, by how often they do; counts cover the whole corpus.
@@ -26,9 +26,11 @@ from tillflow.plans.workspace import materialize
 
 #: Each softmax chooses among so many, by one hexadecimal digit of a word's place.
 CHOICES, DIGITS = 16, 13
-DISTANCES = 3
-#: Feature slots for each different word, and the most that a worker's memory is to hold.
-SLOTS_PER_WORD, MOST_SLOTS = 8, 1 << 21
+DISTANCES = 2
+#: Training tokens for each feature slot, and the fewest and most slots; more do not fit a worker's memory.
+TOKENS_PER_SLOT, FEWEST_SLOTS, MOST_SLOTS = 32, 1 << 18, 1 << 21
+#: Training tokens in a task for each slot it sends, so that all tasks together send less than they read.
+TOKENS_PER_SENT_SLOT = 6
 #: Slots whose weights travel together.
 BLOCK = 1 << 10
 #: The most words whose counts go to every worker; counts of rarer ones are joined.
@@ -116,14 +118,13 @@ def _choices(classes: Classes, leaves: np.ndarray, features: np.ndarray, slots:
     return token, nodes, classes.picks[at], rows.astype(np.int64)
 
 
-def _log_shares(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log-probabilities (natural) of what each choice is among."""
-    scores = bias.copy()
-    for row in rows:
-        scores += weights[row]
-    scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-    return scores
+def _scores(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The score of each choice; its exponential is its share before scaling."""
+    scores = weights.take(rows[0], axis=0)
+    for row in rows[1:]:
+        scores += weights.take(row, axis=0)
+    scores += bias
+    return np.minimum(scores, 60, out=scores)  # so that no exponential overflows
 
 
 @dataclass
@@ -176,29 +177,30 @@ def fit_maxent(docs: DataFrame, step: float = 0.5, batch: int = 2048) -> MaxentM
     counts = materialize(count_words(docs), "word_counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     vocabulary = _vocabulary(counts)
-    slots = min(MOST_SLOTS, max(BLOCK, 1 << (SLOTS_PER_WORD * distinct).bit_length()))
+    slots = min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << (tokens // TOKENS_PER_SLOT).bit_length()))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def train(batches: Iterator[dict]) -> Iterator[dict]:
         vocabulary = shared.value
         weights = np.zeros((slots, CHOICES), np.float32)
-        squares = np.full((slots, 1), FIRST_SQUARE, np.float32)
+        squares = np.full(slots, FIRST_SQUARE, np.float32)
         uses = np.zeros(slots, np.int64)
         for texts in batches:
             for part in chunks(texts["text"]):
                 hashes, lengths = _tokens(texts["text"][part])
-                leaves, features = vocabulary.find(hashes)[1], _features(hashes, lengths)
+                leaves, features, used = vocabulary.find(hashes)[1], _features(hashes, lengths), []
                 for at in range(0, len(hashes), batch):
                     own = slice(at, at + batch)
                     _, nodes, picks, rows = _choices(vocabulary.classes, leaves[own], features[:, own], slots)
-                    _descend(weights, squares, uses, vocabulary.classes.bias[nodes], rows, picks, step)
+                    _descend(weights, squares, vocabulary.classes.bias.take(nodes, axis=0), rows, picks, step)
+                    used.append(rows.reshape(-1))
+                uses += np.bincount(np.concatenate(used), minlength=slots)
         for block in range(slots // BLOCK):
             own = slice(block * BLOCK, (block + 1) * BLOCK)
             if uses[own].any():
                 yield {"block": [block], "uses": [uses[own].tobytes()], "weights": [weights[own].astype(np.float16).tobytes()]}
 
-    # Each task sends its weights once, so it is to have many more tokens than there are slots.
-    tasks = max(8, tokens // (8 * slots))
+    tasks = max(1, tokens // (TOKENS_PER_SENT_SLOT * slots))
     sent = map_batches(docs.select("text").coalesce(tasks), train, "block int, uses binary, weights binary")
     weights = np.zeros((slots // BLOCK, BLOCK, CHOICES), np.float16)
     for row in map_batches(sent.repartition(min(slots // BLOCK, 256), "block"), _average, "block int, weights binary").collect():
@@ -206,19 +208,16 @@ def fit_maxent(docs: DataFrame, step: float = 0.5, batch: int = 2048) -> MaxentM
     return MaxentModel(vocabulary, tokens, distinct, weights.reshape(slots, CHOICES), counts)
 
 
-def _descend(weights, squares, uses, bias, rows, picks, step) -> None:
+def _descend(weights, squares, bias, rows, picks, step) -> None:
     """One step down the gradient of the choices' log-loss (Adagrad, one rate per slot)."""
-    slope = np.exp(_log_shares(weights, bias, rows))
+    slope = np.exp(_scores(weights, bias, rows))
+    slope /= slope.sum(1, keepdims=True)
     slope[np.arange(len(picks)), picks] -= 1
+    size = np.einsum("ij,ij->i", slope, slope)
     for row in rows:
-        order = np.argsort(row)
-        ordered = row[order]
-        at = np.flatnonzero(np.diff(ordered, prepend=-1))
-        own, n = ordered[at], np.diff(at, append=len(row))
-        change = np.add.reduceat(slope[order], at, axis=0) / np.sqrt(n)[:, None].astype(np.float32)
-        uses[own] += n
-        squares[own] += (change * change).sum(1, keepdims=True)
-        weights[own] -= step * change / np.sqrt(squares[own])
+        np.add.at(squares, row, size)
+        change = slope * (-step / np.sqrt(squares[row]))[:, None]
+        np.add.at(weights.reshape(-1), (row[:, None] * CHOICES + np.arange(CHOICES)).reshape(-1), change.reshape(-1))
 
 
 def _average(batches: Iterator[dict]) -> Iterator[dict]:
@@ -243,6 +242,7 @@ def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
 
     def score(batches: Iterator[dict]) -> Iterator[dict]:
         vocabulary, weights = shared.value
+        weights = weights.astype(np.float32)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in chunks(batch["text"]):
@@ -254,8 +254,9 @@ def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
                 for at in range(0, len(hashes), 4096):
                     own = slice(at, at + 4096)
                     token, nodes, picks, rows = _choices(vocabulary.classes, leaves[own], features[:, own], len(weights))
-                    shares = _log_shares(weights, vocabulary.classes.bias[nodes], rows)[np.arange(len(picks)), picks]
-                    by_class[own] += np.bincount(token, shares) / np.log(10)
+                    scores = _scores(weights, vocabulary.classes.bias.take(nodes, axis=0), rows)
+                    chosen = scores[np.arange(len(picks)), picks]
+                    by_class[own] += np.bincount(token, chosen - np.log(np.exp(scores).sum(1))) / np.log(10)
                 first = np.cumsum(lengths) - lengths
                 rare = np.split(hashes.view(np.int64), first[1:])
                 yield {
