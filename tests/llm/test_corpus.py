@@ -269,3 +269,17 @@ def test_pipeline_keeps_columns(spark):
         left = stage(spark, docs, folder).cache()
         assert left.columns == docs.columns and 0 < left.count() <= docs.count()
         docs = left
+
+
+def test_pipeline_packs_what_its_stages_keep(spark):
+    import corpus_pipeline
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert 0 < len({r.doc_id for r in packed}) < docs.select("doc_id").distinct().count()
+    full = collections.Counter()
+    for r in packed:
+        full[r.sequence_id] += r.length
+    assert max(full.values()) <= 4096
+    assert len(full) <= sum(full.values()) / 4096 * 1.05 + 1

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tillflow.llm import decontaminate
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -61,6 +63,21 @@ def test_removal_leaves_no_window_and_clean_texts_alone(spark):
     assert words(kept[1][0]) == words(f"{rest} {rest}")
 
 
+def test_blocks_of_items_remove_the_same(spark):
+    """Coverage is judged over all blocks: the last text is leaked by two thirds, a third by each of two items."""
+    items, texts = made_up_rows()
+    one, two = (" ".join(f"{name}{i}" for i in range(12)) for name in ("left", "right"))
+    items += [("left", one), ("right", two)]
+    texts.append(f"{one} {two} " + " ".join(f"own{i}" for i in range(12)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("spans", F.lit(7))
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    together, apart = (
+        {tuple(r) for r in decontaminate.remove_leaks(docs, benchmark, block_words=words).collect()} for words in (1_000_000, 40)
+    )
+    assert together == apart
+    assert len(texts) - 1 not in {doc_id for doc_id, *_ in together}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")

@@ -8,6 +8,7 @@ length, the words of the window count as leaked.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.common import ids_and_text, map_batches
 from tillflow.llm.words import LETTERS_AND_DIGITS, chunks, hash_words
+from tillflow.plans.workspace import materialize
 
 WINDOW = 10
 #: Item words in one automaton (some 300 bytes each); larger benchmarks are searched in blocks.
@@ -200,9 +202,58 @@ def remove_leaks(
     ``max_coverage`` of its words are leaked. Clean documents do not change.
     """
     context = docs.sparkSession.sparkContext
-    for automaton in _automata(benchmark, window, block_words):
-        docs = docs.mapInArrow(_cutter(context.broadcast(automaton), max_coverage), docs.schema)
-    return docs
+    automata = [context.broadcast(automaton) for automaton in _automata(benchmark, window, block_words)]
+    if len(automata) == 1:
+        return docs.mapInArrow(_cutter(automata[0], max_coverage), docs.schema)
+    # Automata that do not fit a worker together mark their spans one after the other; only then is the text judged and cut.
+    found = docs.select(F.struct("*").alias("row"), F.lit(0).alias("n_words"), F.lit(_NO_SPANS).alias("spans"), F.lit(True).alias("search"))
+    first = True
+    while first or not found.where("search").isEmpty():
+        for automaton in automata:
+            found = found.mapInArrow(_marker(automaton), found.schema)
+        found = materialize(found.mapInArrow(_marked_cutter(max_coverage if first else 1.0), found.schema), "cut")
+        first = False
+    return found.select("row.*")
+
+
+_NO_SPANS = "[]"
+
+
+def _replaced(batch: pa.RecordBatch, **columns: list) -> pa.RecordBatch:
+    """``batch`` with other values in some columns."""
+    arrays = [pa.array(columns[f.name], f.type) if f.name in columns else batch.column(f.name) for f in batch.schema]
+    return pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
+
+
+def _marker(shared):
+    """Add one automaton's spans (as JSON) for the texts that are to be searched."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t if s and t else "" for t, s in zip(batch.column("row").field("text").to_pylist(), batch.column("search").to_pylist(), strict=True)]
+            found = [result for part in chunks(texts) for result in shared.value.search(texts[part])]
+            spans = [json.dumps(_joined([*map(tuple, json.loads(old)), *new])) for old, (_, new, _) in zip(batch.column("spans").to_pylist(), found, strict=True)]
+            yield _replaced(batch, n_words=[n for n, _, _ in found], spans=spans)
+
+    return mark
+
+
+def _marked_cutter(max_coverage: float):
+    """Cut the marked spans. Texts that were cut are to be searched again:
+    joining what is left may bring the halves of a passage together."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [json.loads(s) for s in batch.column("spans").to_pylist()]
+            keep = [sum(end - first for first, end in own) <= max_coverage * n for own, n in zip(spans, batch.column("n_words").to_pylist(), strict=True)]
+            row = batch.column("row")
+            texts = [_without_words(t, own) if own else t for t, own in zip(row.field("text").to_pylist(), spans, strict=True)]
+            fields = [pa.array(texts, f.type) if f.name == "text" else row.field(i) for i, f in enumerate(row.type)]
+            columns = {"row": pa.StructArray.from_arrays(fields, fields=list(row.type)), "spans": pa.array([_NO_SPANS] * len(spans)), "search": pa.array([bool(s) for s in spans])}
+            arrays = [columns.get(f.name, batch.column(f.name)) for f in batch.schema]
+            yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
+
+    return cut
 
 
 def _cutter(shared, max_coverage: float):
@@ -215,9 +266,7 @@ def _cutter(shared, max_coverage: float):
                 while spans and keep[row]:  # joining what is left may bring the halves of a passage together
                     texts[row] = _without_words(texts[row], spans)
                     [(_, spans, _)] = shared.value.search([texts[row]])
-            at = batch.schema.get_field_index("text")
-            columns = [pa.array(texts, f.type) if i == at else batch.column(i) for i, f in enumerate(batch.schema)]
-            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep, pa.bool_()))
+            yield _replaced(batch, text=texts).filter(pa.array(keep, pa.bool_()))
 
     return cut
 
