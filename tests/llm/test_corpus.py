@@ -121,11 +121,19 @@ def test_exact_copies(spark, odd_docs, digest_bytes):
     assert collections.Counter(r.text or "" for r in left.collect()) == collections.Counter(list(groups))
 
 
-def test_dedup_state_continues_with_later_rows(spark):
-    state = exact_dedup.DedupState(fresh_path(spark, "state"))
-    for batch in ([(1, 0, b"a", 1), (2, 0, b"b", 2)], [(3, 0, b"a", 3)]):
-        state.add(spark.createDataFrame([(i, h, bytearray(s), n) for i, h, s, n in batch], exact_dedup.ROWS))
-    assert sorted((r.stays.doc_id, r.copies) for r in state.groups(spark).collect()) == [(2, 1), (3, 2)]
+@pytest.mark.parametrize("digest_bytes", [32, 1])
+def test_dedup_state_continues_with_later_documents(spark, digest_bytes):
+    """With one byte of digest, texts of the second batch collide with different ones of the first."""
+    state = exact_dedup.DedupState(fresh_path(spark, "state"), digest_bytes)
+    first = [(i, f"text {i % 200}") for i in range(300)]
+    second = [(i, f"text {i % 350}") for i in range(300, 700)]
+    for batch in (first, second):
+        found = exact_dedup.find_copies(spark.createDataFrame(batch, "doc_id long, text string"), state=state)
+    groups = collections.defaultdict(list)
+    for doc_id, text in first + second:
+        groups[text].append(doc_id)
+    want = {i: (max(ids), len(ids), i == max(ids)) for ids in groups.values() for i in ids}
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found.collect()} == want
 
 
 @pytest.mark.parametrize("small", [1500, 3])

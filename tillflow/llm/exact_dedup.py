@@ -3,13 +3,16 @@
 A stream keeps, for every text digest seen so far, the identifier and locator
 of the copy that stays and the number of copies. The state lives in RocksDB on
 the executors' disks with its checkpoints in the shared folder, so later
-batches of documents continue where earlier ones ended. Where a digest was hit
-more than once, the full texts are compared, so a digest collision can never
-drop a document. Everything runs inside the JVM.
+batches of documents continue where earlier ones ended. A locator names the
+batch and the row where the state keeps the text. Where a digest was hit more
+than once, the full texts are compared, those of earlier batches included, so a
+digest collision can never drop a document. Everything runs inside the JVM.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from tillflow.llm.common import ids_and_text, text_hash, without
 from tillflow.plans.workspace import fresh_path, materialize
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ROWS = "doc_id long, text_hash long, sha256 binary, locator long"
+ROWS = "doc_id long, text_hash long, sha256 binary, locator struct<batch: string, row: long>"
 #: Bits of the filter that keeps texts without a copy out of the full comparison (1 MB in all).
 FILTER_BITS = 1 << 23
 
@@ -29,8 +32,17 @@ class DedupState:
     def __init__(self, path: str, digest_bytes: int = 32):
         self.path, self.digest = path, F.substring("sha256", 1, digest_bytes).alias("digest")
 
-    def add(self, rows: DataFrame) -> None:
-        """Take further rows (columns as in ``ROWS``) into the state."""
+    def add(self, docs: DataFrame) -> None:
+        """Take further documents into the state."""
+        spark, batch = docs.sparkSession, uuid.uuid4().hex[:12]
+        text = ids_and_text(docs).withColumns({"sha256": F.unhex(F.sha2("text", 256)), "text_hash": text_hash()})
+        locator = F.struct(F.lit(batch).alias("batch"), F.monotonically_increasing_id().alias("row"))
+        text.withColumn("locator", locator).write.mode("append").parquet(f"{self.path}/texts/batch={batch}")
+        written = spark.read.schema(f"{ROWS}, text string").parquet(f"{self.path}/texts/batch={batch}")
+        self._count(written.drop("text"))
+
+    def _count(self, rows: DataFrame) -> None:
+        """Bring the keyed state up to date with further rows."""
         rows.write.mode("append").parquet(f"{self.path}/rows")
         session = rows.sparkSession.newSession()  # so that the state store is set for this stream alone
         partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -58,34 +70,38 @@ class DedupState:
         """Every row taken in so far."""
         return session.read.schema(ROWS).parquet(f"{self.path}/rows").withColumn("digest", self.digest)
 
+    def texts(self, session: SparkSession) -> DataFrame:
+        """The text behind every locator."""
+        texts = session.read.schema("sha256 binary, text string, " + ROWS.split(", ", 3)[3]).parquet(f"{self.path}/texts")
+        return texts.select("locator", "text", self.digest)
+
     def groups(self, session: SparkSession) -> DataFrame:
         """Per digest the copy that stays and the number of copies so far."""
-        schema = "digest binary, stays struct<doc_id: long, locator: long>, copies long, batch int"
+        schema = "digest binary, stays struct<doc_id: long, locator: struct<batch: string, row: long>>, copies long, batch int"
         changes = session.read.schema(schema).parquet(f"{self.path}/groups")
         latest = F.max_by(F.struct("stays", "copies"), "batch").alias("last")
         return changes.groupBy("digest").agg(latest).select("digest", "last.stays", "last.copies")
 
 
-def find_copies(docs: DataFrame, digest_bytes: int = 32) -> DataFrame:
+def find_copies(docs: DataFrame, digest_bytes: int = 32, state: DedupState | None = None) -> DataFrame:
     """For every row: ``keep_id``, the largest ``doc_id`` among equal texts,
     ``group_size`` and whether this row is the one ``kept``.
 
-    Null and empty texts are equal. Rows that share id and text are copies
-    too: exactly one of them is kept. Null ids rank lowest. ``text_hash``
-    names the row together with ``doc_id``; an empty table gives no rows.
+    With a ``state``, the documents join those it has already and the result
+    covers all of them. Null and empty texts are equal. Rows that share id and
+    text are copies too: exactly one of them is kept. Null ids rank lowest.
+    ``text_hash`` names the row together with ``doc_id``; an empty table gives
+    no rows.
     """
     spark = docs.sparkSession
-    text = ids_and_text(docs).withColumns({"sha256": F.unhex(F.sha2("text", 256)), "text_hash": text_hash()})
-    state = DedupState(fresh_path(spark, "dedup"), digest_bytes)
-    state.add(text.drop("text").withColumn("locator", F.monotonically_increasing_id()))
-    rows, groups = state.rows(spark), state.groups(spark)
-    text = text.select("text_hash", "text", state.digest)
+    state = state or DedupState(fresh_path(spark, "dedup"), digest_bytes)
+    state.add(docs)
+    rows, groups, text = state.rows(spark), state.groups(spark), state.texts(spark)
     clashing = materialize(_different_texts(text, groups.where("copies > 1")), "clashes")
     if clashing.isEmpty():
         return _verdicts(rows.join(groups, "digest"))
     # Digests that different texts share: group those rows by the text itself.
-    texts = text.join(clashing, "digest", "left_semi").select("text_hash", "text").distinct()
-    apart = rows.join(clashing, "digest", "left_semi").join(texts, "text_hash")
+    apart = rows.join(clashing, "digest", "left_semi").join(text.drop("digest"), "locator")
     own = apart.groupBy("text").agg(F.max(F.struct("doc_id", "locator")).alias("stays"), F.count("*").alias("copies"))
     alike = rows.join(clashing, "digest", "left_anti").join(groups, "digest")
     return _verdicts(alike).unionByName(_verdicts(apart.join(own, "text")))
