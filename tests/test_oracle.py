@@ -70,6 +70,8 @@ CASES = {
     "standardize_transactions": standardize.STANDARDIZE_TRANSACTIONS_SQL,
     "match_returns_to_sales": returns.MATCH_RETURNS_TO_SALES_SQL,
     "discount_effect_on_units": mix.DISCOUNT_EFFECT_ON_UNITS_SQL,
+    "dim_customer_history": star.CUSTOMER_HISTORY_SQL,
+    "explain_revenue_change": timeseries.EXPLAIN_REVENUE_CHANGE_SQL,
     "price_band_histogram": mix.PRICE_BAND_HISTOGRAM_SQL,
     "payment_mix_by_store": mix.PAYMENT_MIX_BY_STORE_SQL,
     "category_share_by_month": mix.CATEGORY_SHARE_BY_MONTH_SQL,

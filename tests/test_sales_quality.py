@@ -26,7 +26,7 @@ def test_returns_find_the_latest_earlier_sale(spark):
         ("c1", "A", 3, "1/3/2024 10:00", "Cash", "S2"),
         ("c1", "A", -1, "1/3/2024 10:00", "Cash", "S3"),  # the sale of the same minute does not count
         ("c1", "A", -1, "1/3/2024 10:01", "Cash", "S3"),
-        ("c1", "A", -2, "1/4/2024 10:00", "Cash", "S3"),  # one day less than a minute after nothing newer
+        ("c1", "A", -2, "1/4/2024 10:00", "Cash", "S3"),  # exactly a day after the second sale
         ("c1", "A", -1, "12/31/2023 9:00", "Cash", "S3"),  # before any sale
         ("c1", "B", -1, "1/5/2024 9:00", "Cash", "S3"),  # another product
         ("c1", "A", -2, "1/4/2024 10:00", "Cash", "S3"),  # the same return again
@@ -52,7 +52,7 @@ def test_most_frequent_spelling_wins(spark):
     found = standardize.standardize_transactions(staging_of(spark, rows)).collect()
     assert len(found) == 8
     assert {(r.customerid, r.productid, r.storelocation) for r in found} == {("c1", "A", "1 Main St Town, ZZ")}
-    # Two forms of the gift card are used twice, or three times with the repeated sale.
+    # Once tidied, Gift Card is used three times (once by the repeated sale) and gift card twice.
     assert collections.Counter(r.paymentmethod for r in found) == {"Gift Card": 5, "a and b": 3}
 
 

@@ -130,6 +130,12 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.publish(star.dim_customer(_clean(spark, data_dir)), "dim_customer")
 
 
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment method and store of each customer with the dates they held, written as dim_customer_history."""
+    sales = standardize.standardize_transactions(read_staging(spark, data_dir))
+    return workspace.publish(star.customer_history(sales), "dim_customer_history")
+
+
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product id and category of every clean transaction, written as dim_product."""
     return workspace.publish(star.dim_product(_clean(spark, data_dir)), "dim_product")
@@ -226,6 +232,11 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.monthly_revenue_growth(_clean(spark, data_dir))
 
 
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue against a year earlier, split into what changed it."""
+    return timeseries.explain_revenue_change(standardize.standardize_transactions(read_staging(spark, data_dir)))
+
+
 def running_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with its running total from the start of the year."""
     return timeseries.running_revenue_by_day(_clean(spark, data_dir))

@@ -101,7 +101,8 @@ STANDARDIZE_TRANSACTIONS_SQL = STAGED_ROWS_SQL.replace(
     1,
 ) + """
 SELECT customerid, productid, quantity, price, paymentmethod, storelocation, productcategory, discountapplied, totalamount,
-       CAST(year(transactiondate) AS INTEGER), CAST(month(transactiondate) AS INTEGER),
-       CAST(day(transactiondate) AS INTEGER), CAST(transactiondate AS DATE), transactiondate AS transaction_time
+       CAST(year(transactiondate) AS INTEGER) AS TransactionYear, CAST(month(transactiondate) AS INTEGER) AS TransactionMonth,
+       CAST(day(transactiondate) AS INTEGER) AS TransactionDay, CAST(transactiondate AS DATE) AS TransactionDateonly,
+       transactiondate AS transaction_time
 FROM deduplicated
 """

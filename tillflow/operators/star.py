@@ -10,11 +10,12 @@ can, and ``customer_primary_attributes`` one row per customer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
 from tillflow.operators.cleaning import STAGED_ROWS_SQL
+from tillflow.operators.standardize import STANDARDIZE_TRANSACTIONS_SQL
 
 
 def fact_retail(clean: DataFrame) -> DataFrame:
@@ -98,3 +99,43 @@ DIM_PRODUCT_SQL = STAGED_ROWS_SQL + "SELECT productid, productcategory FROM clea
 DIM_DATE_SQL = STAGED_ROWS_SQL + """
 SELECT DISTINCT TransactionDateonly, TransactionYear, TransactionMonth, TransactionDay FROM clean
 """
+
+
+def customer_history(sales: DataFrame) -> DataFrame:
+    """The customer dimension over time: payment method and store with the
+    dates they held, so that every sale joins to exactly one row by customer
+    and date.
+
+    ``sales`` are clean rows with ``transaction_time``. A day's state is that
+    of its last sale (of several in one minute the smallest by payment method
+    and store); a row begins where the state changes. Days are combined before
+    the shuffle, so a customer with very many sales counts as so many days."""
+    minute = F.hour("transaction_time") * 60 + F.minute("transaction_time")
+    last = F.min(F.struct((-minute).alias("minute"), S.PAYMENT, S.STORE)).alias("last")
+    days = sales.groupBy(S.CUSTOMER, S.DATE).agg(last).select(S.CUSTOMER, S.DATE, F.struct(f"last.{S.PAYMENT}", f"last.{S.STORE}").alias("state"))
+    in_order = Window.partitionBy(S.CUSTOMER).orderBy(S.DATE)
+    begins = days.withColumn("before", F.lag("state").over(in_order)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    return begins.select(
+        S.CUSTOMER,
+        F.col(S.DATE).alias("valid_from"),
+        F.date_sub(F.lead(S.DATE).over(in_order), 1).alias("valid_to"),
+        f"state.{S.PAYMENT}",
+        f"state.{S.STORE}",
+    )
+
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH sales AS ({STANDARDIZE_TRANSACTIONS_SQL}),
+ordered AS (
+    SELECT customerid, TransactionDateonly AS day, paymentmethod, storelocation, row_number() OVER (
+        PARTITION BY customerid, TransactionDateonly ORDER BY transaction_time DESC, paymentmethod, storelocation) AS nth
+    FROM sales
+),
+days AS (
+    SELECT *, lag(paymentmethod) OVER w AS payment_before, lag(storelocation) OVER w AS store_before
+    FROM ordered WHERE nth = 1 WINDOW w AS (PARTITION BY customerid ORDER BY day)
+)
+SELECT customerid, day AS valid_from, CAST(lead(day) OVER (PARTITION BY customerid ORDER BY day) - 1 AS DATE) AS valid_to,
+       paymentmethod, storelocation
+FROM days WHERE payment_before IS DISTINCT FROM paymentmethod OR store_before IS DISTINCT FROM storelocation
+"""

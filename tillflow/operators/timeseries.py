@@ -9,11 +9,12 @@ spans all rows of a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import schema as S
 from tillflow.operators.cleaning import STAGED_ROWS_SQL
+from tillflow.operators.standardize import STANDARDIZE_TRANSACTIONS_SQL
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
@@ -135,3 +136,70 @@ SELECT CAST(isodow(transactiondate) AS INTEGER) AS weekday, CAST(hour(transactio
        CAST(count(*) AS BIGINT) AS transactions, CAST(sum(totalamount) AS DECIMAL(20,2)) AS revenue
 FROM deduplicated GROUP BY 1, 2
 """
+
+
+def explain_revenue_change(sales: DataFrame) -> DataFrame:
+    """Each month's revenue against that of a year earlier, and what the
+    difference comes from.
+
+    Over the categories sold in both months: more or fewer units at the same
+    mix (volume), units moving between dearer and cheaper categories (mix),
+    other list prices and other discounts. ``range_effect`` is the revenue of
+    categories sold in one of the months only. The five add up to the change.
+    Months without sales a year earlier have no row."""
+    month = (F.col(S.YEAR) * 12 + F.col(S.MONTH)).alias("month")
+    cells = sales.groupBy(month, S.CATEGORY).agg(
+        F.sum(S.QUANTITY).alias("q"), F.sum(F.col(S.PRICE) * F.col(S.QUANTITY)).alias("g"), F.sum(S.TOTAL).alias("r")
+    )
+    now = cells.select("month", S.CATEGORY, *(F.col(c).alias(f"{c}1") for c in "qgr"))
+    before = cells.select((F.col("month") + 12).alias("month"), S.CATEGORY, *(F.col(c).alias(f"{c}0") for c in "qgr"))
+    pairs = now.join(before, ["month", S.CATEGORY], "full")
+    q1, g1, r1, q0, g0, r0 = (F.col(c).cast("double") for c in ("q1", "g1", "r1", "q0", "g0", "r0"))
+    both = r0.isNotNull() & r1.isNotNull()
+
+    def over_both(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(both, value)), F.lit(0.0))
+
+    scaled = F.coalesce(F.try_divide(over_both(r0) * over_both(q1), over_both(q0)), F.lit(0.0))
+    effects = {
+        "volume_effect": scaled - over_both(r0),
+        "mix_effect": over_both(q1 * r0 / q0) - scaled,
+        "price_effect": over_both((g1 - q1 * g0 / q0) * r0 / g0),
+        "discount_effect": over_both(r1 - g1 * r0 / g0),
+        "range_effect": F.coalesce(F.sum(F.when(~both, F.coalesce(r1, -r0))), F.lit(0.0)),
+    }
+    revenue = (F.sum(r).cast(S.SUM_MONEY).alias(name) for r, name in (("r1", "revenue"), ("r0", "prior_revenue")))
+    months = pairs.groupBy("month").agg(*revenue, *(F.round(e, 6).alias(name) for name, e in effects.items()))
+    year = F.floor((F.col("month") - 1) / 12).cast("int")
+    return months.filter("revenue IS NOT NULL AND prior_revenue IS NOT NULL").select(
+        year.alias(S.YEAR), (F.col("month") - year * 12).cast("int").alias(S.MONTH), "revenue", "prior_revenue", *effects
+    )
+
+
+EXPLAIN_REVENUE_CHANGE_SQL = f"""
+WITH sales AS ({STANDARDIZE_TRANSACTIONS_SQL}),
+cells AS (
+    SELECT year(transaction_time) * 12 + month(transaction_time) AS m, productcategory AS c, CAST(sum(quantity) AS DOUBLE) AS q,
+           CAST(sum(price * quantity) AS DOUBLE) AS g, CAST(sum(totalamount) AS DOUBLE) AS r
+    FROM sales GROUP BY 1, 2
+),
+months AS (SELECT m FROM cells INTERSECT SELECT m + 12 FROM cells),
+common AS (
+    SELECT a.m, a.q AS q1, a.g AS g1, a.r AS r1, b.q AS q0, b.g AS g0, b.r AS r0
+    FROM cells a JOIN cells b ON a.m = b.m + 12 AND a.c = b.c
+),
+effects AS (
+    SELECT m, sum(r0) * sum(q1) / sum(q0) - sum(r0) AS volume, sum(q1 * r0 / q0) - sum(r0) * sum(q1) / sum(q0) AS mix,
+           sum((g1 - q1 * g0 / q0) * r0 / g0) AS price, sum(r1 - g1 * r0 / g0) AS discount, sum(r1 - r0) AS kept
+    FROM common GROUP BY 1
+),
+totals AS (
+    SELECT m, (SELECT sum(r) FROM cells WHERE cells.m = months.m) AS r1, (SELECT sum(r) FROM cells WHERE cells.m = months.m - 12) AS r0
+    FROM months
+)
+SELECT CAST((m - 1) // 12 AS INTEGER) AS TransactionYear, CAST((m - 1) % 12 + 1 AS INTEGER) AS TransactionMonth,
+       CAST(r1 AS DECIMAL(20,2)) AS revenue, CAST(r0 AS DECIMAL(20,2)) AS prior_revenue,
+       round(coalesce(volume, 0), 6), round(coalesce(mix, 0), 6), round(coalesce(price, 0), 6),
+       round(coalesce(discount, 0), 6), round(r1 - r0 - coalesce(kept, 0), 6) AS range_effect
+FROM totals LEFT JOIN effects USING (m)
+"""
