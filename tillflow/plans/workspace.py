@@ -6,8 +6,8 @@ re-read of that table instead of a recomputation from the raw input, and
 each later action starts from the written rows.
 
 The folder is the cluster's shared checkpoint folder, ``spark.checkpoint.dir``,
-read from the session. When a session has none, the catalog's warehouse
-folder is used, which is shared storage on a cluster as well.
+read from the session. Only a session on one machine may go without it; the
+catalog's warehouse folder is used then.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_tillflow_work"
     return root.rstrip("/")
 
