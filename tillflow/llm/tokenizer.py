@@ -63,7 +63,7 @@ class TextEncoder(dict):
     def __missing__(self, piece: bytes) -> bytes:
         if piece.isalpha():  # plain letters: no need for the tokenizer's own splitting
             ids = self.model.tokenize(piece.decode())
-        elif piece[-1:] in (b".", b",") and _normalized(piece[:-1])[-1:].isalpha():
+        elif piece[-1:] in (b".", b",") and (piece[-2:-1].isalpha() or _normalized(piece[:-1])[-1:].isalpha()):
             self[piece] = packed = self[piece[:-1]] + self[piece[-1:]]
             return packed
         else:
