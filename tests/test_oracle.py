@@ -16,6 +16,7 @@ from tillflow.operators import (
     mix,
     quality,
     rankings,
+    recovery,
     returns,
     standardize,
     star,
@@ -68,6 +69,7 @@ CASES = {
     "basket_size_distribution": baskets.BASKET_SIZE_DISTRIBUTION_SQL,
     "discount_by_category": mix.DISCOUNT_BY_CATEGORY_SQL,
     "standardize_transactions": standardize.STANDARDIZE_TRANSACTIONS_SQL,
+    "recover_rejected_sales": recovery.RECOVER_REJECTED_SALES_SQL,
     "match_returns_to_sales": returns.MATCH_RETURNS_TO_SALES_SQL,
     "discount_effect_on_units": mix.DISCOUNT_EFFECT_ON_UNITS_SQL,
     "dim_customer_history": star.CUSTOMER_HISTORY_SQL,

@@ -30,6 +30,7 @@ from tillflow.operators import (
     models,
     quality,
     rankings,
+    recovery,
     returns,
     standardize,
     star,
@@ -343,6 +344,11 @@ def category_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.category_share_by_month(_clean(spark, data_dir))
 
 
+def recover_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that cleaning drops, where another form of time or the other amounts tell what is missing."""
+    return recovery.recover_rejected_sales(read_staging(spark, data_dir))
+
+
 def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows whose total disagrees with price, quantity and discount."""
     return quality.total_amount_mismatches(_clean(spark, data_dir))
