@@ -46,7 +46,7 @@ def landed_on(landed_at: Column, day: datetime.date) -> Column:
     return (landed_at >= F.lit(start)) & (landed_at < F.lit(end))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None where there is none or it has no rows yet.
     A table that cannot be read is an error, not an absent one."""
     try:
@@ -77,7 +77,7 @@ def merge_new_transactions(drops: DataFrame, table_path: str, log_path: str) ->
     spark = drops.sparkSession
     # One entry per landing day: bounded by the calendar, not by the data.
     days = [r[0] for r in drops.select(landing_day(F.col("landed_at")).alias("d")).distinct().orderBy("d").collect()]
-    log = _read_or_none(spark, log_path)
+    log = read_or_none(spark, log_path)
     done = set() if log is None else {r[0] for r in log.select("batch_date").collect()}
     keys = [S.CUSTOMER, S.PRODUCT, TRANSACTION_TIME, S.DATE]
     for day in days:
@@ -85,7 +85,7 @@ def merge_new_transactions(drops: DataFrame, table_path: str, log_path: str) ->
             continue
         batch = drops.filter(landed_on(F.col("landed_at"), day))
         rows = materialize(keyed_clean_rows(csv_records.staging_rows(batch)), "merge-batch")
-        existing = _read_or_none(spark, table_path)
+        existing = read_or_none(spark, table_path)
         if existing is not None:
             # A key's date is part of the key: only the batch's own dates (calendar days, so few) are read.
             dates = [r[0] for r in rows.select(S.DATE).distinct().collect()]
@@ -94,7 +94,7 @@ def merge_new_transactions(drops: DataFrame, table_path: str, log_path: str) ->
         write_partitioned(rows, table_path, [S.DATE], mode="append")
         marker = spark.createDataFrame([(day,)], T.StructType([T.StructField("batch_date", T.DateType())]))
         marker.write.mode("append").parquet(log_path)
-    merged = _read_or_none(spark, table_path)
+    merged = read_or_none(spark, table_path)
     if merged is None:
         return spark.createDataFrame([], keyed_schema())
     return merged.select(*MERGED_COLUMNS)
