@@ -21,8 +21,10 @@ from tillflow.plans.workspace import fresh_path, materialize
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ROWS = "doc_id long, text_hash long, sha256 binary, locator struct<batch: string, row: long>"
-#: Bits of the filter that keeps texts without a copy out of the full comparison (1 MB in all).
-FILTER_BITS = 1 << 23
+#: The filter that keeps texts without a copy out of the full comparison has 8 to
+#: 16 bits for each digest with copies, up to this many in all (64 MB). Beyond, more
+#: texts without a copy are compared, to the same result.
+MOST_FILTER_BITS = 1 << 29
 
 
 class DedupState:
@@ -125,7 +127,8 @@ def _different_texts(text: DataFrame, hits: DataFrame) -> DataFrame:
     smallest and largest text of a digest are equal only when all are, and are
     found map-side first, so a text with many copies travels once per task.
     """
-    bit = F.pmod(F.xxhash64("digest"), F.lit(FILTER_BITS)) + 1
+    bits = min(MOST_FILTER_BITS, 1 << (8 * hits.count()).bit_length())
+    bit = F.pmod(F.xxhash64("digest"), F.lit(bits)) + 1
     bitmap = hits.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
@@ -133,7 +136,7 @@ def _different_texts(text: DataFrame, hits: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, 1)), 16, 10).cast("int")
     likely = (
         text.withColumn("bucket", F.bitmap_bucket_number(bit))
-        .join(F.broadcast(bitmap), "bucket")  # at most FILTER_BITS / 8 bytes
+        .join(F.broadcast(bitmap), "bucket")  # at most MOST_FILTER_BITS / 8 bytes
         .where(F.getbit(byte, (position % 8).cast("int")) == 1)
     )
     extremes = likely.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
