@@ -21,10 +21,10 @@ from tillflow.plans.workspace import fresh_path, materialize
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ROWS = "doc_id long, text_hash long, sha256 binary, locator struct<batch: string, row: long>"
-#: The filter that keeps texts without a copy out of the full comparison has 8 to
-#: 16 bits for each digest with copies, up to this many in all (64 MB). Beyond, more
+#: The filter that keeps texts without a copy out of the full comparison has at least
+#: 8 bits for each digest with copies, and from 1 MB to 64 MB in all. Beyond, more
 #: texts without a copy are compared, to the same result.
-MOST_FILTER_BITS = 1 << 29
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 23, 1 << 29
 
 
 class DedupState:
@@ -127,7 +127,7 @@ def _different_texts(text: DataFrame, hits: DataFrame) -> DataFrame:
     smallest and largest text of a digest are equal only when all are, and are
     found map-side first, so a text with many copies travels once per task.
     """
-    bits = min(MOST_FILTER_BITS, 1 << (8 * hits.count()).bit_length())
+    bits = min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, 1 << (8 * hits.count()).bit_length()))
     bit = F.pmod(F.xxhash64("digest"), F.lit(bits)) + 1
     bitmap = hits.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
