@@ -216,3 +216,27 @@ def test_large_partition_is_written_by_many_tasks(spark):
         spark.conf.unset(size)
     written = spark.read.parquet(path)
     assert written.count() == 400_000 and len(written.inputFiles()) > 8
+
+
+def test_merge_runs_as_many_jobs_for_many_days_as_for_few(spark):
+    """Made-up files, one a day; a day that lands later joins them, and a sale stays with its first day."""
+    header = ",".join(S.STAGING_COLUMNS) + "\n"
+
+    def landed(days):
+        rows = [
+            (f"{d}.csv", datetime.datetime(2024, 1, d, 12, tzinfo=datetime.timezone.utc), f"{header}7,A,{d},1.00,1/1/2024 9:00,Cash,Main St,Books,0,{d}.00\n")
+            for d in days
+        ]
+        return spark.createDataFrame(rows, "file_name string, landed_at timestamp, body string")
+
+    def jobs_of_merge(files, root):
+        group = f"merge-{root}"
+        spark.sparkContext.setJobGroup(group, "merge")
+        merged = incremental.merge_new_transactions(files, f"{root}/t", f"{root}/log")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return [r.quantity for r in merged.collect()], len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    roots = [workspace.fresh_path(spark, "test-merge") for _ in range(2)]
+    few, many = jobs_of_merge(landed(range(5, 7)), roots[0]), jobs_of_merge(landed(range(5, 30)), roots[1])
+    assert few == many and few[0] == [5]
+    assert jobs_of_merge(landed(range(4, 30)), roots[1])[0] == [5]

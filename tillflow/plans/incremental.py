@@ -1,8 +1,8 @@
 """Incremental maintenance from landed files.
 
-``merge_new_transactions`` processes landed files one landing day at a time
-into a keyed clean table, inserting only transactions whose key is new, and
-records processed days so a rerun is a no-op. ``add_records`` keeps a fact
+``merge_new_transactions`` merges landed files by landing day into a keyed
+clean table, inserting only transactions whose key is new, and records
+processed days so a rerun is a no-op. ``add_records`` keeps a fact
 table partitioned by date current by rewriting only the dates that new
 records touch.
 
@@ -29,6 +29,8 @@ from tillflow.plans.workspace import materialize
 from tillflow.sources import csv_records
 
 TRANSACTION_TIME = "transaction_time"
+#: The landing day (UTC) of a file.
+BATCH_DATE = "batch_date"
 MERGED_COLUMNS = S.CLEAN_COLUMNS + [TRANSACTION_TIME]
 
 
@@ -37,15 +39,6 @@ def landing_day(landed_at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(landed_at) / F.lit(86400)).cast("int"))
 
 
-def landed_on(landed_at: Column, day: datetime.date) -> Column:
-    """``landed_at`` falls on UTC date ``day``, as a range on the raw column
-    that reaches the file scan (landing folders or row groups outside the
-    day are skipped)."""
-    start = datetime.datetime(day.year, day.month, day.day, tzinfo=datetime.timezone.utc)
-    end = start + datetime.timedelta(days=1)
-    return (landed_at >= F.lit(start)) & (landed_at < F.lit(end))
-
-
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None where there is none or it has no rows yet.
     A table that cannot be read is an error, not an absent one."""
@@ -57,49 +50,58 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def keyed_clean_rows(staging: DataFrame) -> DataFrame:
-    """Cleaning rules 1 to 5 plus calendar columns, keeping the parsed minute
-    as ``transaction_time``."""
-    rows = cleaning.deduplicated_rows(staging).withColumn(TRANSACTION_TIME, F.col(S.TIME))
-    return cleaning.add_calendar_parts(rows).select(*MERGED_COLUMNS)
-
-
 def merge_new_transactions(drops: DataFrame, table_path: str, log_path: str) -> DataFrame:
-    """Merge landed files into the keyed clean table at ``table_path``, one
-    landing day (UTC) at a time in date order.
-
-    Each day's records are typed, cleaned and deduplicated on their own; a
-    surviving row is inserted only if the table holds no row with its
-    customer, product and minute. Processed days are appended to the log at
-    ``log_path`` after their rows, so a rerun skips them; a day interrupted
-    between the two writes inserts nothing the second time, because its rows
-    are then already present. Returns the table read back."""
+    """Merge landed files into the keyed clean table at ``table_path``, by
+    landing day (UTC) in date order.
+
+    A sale is taken from the first day that reported it, the smallest of that
+    day by the survivor order, and inserted only if the table holds no row with
+    its customer, product and minute. All days that the log at ``log_path`` does
+    not list are merged in one pass, so the work grows with the records and not
+    with the days. They are logged after their rows, so a rerun skips them; days
+    interrupted between the two writes insert nothing the second time, because
+    their rows are then already present. Returns the table read back."""
     spark = drops.sparkSession
-    # One entry per landing day: bounded by the calendar, not by the data.
-    days = [r[0] for r in drops.select(landing_day(F.col("landed_at")).alias("d")).distinct().orderBy("d").collect()]
+    dated = drops.withColumn(BATCH_DATE, landing_day(F.col("landed_at")))
     log = read_or_none(spark, log_path)
-    done = set() if log is None else {r[0] for r in log.select("batch_date").collect()}
-    keys = [S.CUSTOMER, S.PRODUCT, TRANSACTION_TIME, S.DATE]
-    for day in days:
-        if day in done:
-            continue
-        batch = drops.filter(landed_on(F.col("landed_at"), day))
-        rows = materialize(keyed_clean_rows(csv_records.staging_rows(batch)), "merge-batch")
-        existing = read_or_none(spark, table_path)
-        if existing is not None:
-            # A key's date is part of the key: only the batch's own dates (calendar days, so few) are read.
-            dates = [r[0] for r in rows.select(S.DATE).distinct().collect()]
-            existing = existing.filter(F.col(S.DATE).isin(dates))
-            rows = rows.join(existing.select(*keys), keys, "left_anti")
-        write_partitioned(rows, table_path, [S.DATE], mode="append")
-        marker = spark.createDataFrame([(day,)], T.StructType([T.StructField("batch_date", T.DateType())]))
-        marker.write.mode("append").parquet(log_path)
+    if log is not None:
+        dated = dated.join(F.broadcast(log), BATCH_DATE, "left_anti")
+    # One entry per landing day: bounded by the calendar, not by the data.
+    days = dated.select(BATCH_DATE).distinct().collect()
+    if days:
+        _insert_new(first_reported(csv_records.staging_rows(dated, keep=(BATCH_DATE,))), table_path)
+        marker = spark.createDataFrame(days, T.StructType([T.StructField(BATCH_DATE, T.DateType())]))
+        marker.coalesce(1).write.mode("append").parquet(log_path)
     merged = read_or_none(spark, table_path)
     if merged is None:
         return spark.createDataFrame([], keyed_schema())
     return merged.select(*MERGED_COLUMNS)
 
 
+def first_reported(records: DataFrame) -> DataFrame:
+    """The clean row of each customer, product and minute from the first
+    ``batch_date`` that has a complete record of it."""
+    complete = (
+        records.transform(cleaning.keep_positive)
+        .transform(cleaning.parse_transaction_time)
+        .filter(cleaning.complete_condition(S.STAGING_COLUMNS))
+    )
+    rows = cleaning.deduplicate(complete, order=[BATCH_DATE, *S.SURVIVOR_ORDER])
+    return cleaning.add_calendar_parts(rows.withColumnRenamed(S.TIME, TRANSACTION_TIME), TRANSACTION_TIME).select(*MERGED_COLUMNS)
+
+
+def _insert_new(rows: DataFrame, table_path: str) -> None:
+    """Append the rows whose key the table does not hold."""
+    existing = read_or_none(rows.sparkSession, table_path)
+    if existing is not None:
+        rows = materialize(rows, "merge-batch")
+        keys = [S.CUSTOMER, S.PRODUCT, TRANSACTION_TIME, S.DATE]
+        # A key's date is part of the key: only the batch's own dates (calendar days, so few) are read.
+        dates = [r[0] for r in rows.select(S.DATE).distinct().collect()]
+        rows = rows.join(existing.filter(F.col(S.DATE).isin(dates)).select(*keys), keys, "left_anti")
+    write_partitioned(rows, table_path, [S.DATE], mode="append")
+
+
 def keyed_schema() -> T.StructType:
     clean_types = {
         S.YEAR: T.IntegerType(),
