@@ -159,3 +159,15 @@ def test_a_file_name_is_ingested_once(spark, sf0001):
     for files, batch in ((drops.union(later), 0), (drops.union(later), 0), (later, 1)):
         stream.process_batch(files, batch)
     assert stream.raw(spark).count() == csv_records.staging_rows(drops).count()
+
+
+def test_a_batch_over_many_dates_writes_few_files(spark):
+    """Made-up sales on 28 dates of one month; a later batch adds to one of the dates."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = LandedFileStream(root, late_days=60)
+    sales = [(str(day), f"1/{day}/2024 9:00", 1) for day in range(1, 29)]
+    stream.process_batch(made_up_file(spark, "a.csv", "2024-02-02T00:00:00+00:00", *sales), 0)
+    for table in ("clean", "daily"):
+        assert sum(name.endswith(".parquet") for _, _, names in os.walk(f"{root}/{table}") for name in names) == 1
+    stream.process_batch(made_up_file(spark, "b.csv", "2024-02-03T00:00:00+00:00", ("99", "1/5/2024 9:00", 2)), 1)
+    assert {r.TransactionDateonly.day: r.transactions for r in stream.daily(spark).collect()} == {d: 1 + (d == 5) for d in range(1, 29)}

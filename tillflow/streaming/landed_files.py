@@ -6,20 +6,21 @@ so every file name is taken exactly once, and a re-delivered copy under a
 new name is taken again). Its ``foreachBatch`` sink runs the batch steps of
 :class:`LandedFileStream`:
 
-1. **raw**: typed records plus file name, appended to the raw table;
+1. **raw**: typed records plus file name, appended to the raw table, from
+   which the next step reads them, so that each file is parsed once;
 2. **clean**: cleaning rules with first-arrival deduplication: records whose
    sale time is more than ``late_days`` before their file's landing are
    dropped as late; the survivor of each customer, product and minute is the
    first arrival (earliest file in landing order, then lowest record
    number); a key already present from an earlier batch is not inserted;
 3. **daily**: daily transactions and revenue of the dates the batch touched,
-   recomputed from the clean table and replaced;
+   recomputed from the clean table; a date's last batch has its figures;
 4. **hourly**: store sales per hour window, emitted once a window can no
    longer change, that is once every later record falling in it would be
    late.
 
 Exactly once. Every table is partitioned by ``batch_id`` (the clean table by
-date, then ``batch_id``) and written with dynamic partition overwrite, so a
+month of sale, then ``batch_id``) and written with dynamic partition overwrite, so a
 batch that is re-run after a stop replaces exactly its own output; reads of
 earlier state take only ``batch_id`` below the current one. Spark replays a
 batch with the same files, so its output is the same. The daily table is
@@ -28,7 +29,8 @@ recomputed, never incremented, so replays cannot double count.
 State stays bounded in what each batch reads: a record older than
 ``late_days`` before its landing is dropped, so deduplication only looks up
 keys of dates from ``late_days`` before the batch's earliest landing on, and
-Spark prunes the clean table's date partitions to those.
+Spark prunes the clean table's months to those. Months, not dates, so that a
+batch over years of sales writes dozens of files and not thousands.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ from tillflow.operators.ingest import epoch_seconds_utc
 from tillflow.sources import csv_records
 
 BATCH = "batch_id"
+SALE_MONTH = "sale_month"
 TRANSACTION_TIME = "transaction_time"
 FILE_ORDER = ["landed_at", "file_name", "record_no"]
 KEY = [S.CUSTOMER, S.PRODUCT, TRANSACTION_TIME]
@@ -58,12 +61,12 @@ _STAGING = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.STAGING_
 _MEASURES = "transactions bigint, revenue decimal(20,2)"
 #: The schema of each table, so that one without rows yet reads as empty.
 TABLES = {
-    "raw": f"{_STAGING}, file_name string, {BATCH} bigint",
+    "raw": f"{_STAGING}, file_name string, landed_at timestamp, record_no int, {BATCH} bigint",
     "clean": (
         f"{_STAGING}, landed_at timestamp, file_name string, record_no bigint, {S.YEAR} int, {S.MONTH} int, "
-        f"{S.DAY} int, {TRANSACTION_TIME} timestamp_ntz, {S.DATE} date, {BATCH} bigint"
+        f"{S.DAY} int, {TRANSACTION_TIME} timestamp_ntz, {S.DATE} date, {SALE_MONTH} date, {BATCH} bigint"
     ).replace(f"{S.TIME} string, ", ""),
-    "daily": f"{_MEASURES}, {S.DATE} date",
+    "daily": f"{S.DATE} date, {_MEASURES}, {BATCH} bigint",
     "hourly": f"{S.STORE} string, window_start timestamp_ntz, {_MEASURES}, {BATCH} bigint",
     "progress": f"last_landing timestamp, {BATCH} bigint",
     "files": f"file_name string, {BATCH} bigint",
@@ -172,18 +175,20 @@ class LandedFileStream:
         records = csv_records.staging_rows(files, keep=("file_name", "landed_at", "record_no"))
         _overwrite(files.select("file_name", F.lit(batch_id).alias(BATCH)), self.path("files"), [BATCH])
         self._write_raw(records, batch_id)
-        touched = self._write_clean(spark, records, batch_id, bounds["first"])
+        touched = self._write_clean(spark, batch_id, bounds["first"])
         self._write_progress(spark, batch_id, bounds["last"])
         self._write_daily(spark, batch_id, touched)
         self._write_hourly(spark, batch_id)
 
     def _write_raw(self, records: DataFrame, batch_id: int) -> None:
-        raw = records.select(*S.STAGING_COLUMNS, "file_name").withColumn(BATCH, F.lit(batch_id))
+        raw = records.select(*S.STAGING_COLUMNS, *FILE_ORDER).withColumn(BATCH, F.lit(batch_id))
         _overwrite(raw, self.path("raw"), [BATCH])
 
-    def _write_clean(self, spark: SparkSession, records: DataFrame, batch_id: int, first_landing) -> list:
+    def _write_clean(self, spark: SparkSession, batch_id: int, first_landing) -> list:
         rows = (
-            records.transform(cleaning.keep_positive)
+            self._read(spark, "raw")
+            .filter(F.col(BATCH) == batch_id)
+            .transform(cleaning.keep_positive)
             .withColumn(S.TIME, parse_minute(F.col(S.TIME)))
             .filter(cleaning.complete_condition(S.STAGING_COLUMNS))
         )
@@ -192,13 +197,14 @@ class LandedFileStream:
         rows = cleaning.add_calendar_parts(rows).withColumnRenamed(S.TIME, TRANSACTION_TIME)
         rows = first_arrivals(rows).select(*S.CLEAN_COLUMNS, *FILE_ORDER, TRANSACTION_TIME)
         oldest = (first_landing - datetime.timedelta(days=self.late_days + 1)).date()
-        seen = self._read(spark, "clean").filter((F.col(BATCH) < batch_id) & (F.col(S.DATE) >= F.lit(oldest)))
+        seen = self._read(spark, "clean").filter((F.col(BATCH) < batch_id) & (F.col(SALE_MONTH) >= F.lit(oldest.replace(day=1))))
         # A key seen before stays out, unless this batch has its earlier arrival
         # (files with one landing time may be split over batches).
         same = [F.col(f"new.{k}") == F.col(f"seen.{k}") for k in (*KEY, S.DATE)]
         arrival = [F.struct(*(F.col(f"{side}.{c}") for c in FILE_ORDER)) for side in ("seen", "new")]
         rows = rows.alias("new").join(seen.alias("seen"), [*same, arrival[0] <= arrival[1]], "left_anti")
-        _overwrite(rows.withColumn(BATCH, F.lit(batch_id)), self.path("clean"), [S.DATE, BATCH])
+        rows = rows.withColumns({SALE_MONTH: F.trunc(S.DATE, "month"), BATCH: F.lit(batch_id)})
+        _overwrite(rows.hint("rebalance", SALE_MONTH), self.path("clean"), [SALE_MONTH, BATCH])
         # The batch's sale dates: bounded by calendar days, not by the data volume.
         written = self._read(spark, "clean").filter(F.col(BATCH) == batch_id)
         return [r[0] for r in written.select(S.DATE).distinct().collect()]
@@ -210,12 +216,13 @@ class LandedFileStream:
     def _write_daily(self, spark: SparkSession, batch_id: int, touched: list) -> None:
         if not touched:
             return
-        clean = self._read(spark, "clean")
+        months = {date.replace(day=1) for date in touched}
+        clean = self._read(spark, "clean").filter(F.col(SALE_MONTH).isin(*months))
         mine = clean.filter((F.col(BATCH) <= batch_id) & F.col(S.DATE).isin(touched))
         daily = first_arrivals(mine).groupBy(S.DATE).agg(
             F.count(F.lit(1)).alias("transactions"), F.sum(S.TOTAL).cast(S.SUM_MONEY).alias("revenue")
         )
-        _overwrite(daily, self.path("daily"), [S.DATE])
+        _overwrite(daily.withColumn(BATCH, F.lit(batch_id)).coalesce(1), self.path("daily"), [BATCH])
 
     def _closed_before(self, spark: SparkSession, batch_id: int):
         """Hour windows ending at or before this bound can no longer change."""
@@ -234,11 +241,12 @@ class LandedFileStream:
         if previous is not None:
             closed_now = closed_now & (end_seconds > F.lit(int(previous.timestamp())))
         clean = self._read(spark, "clean").filter(F.col(BATCH) <= batch_id)
-        # Only dates of windows closing in this batch are read.
+        # Only months of windows closing in this batch are read.
         newest = bound.date() + datetime.timedelta(days=1)
-        clean = clean.filter(F.col(S.DATE) <= F.lit(newest))
+        clean = clean.filter(F.col(SALE_MONTH) <= F.lit(newest))
         if previous is not None:
-            clean = clean.filter(F.col(S.DATE) >= F.lit(previous.date() - datetime.timedelta(days=1)))
+            oldest = previous.date() - datetime.timedelta(days=1)
+            clean = clean.filter(F.col(SALE_MONTH) >= F.lit(oldest.replace(day=1)))
         windows = (
             first_arrivals(clean.filter(closed_now))
             .groupBy(S.STORE, hour_start.alias("window_start"))
@@ -256,7 +264,8 @@ class LandedFileStream:
         return first_arrivals(self._read(spark, "clean")).select(*S.CLEAN_COLUMNS)
 
     def daily(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "daily").select(S.DATE, "transactions", "revenue")
+        figures = F.max_by(F.struct("transactions", "revenue"), BATCH).alias("figures")
+        return self._read(spark, "daily").groupBy(S.DATE).agg(figures).select(S.DATE, "figures.*")
 
     def hourly(self, spark: SparkSession, include_open: bool = True) -> DataFrame:
         """Sales per store and hour: of all windows as they stand, or of
@@ -274,6 +283,12 @@ class LandedFileStream:
     def start(self, files: DataFrame, checkpoint: str, available_now: bool = True):
         """Start the streaming query over ``files``; ``available_now`` processes
         what has landed and stops, otherwise it keeps running."""
-        writer = files.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
+        def process(batch: DataFrame, batch_id: int) -> None:
+            # A stream's session plans without adaptive execution, for the sake of
+            # state; here there is none, and each step is an ordinary batch job.
+            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+            self.process_batch(batch, batch_id)
+
+        writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
