@@ -185,3 +185,20 @@ def test_read_jdbc_passes_the_split_and_lower_cases_names(spark, monkeypatch):
     assert ranged.columns == ["customerid", "quantity"] == by_predicates.columns
     assert calls[0]["column"] == "quantity" and calls[0]["parts"] == 4
     assert calls[1]["predicates"][-1] == "quantity IS NULL" and len(calls[1]["predicates"]) == 4
+
+
+def test_landed_files_of_one_row_group_are_dealt_out_over_tasks(spark):
+    """Made-up files in one Parquet file. Without adaptive execution, which joins tasks of so few bytes again."""
+    import tempfile
+
+    from tillflow.sources.tables import read_csv_drops
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(40).selectExpr("concat(id, '.csv') AS file_name", "'a,b' AS body").coalesce(1).write.parquet(f"{folder}/csv_drops.parquet")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        files = read_csv_drops(spark, folder)
+        assert files.rdd.getNumPartitions() > 1 and files.count() == 40
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
