@@ -67,6 +67,8 @@ def recover_rejected_sales(staging: DataFrame) -> DataFrame:
         .transform(cleaning.drop_incomplete)
     )
     repaired = F.col("time_repaired") | F.col("amount_repaired")
+    # A clean sale only keeps its key taken, so its other columns are neither sorted nor shuffled.
+    rows = rows.withColumns({c: F.when(repaired, F.col(c)) for c in S.SURVIVOR_ORDER})
     order = [repaired, *S.SURVIVOR_ORDER, "time_repaired", "amount_repaired"]
     first = F.row_number().over(Window.partitionBy(S.CUSTOMER, S.PRODUCT, SALE_TIME).orderBy(*order))
     survivors = rows.withColumn("nth", first).where("nth = 1").where(repaired)
