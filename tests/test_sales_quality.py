@@ -93,3 +93,12 @@ def test_discount_effect_compares_within_groups(spark, discounts, slope):
     found = mix.discount_effect_on_units(clean).first()
     assert (found.transactions, found.groups, found.units_per_point) == (6, 2, slope)
     assert found.standard_error == (None if slope is None else pytest.approx(0, abs=1e-6))
+
+
+def test_only_rows_that_share_their_key_are_compared(spark):
+    rows = spark.range(20_000).selectExpr("CASE WHEN id < 30 THEN id DIV 3 ELSE id END AS customer", "id")
+    left = cleaning.sharing_a_key(rows, ["customer"])
+    assert left.columns == rows.columns
+    ids = {r.id for r in left.collect()}
+    assert set(range(30)) <= ids
+    assert len(ids) < 100
