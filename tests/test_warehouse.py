@@ -3,6 +3,7 @@
 import collections
 import datetime
 import os
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -240,3 +241,17 @@ def test_merge_runs_as_many_jobs_for_many_days_as_for_few(spark):
     few, many = jobs_of_merge(landed(range(5, 7)), roots[0]), jobs_of_merge(landed(range(5, 30)), roots[1])
     assert few == many and few[0] == [5]
     assert jobs_of_merge(landed(range(4, 30)), roots[1])[0] == [5]
+
+
+def test_a_written_intermediate_leaves_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffle_files()
+    written = workspace.materialize(spark.range(1000).repartition("id"), "numbers")
+    deadline = time.monotonic() + 20
+    while (left := shuffle_files() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+    assert written.count() == 1000
