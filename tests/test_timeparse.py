@@ -44,3 +44,9 @@ def test_parse_does_not_depend_on_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == datetime.datetime(2023, 3, 12, 2, 30)
+
+
+def test_a_filter_evaluates_the_parse_once(spark):
+    df = spark.createDataFrame([(t,) for t, _ in CASES], "t string").filter(parse_minute("t").isNotNull())
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp") == 1
+    assert df.count() == sum(want is not None for _, want in CASES)
