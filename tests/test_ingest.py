@@ -16,6 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
+from tillflow.functions.timeparse import parse_minute
 from tillflow.operators import ingest
 from tillflow.sources import csv_records
 from tillflow.sources.jdbc import range_predicates, read_by_predicates
@@ -202,3 +203,10 @@ def test_landed_files_of_one_row_group_are_dealt_out_over_tasks(spark):
         assert files.rdd.getNumPartitions() > 1 and files.count() == 40
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_a_filter_on_sale_seconds_parses_the_time_once(spark):
+    sales = spark.createDataFrame([("1/2/1970 0:01",), ("12/31/1969 23:59",)], "t string")
+    late = sales.filter(ingest.epoch_seconds_utc(parse_minute("t")) >= 86460)
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("regexp") == 1
+    assert [r.t for r in late.collect()] == ["1/2/1970 0:01"]

@@ -27,13 +27,11 @@ def header_ok(body) -> F.Column:
 
 
 def epoch_seconds_utc(minute) -> F.Column:
-    """Seconds since the epoch of a ``timestamp_ntz`` read as UTC, by calendar
-    arithmetic, independent of the session time zone."""
-    return (
-        F.unix_date(F.to_date(minute)).cast("bigint") * 86400
-        + F.hour(minute).cast("bigint") * 3600
-        + F.minute(minute).cast("bigint") * 60
-    )
+    """Seconds since the epoch of a ``timestamp_ntz`` minute read as UTC,
+    independent of the session time zone. ``minute`` stands here once, since a
+    filter evaluates it anew for each time it is named."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (minute - epoch).cast("interval second").cast("bigint")
 
 
 def record_times(drops: DataFrame) -> DataFrame:
