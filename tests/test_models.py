@@ -168,6 +168,20 @@ def test_anomaly_of_a_new_customer_is_found(clean):
     assert [(r.totalamount_flag, r.anomaly) for r in flagged] == [(True, True)]
 
 
+def test_anomaly_ranges_are_kept_for_groups_of_some_size_only(clean, monkeypatch):
+    """What is written besides the clean rows has no part for groups too small to show what is usual."""
+    written = []
+
+    def materialize(df, label):
+        written.append((label, df.count()))
+        return df
+
+    monkeypatch.setattr(models, "materialize", materialize)
+    models.transaction_anomaly_flags(clean)
+    rows = written.pop(0)[1]
+    assert written and all(count <= rows / 30 for _, count in written)
+
+
 def test_association_rules_brute_force(clean):
     import itertools
 
