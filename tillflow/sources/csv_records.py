@@ -36,9 +36,10 @@ BYTE_ORDER_MARK = "﻿"
 # Repetitions are possessive: nothing after them ever needs them to give back
 # characters, and Java runs possessive loops without recursing per
 # iteration, so a field of thousands of doubled quotes cannot exhaust a
-# task's stack.
-_PLAIN_RUN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-QUOTED_RUN = r'"(?:[^"]++|"")*+'
+# task's stack. Each run takes its ordinary characters first and enters a group
+# only for the rare rest, which is the faster way to the same match.
+_PLAIN_RUN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+QUOTED_RUN = r'"[^"]*+(?:""[^"]*+)*+'
 RECORD_FIELD = rf"(?:{QUOTED_RUN}(?:\"{_PLAIN_RUN})?|{_PLAIN_RUN})"
 # A record: fields separated by commas, ended by LF, CRLF or the end of the text.
 RECORD_PATTERN = rf"({RECORD_FIELD}(?:,{RECORD_FIELD})*+)(?:\r?\n|\z)"
@@ -49,7 +50,7 @@ FIELD_PATTERN = rf',({QUOTED_RUN}(?:"[^,]*+)?|[^,]*+)'
 # A quoted field without its closing quote.
 UNCLOSED_PATTERN = rf"^{QUOTED_RUN}$"
 # Parts of a quoted field: the content between the quotes and what follows.
-_QUOTED_PARTS = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
+_QUOTED_PARTS = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
 # Text that stands for null in landed files.
 NULL_MARKERS = ["\\N", "NULL"]
