@@ -87,3 +87,18 @@ def test_published_columns(spark, staging):
     assert (price.position, price.data_type, price.row_count) == (4, "decimal(10,2)", staging.count())
     assert price.filled == staging.where("price IS NOT NULL").count()
     assert spark.table(f"{database}.other").count() == 3
+
+
+def test_cleaning_reads_the_raw_table_in_small_pieces(spark, staging, monkeypatch):
+    """Each task sorts what it reads, so a large file must not be one task's."""
+    limits, write_part = {}, versions.write_part
+
+    def noted(rows, database, table, part):
+        limits[table] = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        return write_part(rows, database, table, part)
+
+    monkeypatch.setattr(versions, "write_part", noted)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    versions.build_version(staging, workspace.fresh_database(spark, "pieces"))
+    assert limits[warehouse.CLEAN] == str(32 << 20)
+    assert limits[warehouse.FACT] == before == spark.conf.get("spark.sql.files.maxPartitionBytes")

@@ -24,6 +24,7 @@ from tillflow import schema as S
 from tillflow.operators import cleaning, star
 from tillflow.plans import catalog
 from tillflow.plans.warehouse import CLEAN, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT, RAW
+from tillflow.plans.workspace import small_scans
 from tillflow.sources import csv_records
 from tillflow.sources.staging_load import STAGING_TABLE
 
@@ -65,7 +66,8 @@ def build_version(staging: DataFrame, database: str, progress: Callable[[str], N
         return written
 
     raw = write(RAW, cleaning.flatten_store_newlines(staging.select(*S.STAGING_COLUMNS)))
-    clean = write(CLEAN, cleaning.clean_transactions(raw))
+    with small_scans(spark):
+        clean = write(CLEAN, cleaning.clean_transactions(raw))
     derived = {FACT: star.fact_retail, DIM_CUSTOMER: star.dim_customer, DIM_PRODUCT: star.dim_product, DIM_DATE: star.dim_date}
     for table, project in derived.items():
         write(table, project(clean))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import cleaning, star
 from tillflow.plans import catalog
-from tillflow.plans.workspace import materialize
+from tillflow.plans.workspace import materialize, small_scans
 
 RAW = "transactions_raw"
 CLEAN = "transactions_done"
@@ -90,7 +90,8 @@ def build_warehouse(
 
     catalog.land_raw(cleaning.flatten_store_newlines(staging), f"{database}.{RAW}", write_mode)
     raw = spark.table(f"{database}.{RAW}")
-    catalog.write_table(cleaning.clean_transactions(raw), f"{database}.{CLEAN}", write_mode)
+    with small_scans(spark):
+        catalog.write_table(cleaning.clean_transactions(raw), f"{database}.{CLEAN}", write_mode)
     clean = spark.table(f"{database}.{CLEAN}")
     derived = {
         FACT: star.fact_retail(clean),
