@@ -2,6 +2,7 @@
 with nulls, empty texts, ties, repeated rows and clashing column names."""
 
 import collections
+import heapq
 import hashlib
 import math
 import os
@@ -209,6 +210,23 @@ def test_word_probabilities_add_up_to_one():
     assert np.bincount(token, chosen) == pytest.approx(plain, abs=1e-4)
 
 
+@pytest.mark.parametrize("words", [1, 2, 16, 17, 40, 3000])
+def test_words_take_as_few_choices_as_possible(words):
+    """As many as in a plain Huffman code; the shares of the choices give each word's own."""
+    sizes = np.random.default_rng(words).pareto(1, words) + maxent_lm.PRIOR
+    heap = [0.0] * (-(words - 1) % (maxent_lm.CHOICES - 1)) + sizes.tolist()
+    heapq.heapify(heap)
+    fewest = 0 if words > 1 else sizes[0]
+    while len(heap) > 1:
+        joined = sum(heapq.heappop(heap) for _ in range(maxent_lm.CHOICES))
+        fewest += joined
+        heapq.heappush(heap, joined)
+    classes = maxent_lm.build_classes(sizes)
+    assert (sizes * classes.depths).sum() == pytest.approx(fewest)
+    word = np.repeat(np.arange(words), classes.depths)
+    assert np.exp(np.bincount(word, classes.bias[classes.nodes, classes.picks])) == pytest.approx(sizes / sizes.sum(), rel=1e-4)
+
+
 def test_language_model_keeps_what_one_partition_teaches(spark):
     """Made-up texts of word couples: one partition has couples of its own."""
     rng = random.Random(2)

@@ -4,8 +4,8 @@ The probability of a token is factored by classes: a softmax chooses a class,
 and within each class a softmax of its own chooses among its words or, if it
 has many, among smaller classes. Every softmax is driven by hashed features of
 the words before the token (the last word, the one before it, and both
-together). Classes of one level have about equal shares of the
-tokens, so frequent words need few choices. The weights are trained by gradient
+together). Classes are nested as in Huffman's code, so frequent words need few
+choices and a token as few as can be on average. The weights are trained by gradient
 steps in every partition. Each feature's are then averaged over the partitions
 that have it, by how often they do; counts cover the whole corpus.
 """
@@ -24,8 +24,8 @@ from tillflow.llm.common import ids_and_text, map_batches
 from tillflow.llm.words import chunks, hash_words, mix
 from tillflow.plans.workspace import materialize
 
-#: Each softmax chooses among so many, by one hexadecimal digit of a word's place.
-CHOICES, DIGITS = 16, 13
+#: Each softmax chooses among so many.
+CHOICES = 16
 DISTANCES = 2
 #: Training tokens for each feature slot, and the fewest and most slots; more do not fit a worker's memory.
 TOKENS_PER_SLOT, FEWEST_SLOTS, MOST_SLOTS = 32, 1 << 18, 1 << 21
@@ -60,25 +60,37 @@ class Classes:
     nodes: np.ndarray
     picks: np.ndarray
     bias: np.ndarray  # log share of each choice at each node, by counts alone
+    hashes: np.ndarray  # of the nodes
 
 
 def build_classes(sizes: np.ndarray) -> Classes:
-    """Nest leaves of the given sizes, in their order, in classes of about equal size."""
-    places = ((np.cumsum(sizes) - sizes / 2) / sizes.sum() * 2.0 ** (4 * DIGITS)).astype(np.int64)
-    differ = (np.frexp((places[1:] ^ places[:-1]).astype(float))[1] + 3) // 4  # digits from the first different one on
-    least = np.minimum(np.append(differ, DIGITS), np.insert(differ, 0, DIGITS))
-    depths = DIGITS - least + 1
-    first = np.cumsum(depths) - depths
-    nodes, picks, bias, known = np.empty(depths.sum(), np.int32), np.empty(depths.sum(), np.uint8), [], 0
-    for level in range(depths.max()):
-        here = np.flatnonzero(depths > level)
-        above, node = np.unique(places[here] >> 4 * (DIGITS - level), return_inverse=True)
-        pick = places[here] >> 4 * (DIGITS - level - 1) & 15
-        nodes[first[here] + level], picks[first[here] + level] = node + known, pick
-        shares = np.bincount(node * CHOICES + pick, sizes[here], len(above) * CHOICES).reshape(-1, CHOICES)
-        bias.append(np.log(np.maximum(shares / shares.sum(1, keepdims=True), 1e-300)))
-        known += len(above)
-    return Classes(depths, first, nodes, picks, np.concatenate(bias).astype(np.float32))
+    """Nest leaves of the given sizes in classes as Huffman's code does: the
+    smallest are joined first, so that no nesting takes fewer choices a token."""
+    leaves = known = len(sizes)
+    sizes = np.append(sizes, np.zeros(max(1, -(-(leaves - 1) // (CHOICES - 1)))))
+    above, place = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.uint8)
+    loose = np.argsort(sizes[:leaves], kind="stable")
+    width = min(leaves, (leaves - 2) % (CHOICES - 1) + 2)  # then all later classes are full
+    while known < len(sizes):
+        # Whatever is no larger than the next class can be joined before any new class is.
+        within = np.searchsorted(sizes[loose], sizes[loose[:width]].sum(), side="right")
+        new = np.arange(known, known + (max(1, within // width) if width == CHOICES else 1))
+        own, loose = loose[: len(new) * width].reshape(-1, width), loose[len(new) * width :]
+        above[own], place[own], sizes[new] = new[:, None], np.arange(width), sizes[own].sum(1)
+        loose = np.append(loose, new)
+        loose = loose[np.argsort(sizes[loose], kind="stable")]
+        known, width = known + len(new), CHOICES
+    shares = np.zeros((len(sizes) - leaves, CHOICES))
+    shares[above[:-1] - leaves, place[:-1]] = sizes[:-1] / sizes[above[:-1]]
+    steps, here, at = [], np.arange(leaves), np.arange(leaves)
+    while len(here):  # up from all leaves to the class that holds everything
+        steps.append((here, above[at] - leaves, place[at]))
+        inside = above[at] < len(sizes) - 1
+        here, at = here[inside], above[at][inside]
+    leaf, nodes, picks = (np.concatenate(column) for column in zip(*steps, strict=True))
+    order, depths = np.argsort(leaf, kind="stable"), np.bincount(leaf)
+    bias = np.log(np.maximum(shares, 1e-300)).astype(np.float32)
+    return Classes(depths, np.cumsum(depths) - depths, nodes[order].astype(np.int32), picks[order], bias, mix(np.arange(1, len(bias) + 1).astype(np.uint64)))
 
 
 @dataclass
@@ -91,12 +103,13 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count (0 if not frequent) and the leaf of each word."""
-        groups = len(self.hashes) + hashes.view(np.int64) % len(self.group_sizes)
+        words, which = np.unique(hashes, return_inverse=True)
+        groups = len(self.hashes) + words.view(np.int64) % len(self.group_sizes)
         if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64), groups
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        here = self.hashes[at] == hashes
-        return np.where(here, self.counts[at], 0), np.where(here, self.leaves[at], groups)
+            return np.zeros(len(hashes), np.int64), groups[which]
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        here = self.hashes[at] == words
+        return np.where(here, self.counts[at], 0)[which], np.where(here, self.leaves[at], groups)[which]
 
 
 def _features(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -113,9 +126,9 @@ def _choices(classes: Classes, leaves: np.ndarray, features: np.ndarray, slots:
     depths = classes.depths[leaves]
     token = np.repeat(np.arange(len(leaves)), depths)
     at = np.arange(len(token)) + np.repeat(classes.first[leaves] - np.cumsum(depths) + depths, depths)
-    nodes = classes.nodes[at]
-    rows = mix(features[:, token] ^ mix(nodes.astype(np.uint64) + np.uint64(1))) & np.uint64(slots - 1)
-    return token, nodes, classes.picks[at], rows.astype(np.int64)
+    nodes = classes.nodes.take(at)
+    rows = mix(features.take(token, axis=1) ^ classes.hashes.take(nodes)) & np.uint64(slots - 1)
+    return token, nodes, classes.picks.take(at), rows.view(np.int64)
 
 
 def _scores(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -188,13 +201,12 @@ def fit_maxent(docs: DataFrame, step: float = 0.5, batch: int = 2048) -> MaxentM
         for texts in batches:
             for part in chunks(texts["text"]):
                 hashes, lengths = _tokens(texts["text"][part])
-                leaves, features, used = vocabulary.find(hashes)[1], _features(hashes, lengths), []
+                leaves, features = vocabulary.find(hashes)[1], _features(hashes, lengths)
                 for at in range(0, len(hashes), batch):
                     own = slice(at, at + batch)
                     _, nodes, picks, rows = _choices(vocabulary.classes, leaves[own], features[:, own], slots)
                     _descend(weights, squares, vocabulary.classes.bias.take(nodes, axis=0), rows, picks, step)
-                    used.append(rows.reshape(-1))
-                uses += np.bincount(np.concatenate(used), minlength=slots)
+                    np.add.at(uses, rows.reshape(-1), 1)
         for block in range(slots // BLOCK):
             own = slice(block * BLOCK, (block + 1) * BLOCK)
             if uses[own].any():
@@ -211,13 +223,15 @@ def fit_maxent(docs: DataFrame, step: float = 0.5, batch: int = 2048) -> MaxentM
 def _descend(weights, squares, bias, rows, picks, step) -> None:
     """One step down the gradient of the choices' log-loss (Adagrad, one rate per slot)."""
     slope = np.exp(_scores(weights, bias, rows))
-    slope /= slope.sum(1, keepdims=True)
-    slope[np.arange(len(picks)), picks] -= 1
+    slope /= np.einsum("ij->i", slope)[:, None]
+    slope.reshape(-1)[np.arange(0, slope.size, CHOICES) + picks] -= 1
     size = np.einsum("ij,ij->i", slope, slope)
+    pairs = weights.reshape(-1).view(np.complex64)  # two weights are added at once, as one complex number
     for row in rows:
         np.add.at(squares, row, size)
         change = slope * (-step / np.sqrt(squares[row]))[:, None]
-        np.add.at(weights.reshape(-1), (row[:, None] * CHOICES + np.arange(CHOICES)).reshape(-1), change.reshape(-1))
+        at = row[:, None] * (CHOICES // 2) + np.arange(CHOICES // 2)
+        np.add.at(pairs, at.reshape(-1), change.reshape(-1).view(np.complex64))
 
 
 def _average(batches: Iterator[dict]) -> Iterator[dict]:
@@ -255,8 +269,9 @@ def score_documents(docs: DataFrame, model: MaxentModel) -> DataFrame:
                     own = slice(at, at + 4096)
                     token, nodes, picks, rows = _choices(vocabulary.classes, leaves[own], features[:, own], len(weights))
                     scores = _scores(weights, vocabulary.classes.bias.take(nodes, axis=0), rows)
-                    chosen = scores[np.arange(len(picks)), picks]
-                    by_class[own] += np.bincount(token, chosen - np.log(np.exp(scores).sum(1))) / np.log(10)
+                    chosen = scores.reshape(-1).take(np.arange(0, scores.size, CHOICES) + picks)
+                    total = np.einsum("ij->i", np.exp(scores, out=scores))
+                    by_class[own] += np.bincount(token, chosen - np.log(total)) / np.log(10)
                 first = np.cumsum(lengths) - lengths
                 rare = np.split(hashes.view(np.int64), first[1:])
                 yield {
